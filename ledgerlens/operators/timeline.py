@@ -131,7 +131,9 @@ def add_carry(rows: DataFrame, spread_rows: DataFrame, specs: list[CarrySpec]) -
 
     ``rows`` holds columns named after each spec with the in-bucket value;
     they are replaced by the value to date.  ``spread_rows`` is the spread time
-    line the totals are taken from (primary rows only).
+    line the totals are taken from (primary rows only); it must hold a row in
+    every (key, bucket) of ``rows``, contributing or not, so that each bucket
+    gets its carry.
     """
     aggs = []
     for spec in specs:

@@ -204,7 +204,7 @@ def amount_behavior_frame(txns: DataFrame) -> DataFrame:
 
 def device_login_frame(txns: DataFrame, login_rows: DataFrame, user_rows: DataFrame) -> DataFrame:
     out = sender_timeline(new_device_flags(txns), login_rows, failed_login_windows=(H1, H12),
-                          last_login=True, success_login=True)
+                          last_login=True, success_login=True, base=txns)
     return add_residence_mismatch(last_login_mismatch(out), user_rows)
 
 
@@ -220,9 +220,9 @@ def feature_table_frame(txns: DataFrame, login_rows: DataFrame, user_rows: DataF
     out = new_device_flags(txns)
     out = sender_timeline(out, login_rows, velocity_windows=(H1, H12),
                           failed_login_windows=(H1, H12), prior_average=True,
-                          last_login=True, success_login=True)
+                          last_login=True, success_login=True, base=txns)
     out = last_login_mismatch(out)
-    out = recipient_timeline(out, window_seconds=D30)
+    out = recipient_timeline(out, window_seconds=D30, base=txns)
     out = recipient_age(out, recipient_rows)
     out = add_residence_mismatch(out, user_rows)
     out = add_context_flags(out)

@@ -44,7 +44,8 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
                     prior_average: bool = False,
                     last_login: bool = False,
                     success_login: bool = False,
-                    bucket_seconds: int | None = None) -> DataFrame:
+                    bucket_seconds: int | None = None,
+                    base: DataFrame | None = None) -> DataFrame:
     """Sender features in one pass over the union of transactions and logins.
 
     Adds, as requested:
@@ -62,8 +63,12 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
     Logins with a null user or time never match.  The ordering key puts logins
     before transactions of the same second, so "at or before" and "prior"
     frames are both single range frames.
+
+    ``base`` (default ``txns``) holds the plain transactions the to-date
+    carries are taken from; pass it when ``txns`` already carries columns
+    computed upstream, so that the carry does not recompute them.
     """
-    rows = _side_rows(txns, "created_epoch")
+    lg = None
     if logins is not None:
         lg = (logins.where(F.col("user_id").isNotNull() & F.col("login_epoch").isNotNull())
               .select("user_id",
@@ -72,7 +77,12 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
                       F.col("login_ts").alias("_l_ts"),
                       F.col("ip_country").alias("_l_country"),
                       F.col("login_success").alias("_l_success")))
+    rows = _side_rows(txns, "created_epoch")
+    base_rows = _side_rows((base if base is not None else txns)
+                           .select("user_id", "created_epoch", "send_amount"), "created_epoch")
+    if lg is not None:
         rows = rows.unionByName(lg, allowMissingColumns=True)
+        base_rows = base_rows.unionByName(lg, allowMissingColumns=True)
     rows = rows.withColumn("_tl_o", F.col("_tl_t") * 2 + F.col("_tl_side"))
     lookback = max([*velocity_windows, *failed_login_windows, 0])
     bucket = bucket_seconds or default_bucket_seconds(lookback)
@@ -110,7 +120,7 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
 
     out = sp.select("*", *[e.alias(n) for n, e in exprs.items()]).where(F.col(PRIMARY) & is_txn)
     if specs:
-        out = add_carry(out, sp, specs)
+        out = add_carry(out, spread(base_rows, "user_id", "_tl_t", bucket), specs)
 
     for w in velocity_windows:
         lab = window_label(w)
@@ -147,7 +157,8 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
 
 def recipient_timeline(txns: DataFrame, *, window_seconds: int | None = 30 * 86400,
                        distinct_senders: bool = True,
-                       bucket_seconds: int | None = None) -> DataFrame:
+                       bucket_seconds: int | None = None,
+                       base: DataFrame | None = None) -> DataFrame:
     """Recipient features in one pass over the recipient's time line.
 
     * ``recipient_txns_prior_<w>``: other transactions to the same recipient,
@@ -158,11 +169,14 @@ def recipient_timeline(txns: DataFrame, *, window_seconds: int | None = 30 * 864
     Distinct senders are counted from one "first payment" row per
     (recipient, sender), found by an aggregate that combines map-side, so a
     collecting account with millions of payments costs one row per sender.
-    A null recipient_id is a group of its own.
+    A null recipient_id is a group of its own.  ``base`` (default ``txns``)
+    holds the plain transactions the first payments are taken from.
     """
+    base = base if base is not None else txns
     rows = _side_rows(txns, "created_epoch")
+    firsts = None
     if distinct_senders:
-        firsts = (txns.where(F.col("user_id").isNotNull() & F.col("created_epoch").isNotNull())
+        firsts = (base.where(F.col("user_id").isNotNull() & F.col("created_epoch").isNotNull())
                   .groupBy("recipient_id", "user_id")
                   .agg(F.min("created_epoch").alias("_tl_t"))
                   .select("recipient_id", "_tl_t", F.lit(0).alias("_tl_side")))
@@ -187,7 +201,11 @@ def recipient_timeline(txns: DataFrame, *, window_seconds: int | None = 30 * 864
         specs.append(CarrySpec("recipient_distinct_senders", "sum", F.when(is_first, F.lit(1))))
     out = sp.select("*", *[e.alias(n) for n, e in exprs.items()]).where(F.col(PRIMARY) & is_txn)
     if specs:
-        out = add_carry(out, sp, specs)
+        # Every bucket holding a transaction needs a carry row, so the totals
+        # run over the plain transactions plus the first payments.
+        carry_rows = _side_rows(base.select("recipient_id", "created_epoch"), "created_epoch") \
+            .select("recipient_id", "_tl_t", "_tl_side").unionByName(firsts)
+        out = add_carry(out, spread(carry_rows, "recipient_id", "_tl_t", bucket), specs)
     if name:
         out = out.withColumn(name, F.when(no_time, F.lit(0)).otherwise(F.col(name)).cast("long"))
     if distinct_senders:
