@@ -158,3 +158,56 @@ def load_sms_corpus_frame(sms_corpus: DataFrame) -> DataFrame:
 def load_sms_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the labelled SMS export into ``(msg_id, spam, text)``."""
     return load_sms_corpus_frame(read_table(spark, source_dir, "sms_corpus"))
+
+
+def merge_transactions_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
+    """Type a batch of raw transfer rows and upsert it by transaction_id into
+    the transactions table at ``path`` (partitioned by created_date)."""
+    from ledgerlens.sources.store import merge_by_key
+    typed = derive_transaction_columns(distinct_transactions(batch))
+    merge_by_key(spark, typed, path, "transaction_id", "created_date",
+                 schema=transactions_schema(spark))
+
+
+def transactions_schema(spark: SparkSession):
+    """Schema of the typed transactions table."""
+    from pyspark.sql.types import StructType
+    empty = spark.createDataFrame([], schemas.TRANSFERS)
+    return StructType(derive_transaction_columns(empty).schema.fields)
+
+
+def read_transactions_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a merged transactions table back in the typed column order."""
+    return spark.read.schema(transactions_schema(spark)).parquet(path).select(
+        schemas.TRANSACTION_COLUMNS)
+
+
+def append_login_rows(spark: SparkSession, login_events: DataFrame, path: str) -> DataFrame:
+    """Type raw login rows and append them by column name to the table at
+    ``path``; returns ``(table_name, appended_rows, total_rows)``."""
+    from ledgerlens.sources.store import append_by_name
+    appended = append_by_name(type_login_events(login_events), path)
+    total = spark.read.parquet(path).count()
+    return spark.createDataFrame([("login_events", appended, total)],
+                                 "table_name string, appended_rows bigint, total_rows bigint")
+
+
+def write_clustered_events(spark: SparkSession, source_dir: str, buckets: int = 64) -> DataFrame:
+    """Store logins clustered by (user_id, login_epoch), and transactions twice:
+    by (user_id, created_epoch) and by (recipient_id, created_epoch).
+
+    Bucketed, sorted tables let per-user and per-recipient time windows skip
+    their shuffle.  Returns the stored user-clustered transactions.
+    """
+    from ledgerlens.sources.store import write_clustered
+    store = TableStore.default(spark)
+    raw_logins = read_table(spark, source_dir, "login_events")
+    raw_transfers = read_table(spark, source_dir, "transfers")
+    check_timestamps({"login_events": raw_logins, "transfers": raw_transfers})
+    write_clustered(type_login_events(raw_logins), "login_events_by_user",
+                    store.path("login_events_by_user"), "user_id", "login_epoch", buckets)
+    txns = type_transactions(raw_transfers)
+    write_clustered(txns, "transactions_by_recipient", store.path("transactions_by_recipient"),
+                    "recipient_id", "created_epoch", buckets)
+    return write_clustered(txns, "transactions_by_user", store.path("transactions_by_user"),
+                           "user_id", "created_epoch", buckets)

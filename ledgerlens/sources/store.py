@@ -7,7 +7,8 @@ executor and a restarted job see the same tables.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.session import store_root
 
@@ -44,3 +45,74 @@ class TableStore:
             return True
         except AnalysisException:
             return False
+
+
+def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str,
+                 partition_col: str, schema=None) -> None:
+    """Upsert ``updates`` into the Parquet table at ``path`` by ``key``.
+
+    The table is partitioned by ``partition_col`` (for transactions, the
+    calendar date), so a batch rewrites only the partitions it touches: the
+    touched partitions are read, rows whose key the batch carries are dropped,
+    the batch rows are added, and the result replaces exactly those
+    partitions (dynamic partition overwrite).  A key is assumed to keep its
+    partition value across updates, as a transaction keeps its date.
+
+    Applying the same batch again changes nothing, and batches of identical
+    copies may come in any order, so a stopped run is simply started again.
+    The merged partitions are checkpointed first, which cuts the plan off the
+    files about to be replaced.
+    """
+    updates = updates.dropDuplicates([key])
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        existing = reader.parquet(path)
+        existing.schema
+    except AnalysisException:
+        updates.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        return
+    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    values = [v for v in touched if v is not None]
+    in_touched = F.col(partition_col).isin(values) if values else F.lit(False)
+    if len(values) < len(touched):
+        in_touched = in_touched | F.col(partition_col).isNull()
+    kept = existing.where(in_touched).join(updates.select(key), key, "left_anti")
+    merged = kept.unionByName(updates.select(existing.columns)).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+
+
+def append_by_name(df: DataFrame, path: str) -> int:
+    """Append ``df`` to the Parquet table at ``path``, matching columns by name.
+
+    The table's column order wins; a column of the table missing from ``df``
+    fails the append.  Returns the number of rows appended, observed while
+    writing (no second pass).
+    """
+    spark = df.sparkSession
+    try:
+        columns = spark.read.parquet(path).columns
+    except AnalysisException:
+        columns = df.columns
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"rows lack table columns {missing}")
+    observation = Observation("appended")
+    observed = df.select(columns).observe(observation, F.count(F.lit(1)).alias("rows"))
+    observed.write.mode("append").parquet(path)
+    return int(observation.get["rows"])
+
+
+def write_clustered(df: DataFrame, table: str, path: str, key: str, time_col: str,
+                    buckets: int = 64) -> DataFrame:
+    """Store ``df`` bucketed by ``key`` and sorted by (key, time) in each bucket.
+
+    Windows and joins keyed on ``key`` then read the table without a shuffle
+    (the bucketing satisfies their distribution), which replaces the
+    (key, time) indexes of a row store.  Replaces earlier contents.
+    """
+    (df.repartition(buckets, key)
+     .write.mode("overwrite").option("path", path)
+     .bucketBy(buckets, key).sortBy(key, time_col)
+     .saveAsTable(table))
+    return df.sparkSession.table(table)
