@@ -200,13 +200,14 @@ class FeatureUpkeep:
         return self.spark.read.parquet(self.feature_path).select(fx.FEATURE_TABLE_COLUMNS)
 
 
-def stream_fraud_features(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_fraud_features(spark: SparkSession, source_dir: str, home: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the transfer and login streams to the end, keeping the stored
     feature table current after every micro-batch; returns the table."""
-    home = stream_home(spark, "fraud-features", source_dir)
+    home = home or stream_home(spark, "fraud-features", source_dir)
     upkeep = FeatureUpkeep(spark, source_dir, home)
-    _run(table_stream(spark, source_dir, "transfers").writeStream
+    _run(table_stream(spark, source_dir, "transfers", max_files_per_trigger).writeStream
          .foreachBatch(upkeep.on_transfers).option("checkpointLocation", f"{home}/ck-transfers"))
-    _run(table_stream(spark, source_dir, "login_events").writeStream
+    _run(table_stream(spark, source_dir, "login_events", max_files_per_trigger).writeStream
          .foreachBatch(upkeep.on_logins).option("checkpointLocation", f"{home}/ck-logins"))
     return upkeep.features()
