@@ -78,8 +78,11 @@ def train_and_score(spark: SparkSession, source_dir: str,
                                fx.users(spark, source_dir), fx.recipients(spark, source_dir)),
         "fraud_features")
     labels = read_table(spark, source_dir, "fraud_labels")
-    model = fit(feats, labels, cut_epoch)
-    model.write().overwrite().save(store_path(spark, "fraud_model"))
+    model_path = store_path(spark, "fraud_model")
+    fit(feats, labels, cut_epoch).write().overwrite().save(model_path)
+    # Score with the stored model: it is what later runs use, and it carries
+    # no training summary (which would drag the session into task closures).
+    model = PipelineModel.load(model_path)
     later = feats.where(F.col("created_epoch") >= cut_epoch)
     scores = score(model, later).select("transaction_id", "fraud_score", "user_id",
                                         "recipient_id", "send_amount", "created_epoch")

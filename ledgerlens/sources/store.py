@@ -69,7 +69,8 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str,
         existing = reader.parquet(path)
         existing.schema
     except AnalysisException:
-        updates.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        (updates.hint("rebalance", partition_col)
+         .write.mode("overwrite").partitionBy(partition_col).parquet(path))
         return
     touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     values = [v for v in touched if v is not None]
@@ -78,7 +79,10 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str,
         in_touched = in_touched | F.col(partition_col).isNull()
     kept = existing.where(in_touched).join(updates.select(key), key, "left_anti")
     merged = kept.unionByName(updates.select(existing.columns)).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalance by partition value: few files per partition, while adaptive
+    # execution still splits a partition value that holds many rows.
+    (merged.hint("rebalance", partition_col)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
