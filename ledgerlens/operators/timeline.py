@@ -83,13 +83,15 @@ class Frames:
 
     order: str
 
-    @property
-    def window(self):
-        return Window.partitionBy(GROUP, BUCKET).orderBy(F.col(self.order))
+    def __post_init__(self):
+        self.window = Window.partitionBy(GROUP, BUCKET).orderBy(F.col(self.order))
+        self._frames: dict[int, object] = {}
 
     def prefix(self, agg: Column, upto: int) -> Column:
         """``agg`` over the rows with order <= current + ``upto`` (growing frame)."""
-        return agg.over(self.window.rangeBetween(Window.unboundedPreceding, upto))
+        if upto not in self._frames:
+            self._frames[upto] = self.window.rangeBetween(Window.unboundedPreceding, upto)
+        return agg.over(self._frames[upto])
 
     def trailing_count(self, cond: Column, lo: int, hi: int) -> Column:
         """Rows matching ``cond`` with order in [current + lo, current + hi]."""
@@ -113,8 +115,10 @@ class Frames:
 
 @dataclass
 class CarrySpec:
-    """A to-date aggregate: ``kind`` is ``sum`` or ``max``; ``value`` is the
-    per-row contribution (null for rows that do not contribute)."""
+    """A to-date aggregate: ``kind`` is ``sum``, ``max`` or ``latest`` (the
+    greatest value, where an in-bucket value always beats the carry because
+    buckets are in time order); ``value`` is the per-row contribution (null
+    for rows that do not contribute)."""
 
     name: str
     kind: str
@@ -148,15 +152,17 @@ def add_carry(rows: DataFrame, spread_rows: DataFrame, specs: list[CarrySpec]) -
         carried.append(fn(f"_tl_total_{spec.name}").over(earlier).alias(f"_tl_carry_{spec.name}"))
     carry = totals.select(GROUP, BUCKET, *carried)
     out = rows.join(carry, [GROUP, BUCKET], "left")
+    merged = {}
     for spec in specs:
         inside, before = F.col(spec.name), F.col(f"_tl_carry_{spec.name}")
         if spec.kind == "sum":
-            merged = F.when(inside.isNull() & before.isNull(), F.lit(None)) \
+            merged[spec.name] = F.when(inside.isNull() & before.isNull(), F.lit(None)) \
                 .otherwise(F.coalesce(inside, F.lit(0)) + F.coalesce(before, F.lit(0)))
+        elif spec.kind == "latest":
+            merged[spec.name] = F.coalesce(inside, before)
         else:
-            merged = F.greatest(inside, before)
-        out = out.withColumn(spec.name, merged).drop(f"_tl_carry_{spec.name}")
-    return out
+            merged[spec.name] = F.greatest(inside, before)
+    return out.withColumns(merged).drop(*[f"_tl_carry_{spec.name}" for spec in specs])
 
 
 def drop_internal(df: DataFrame) -> DataFrame:

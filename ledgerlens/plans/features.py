@@ -21,8 +21,16 @@ from ledgerlens.sources.tables import read_table
 H1, H12, D30 = 3600, 43200, 30 * 86400
 
 
-def transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return type_transactions(read_table(spark, source_dir, "transfers"))
+def transactions(spark: SparkSession, source_dir: str, materialize: bool = False) -> DataFrame:
+    """Typed transactions, one row per id.
+
+    With ``materialize`` the de-duplicated rows are checkpointed (written to
+    the shared checkpoint folder) once, so a job whose plan reads them in
+    several branches (time line, carries, first payments, device first use)
+    shuffles the raw rows once instead of once per branch.
+    """
+    typed = type_transactions(read_table(spark, source_dir, "transfers"))
+    return typed.checkpoint(eager=True) if materialize else typed
 
 
 def logins(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -42,7 +50,7 @@ def recipients(spark: SparkSession, source_dir: str) -> DataFrame:
 def last_login_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each transaction's latest login at or before it (backward as-of join) and
     whether the login's address country differs from the transaction's."""
-    out = sender_timeline(transactions(spark, source_dir), logins(spark, source_dir),
+    out = sender_timeline(transactions(spark, source_dir, materialize=True), logins(spark, source_dir),
                           last_login=True)
     return last_login_mismatch(out).select(
         "transaction_id", "txn_ip_country", "last_login_ip_country", "last_login_ts",
@@ -51,7 +59,7 @@ def last_login_country(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def earliest_login_checks(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` earliest transactions with their last-login country check."""
-    out = sender_timeline(transactions(spark, source_dir), logins(spark, source_dir),
+    out = sender_timeline(transactions(spark, source_dir, materialize=True), logins(spark, source_dir),
                           last_login=True)
     return (last_login_mismatch(out)
             .orderBy(F.col("created_epoch").asc_nulls_last(), "transaction_id").limit(k)
@@ -105,14 +113,14 @@ def point_in_time_signals_frame(txns: DataFrame, login_rows: DataFrame) -> DataF
 
 def point_in_time_signals(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three coded signals in one table, stored as ``point_in_time_signals``."""
-    frame = point_in_time_signals_frame(transactions(spark, source_dir), logins(spark, source_dir))
+    frame = point_in_time_signals_frame(transactions(spark, source_dir, materialize=True), logins(spark, source_dir))
     return TableStore.default(spark).write(frame, "point_in_time_signals")
 
 
 # ---- described features, one job each ----------------------------------------
 
 def amount_vs_prior_avg(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = sender_timeline(transactions(spark, source_dir), prior_average=True)
+    out = sender_timeline(transactions(spark, source_dir, materialize=True), prior_average=True)
     return out.select("transaction_id", "user_id", "send_amount", "prior_avg_amount",
                       "amount_vs_prior_avg")
 
@@ -134,7 +142,7 @@ def failed_logins_prior_1h(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def seconds_since_success_login(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = sender_timeline(transactions(spark, source_dir), logins(spark, source_dir),
+    out = sender_timeline(transactions(spark, source_dir, materialize=True), logins(spark, source_dir),
                           success_login=True)
     return out.select("transaction_id", "user_id", "seconds_since_success_login")
 
@@ -157,7 +165,7 @@ def recipient_txns_prior_30d(spark: SparkSession, source_dir: str, days: int = 3
 
 
 def recipient_distinct_senders(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = recipient_timeline(transactions(spark, source_dir), window_seconds=None)
+    out = recipient_timeline(transactions(spark, source_dir, materialize=True), window_seconds=None)
     return out.select("transaction_id", "recipient_id", "recipient_distinct_senders")
 
 
@@ -230,23 +238,23 @@ def feature_table_frame(txns: DataFrame, login_rows: DataFrame, user_rows: DataF
 
 
 def amount_behavior_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = amount_behavior_frame(transactions(spark, source_dir))
+    out = amount_behavior_frame(transactions(spark, source_dir, materialize=True))
     return out.select("transaction_id", "user_id", "send_amount", *AMOUNT_COLUMNS)
 
 
 def device_login_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = device_login_frame(transactions(spark, source_dir), logins(spark, source_dir),
+    out = device_login_frame(transactions(spark, source_dir, materialize=True), logins(spark, source_dir),
                              users(spark, source_dir))
     return out.select("transaction_id", "user_id", *DEVICE_COLUMNS)
 
 
 def recipient_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = recipient_frame(transactions(spark, source_dir), recipients(spark, source_dir))
+    out = recipient_frame(transactions(spark, source_dir, materialize=True), recipients(spark, source_dir))
     return out.select("transaction_id", "recipient_id", *RECIPIENT_COLUMNS)
 
 
 def fraud_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the point-in-time feature table (``fraud_features``)."""
-    frame = feature_table_frame(transactions(spark, source_dir), logins(spark, source_dir),
+    frame = feature_table_frame(transactions(spark, source_dir, materialize=True), logins(spark, source_dir),
                                 users(spark, source_dir), recipients(spark, source_dir))
     return TableStore.default(spark).write(frame, "fraud_features")

@@ -110,49 +110,50 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
         exprs["_pa_n"] = fr.prefix(F.count(primary_only(F.when(is_txn, amount))), -2)
         specs += [CarrySpec("_pa_sum", "sum", F.when(is_txn, amount)),
                   CarrySpec("_pa_n", "sum", F.when(is_txn & amount.isNotNull(), F.lit(1)))]
+    # An in-bucket value is always later than the carry of earlier buckets.
+    # Logins sharing the latest second are told apart by the greatest
+    # (country, text), so reruns pick the same one.
     if last_login:
         exprs["_last_login"] = fr.prefix(F.max(primary_only(F.when(is_login, login_struct))), -1)
-        specs.append(CarrySpec("_last_login", "max", F.when(is_login, login_struct)))
+        specs.append(CarrySpec("_last_login", "latest", F.when(is_login, login_struct)))
     if success_login:
+        # Rows are in time order, so the latest success so far is the last one.
         ok = is_login & (F.col("_l_success") == 1)
-        exprs["_last_success"] = fr.prefix(F.max(primary_only(F.when(ok, F.col("_tl_t")))), -1)
-        specs.append(CarrySpec("_last_success", "max", F.when(ok, F.col("_tl_t"))))
+        exprs["_last_success"] = fr.prefix(
+            F.last(primary_only(F.when(ok, F.col("_tl_t"))), ignorenulls=True), -1)
+        specs.append(CarrySpec("_last_success", "latest", F.when(ok, F.col("_tl_t"))))
 
     out = sp.select("*", *[e.alias(n) for n, e in exprs.items()]).where(F.col(PRIMARY) & is_txn)
     if specs:
         out = add_carry(out, spread(base_rows, "user_id", "_tl_t", bucket), specs)
 
+    final: dict[str, Column] = {}
     for w in velocity_windows:
         lab = window_label(w)
-        out = (out.withColumn(f"txns_prior_{lab}",
-                              F.when(no_time, F.lit(0)).otherwise(F.col(f"txns_prior_{lab}")).cast("long"))
-                  .withColumn(f"amount_sent_prior_{lab}",
-                              F.when(no_time, F.lit(None))
-                              .otherwise(F.col(f"amount_sent_prior_{lab}")).cast("double")))
+        final[f"txns_prior_{lab}"] = F.when(no_time, F.lit(0)).otherwise(
+            F.col(f"txns_prior_{lab}")).cast("long")
+        final[f"amount_sent_prior_{lab}"] = F.when(no_time, F.lit(None)).otherwise(
+            F.col(f"amount_sent_prior_{lab}")).cast("double")
     for w in failed_login_windows:
         lab = window_label(w)
-        out = out.withColumn(f"failed_logins_prior_{lab}",
-                             F.when(no_time, F.lit(0))
-                             .otherwise(F.col(f"failed_logins_prior_{lab}")).cast("long"))
+        final[f"failed_logins_prior_{lab}"] = F.when(no_time, F.lit(0)).otherwise(
+            F.col(f"failed_logins_prior_{lab}")).cast("long")
     if prior_average:
         n = F.coalesce(F.col("_pa_n"), F.lit(0))
         avg = F.when(~no_time & (n > 0), F.col("_pa_sum").cast("double") / n)
-        out = (out.withColumn("prior_avg_amount", avg)
-                  .withColumn("amount_vs_prior_avg",
-                              F.when(F.col("prior_avg_amount") != 0,
-                                     F.col("send_amount") / F.col("prior_avg_amount")))
-                  .drop("_pa_sum", "_pa_n"))
+        final["prior_avg_amount"] = avg
+        final["amount_vs_prior_avg"] = F.when(avg != 0, F.col("send_amount") / avg)
     if last_login:
         last = F.when(~no_time, F.col("_last_login"))
-        out = (out.withColumn("last_login_epoch", last["epoch"])
-                  .withColumn("last_login_ip_country", last["country"])
-                  .withColumn("last_login_ts", last["ts"])
-                  .drop("_last_login"))
+        final["last_login_epoch"] = last["epoch"]
+        final["last_login_ip_country"] = last["country"]
+        final["last_login_ts"] = last["ts"]
     if success_login:
-        out = (out.withColumn("seconds_since_success_login",
-                              F.when(~no_time, F.col("created_epoch") - F.col("_last_success")))
-                  .drop("_last_success"))
-    return drop_internal(out).drop("_tl_t", "_tl_side", "_tl_o", "_l_ts", "_l_country", "_l_success")
+        final["seconds_since_success_login"] = F.when(
+            ~no_time, F.col("created_epoch") - F.col("_last_success"))
+    out = out.withColumns(final)
+    return drop_internal(out).drop("_tl_t", "_tl_side", "_tl_o", "_l_ts", "_l_country",
+                                   "_l_success", "_pa_sum", "_pa_n", "_last_login", "_last_success")
 
 
 def recipient_timeline(txns: DataFrame, *, window_seconds: int | None = 30 * 86400,
@@ -206,13 +207,13 @@ def recipient_timeline(txns: DataFrame, *, window_seconds: int | None = 30 * 864
         carry_rows = _side_rows(base.select("recipient_id", "created_epoch"), "created_epoch") \
             .select("recipient_id", "_tl_t", "_tl_side").unionByName(firsts)
         out = add_carry(out, spread(carry_rows, "recipient_id", "_tl_t", bucket), specs)
+    final: dict[str, Column] = {}
     if name:
-        out = out.withColumn(name, F.when(no_time, F.lit(0)).otherwise(F.col(name)).cast("long"))
+        final[name] = F.when(no_time, F.lit(0)).otherwise(F.col(name)).cast("long")
     if distinct_senders:
-        out = out.withColumn("recipient_distinct_senders",
-                             F.when(no_time, F.lit(0))
-                             .otherwise(F.coalesce(F.col("recipient_distinct_senders"), F.lit(0)))
-                             .cast("long"))
+        final["recipient_distinct_senders"] = F.when(no_time, F.lit(0)).otherwise(
+            F.coalesce(F.col("recipient_distinct_senders"), F.lit(0))).cast("long")
+    out = out.withColumns(final)
     return drop_internal(out).drop("_tl_t", "_tl_side", "_tl_o")
 
 
@@ -257,17 +258,19 @@ def context_flags(txns: DataFrame, threshold: float = 1000.0, margin: float = 0.
     (``(1 - margin) * threshold <= amount < threshold``) and failed-status flags."""
     hour = F.col("created_hour")
     amount = F.col("send_amount")
-    return (txns.withColumn("is_night", hour.between(night_start, night_end))
-            .withColumn("near_threshold", (amount >= F.lit((1 - margin) * threshold))
-                        & (amount < F.lit(threshold)))
-            .withColumn("is_failed", F.col("status").eqNullSafe(F.lit("failed"))))
+    return txns.withColumns({
+        "is_night": hour.between(night_start, night_end),
+        "near_threshold": (amount >= F.lit((1 - margin) * threshold)) & (amount < F.lit(threshold)),
+        "is_failed": F.col("status").eqNullSafe(F.lit("failed")),
+    })
 
 
 def last_login_mismatch(txns_with_login: DataFrame) -> DataFrame:
     """``txn_ip_country`` and ``ip_country_mismatch`` against the latest login."""
-    return (txns_with_login.withColumn("txn_ip_country", F.col("ip_country"))
-            .withColumn("ip_country_mismatch",
-                        differs(F.col("ip_country"), F.col("last_login_ip_country"))))
+    return txns_with_login.withColumns({
+        "txn_ip_country": F.col("ip_country"),
+        "ip_country_mismatch": differs(F.col("ip_country"), F.col("last_login_ip_country")),
+    })
 
 
 __all__ = ["sender_timeline", "recipient_timeline", "new_device_flags", "residence_mismatch",
