@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.plans.ingest import type_login_events, type_recipients, type_transactions, type_users
+from ledgerlens.plans.ingest import (derive_transaction_columns, type_login_events, type_recipients,
+                                     type_transactions, type_users)
 from ledgerlens.plans.timelines import (context_flags as add_context_flags, last_login_mismatch,
                                         new_device_flags, recipient_age, recipient_timeline,
                                         residence_mismatch as add_residence_mismatch,
@@ -33,6 +34,15 @@ def transactions(spark: SparkSession, source_dir: str, materialize: bool = False
     return typed.checkpoint(eager=True) if materialize else typed
 
 
+def transaction_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed transfer rows with exact copies kept (no shuffle).
+
+    Good enough wherever copies cannot change a result: latest-login and
+    first-payment carries, minima and maxima.
+    """
+    return derive_transaction_columns(read_table(spark, source_dir, "transfers"))
+
+
 def logins(spark: SparkSession, source_dir: str) -> DataFrame:
     return type_login_events(read_table(spark, source_dir, "login_events"))
 
@@ -50,8 +60,8 @@ def recipients(spark: SparkSession, source_dir: str) -> DataFrame:
 def last_login_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each transaction's latest login at or before it (backward as-of join) and
     whether the login's address country differs from the transaction's."""
-    out = sender_timeline(transactions(spark, source_dir, materialize=True), logins(spark, source_dir),
-                          last_login=True)
+    out = sender_timeline(transactions(spark, source_dir), logins(spark, source_dir),
+                          last_login=True, base=transaction_rows(spark, source_dir))
     return last_login_mismatch(out).select(
         "transaction_id", "txn_ip_country", "last_login_ip_country", "last_login_ts",
         "ip_country_mismatch")
@@ -59,8 +69,8 @@ def last_login_country(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def earliest_login_checks(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` earliest transactions with their last-login country check."""
-    out = sender_timeline(transactions(spark, source_dir, materialize=True), logins(spark, source_dir),
-                          last_login=True)
+    out = sender_timeline(transactions(spark, source_dir), logins(spark, source_dir),
+                          last_login=True, base=transaction_rows(spark, source_dir))
     return (last_login_mismatch(out)
             .orderBy(F.col("created_epoch").asc_nulls_last(), "transaction_id").limit(k)
             .select("transaction_id", "txn_ip_country", "last_login_ip_country",
@@ -102,9 +112,10 @@ def top_failed_logins(spark: SparkSession, source_dir: str, k: int = 10) -> Data
                     "failed_logins_prior_12h"))
 
 
-def point_in_time_signals_frame(txns: DataFrame, login_rows: DataFrame) -> DataFrame:
+def point_in_time_signals_frame(txns: DataFrame, login_rows: DataFrame,
+                                base: DataFrame | None = None) -> DataFrame:
     out = sender_timeline(txns, login_rows, velocity_windows=(H12,),
-                          failed_login_windows=(H12,), last_login=True)
+                          failed_login_windows=(H12,), last_login=True, base=base)
     return last_login_mismatch(out).select(
         "transaction_id", "user_id", "created_epoch", "send_amount", "txn_ip_country",
         "last_login_ip_country", "ip_country_mismatch", "txns_prior_12h",
@@ -113,7 +124,8 @@ def point_in_time_signals_frame(txns: DataFrame, login_rows: DataFrame) -> DataF
 
 def point_in_time_signals(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three coded signals in one table, stored as ``point_in_time_signals``."""
-    frame = point_in_time_signals_frame(transactions(spark, source_dir, materialize=True), logins(spark, source_dir))
+    frame = point_in_time_signals_frame(transactions(spark, source_dir), logins(spark, source_dir),
+                                        transaction_rows(spark, source_dir))
     return TableStore.default(spark).write(frame, "point_in_time_signals")
 
 
@@ -142,8 +154,8 @@ def failed_logins_prior_1h(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def seconds_since_success_login(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = sender_timeline(transactions(spark, source_dir, materialize=True), logins(spark, source_dir),
-                          success_login=True)
+    out = sender_timeline(transactions(spark, source_dir), logins(spark, source_dir),
+                          success_login=True, base=transaction_rows(spark, source_dir))
     return out.select("transaction_id", "user_id", "seconds_since_success_login")
 
 
@@ -165,7 +177,8 @@ def recipient_txns_prior_30d(spark: SparkSession, source_dir: str, days: int = 3
 
 
 def recipient_distinct_senders(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = recipient_timeline(transactions(spark, source_dir, materialize=True), window_seconds=None)
+    out = recipient_timeline(transactions(spark, source_dir), window_seconds=None,
+                             base=transaction_rows(spark, source_dir))
     return out.select("transaction_id", "recipient_id", "recipient_distinct_senders")
 
 

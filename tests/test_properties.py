@@ -98,3 +98,13 @@ def test_split_is_disjoint_and_complete(spark):
     assert sum(r["split"] == "train" for r in rows) == 700
     assert split_frame(msgs, seed=5).select("msg_id", "split").collect() == \
         split.select("msg_id", "split").collect()
+
+
+def test_approximate_distinct_senders_within_bound(spark, odd):
+    approx = {r["recipient_id"]: r["approx_distinct_senders"]
+              for r in features.recipient_distinct_senders_approx(spark, odd).collect()}
+    exact = {r["recipient_id"]: r["n"] for r in features.transactions(spark, odd)
+             .groupBy("recipient_id").agg(F.countDistinct("user_id").alias("n")).collect()}
+    assert set(approx) == set(exact)
+    for key, n in exact.items():
+        assert abs(approx[key] - n) <= 0.1 * n

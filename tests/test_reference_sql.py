@@ -25,6 +25,8 @@ KEYS = {
     "sms_evaluate": None, "sms_train_test_split": ["msg_id"], "sms_predict_test": ["msg_id"],
     "sms_score_inbox": ["inbox_id"], "sms_scoring_tokens": ["msg_id", "position"],
     "sms_class_examples": ["spam", "example_rank"], "sms_explain_probes": None,
+    "audit_payments": ["family", "check", "value"], "load_payments": ["table_name"],
+    "spam_filter_train_evaluate": None,
 }
 ORDERED = {"top_velocity", "top_failed_logins", "earliest_login_checks"}
 
