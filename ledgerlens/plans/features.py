@@ -271,3 +271,56 @@ def fraud_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     frame = feature_table_frame(transactions(spark, source_dir, materialize=True), logins(spark, source_dir),
                                 users(spark, source_dir), recipients(spark, source_dir))
     return TableStore.default(spark).write(frame, "fraud_features")
+
+
+def sender_risk_frame(feature_rows: DataFrame) -> DataFrame:
+    """Per-sender rollup of the feature table, for analysts triaging accounts.
+
+    One row per user_id (null is a group of its own): transaction count, total
+    amount sent (no currency conversion), the largest 12-hour velocity and
+    12-hour failed-login count seen before any of the sender's transactions,
+    and how many transactions came from a new device, from an address country
+    other than the last login's or the residence, or at night.  A
+    partial aggregate per task keeps a busy sender cheap.
+    """
+    money = F.col("send_amount").cast("decimal(38,10)")
+    return feature_rows.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum(money).cast("double").alias("amount_sent"),
+        F.max("txns_prior_12h").alias("max_txns_prior_12h"),
+        F.max("failed_logins_prior_12h").alias("max_failed_logins_prior_12h"),
+        F.count_if(F.col("is_new_device")).alias("new_device_txns"),
+        F.count_if(F.col("ip_country_mismatch")).alias("login_country_mismatches"),
+        F.count_if(F.col("residence_mismatch")).alias("residence_mismatches"),
+        F.count_if(F.col("is_night")).alias("night_txns"))
+
+
+def sender_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-sender risk rollup over the point-in-time feature table."""
+    frame = feature_table_frame(transactions(spark, source_dir, materialize=True),
+                                logins(spark, source_dir), users(spark, source_dir),
+                                recipients(spark, source_dir))
+    return sender_risk_frame(frame)
+
+
+def daily_label_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Investigation outcomes per transaction day and send currency.
+
+    For each (created_date, send_currency): transactions, labelled ones
+    (known outcome), frauds and the fraud share among the labelled (null when
+    none is labelled).  Label rows are de-duplicated by transaction_id (copies
+    are identical) and labels of unknown transactions are ignored.
+    """
+    txns = transactions(spark, source_dir)
+    labels = (read_table(spark, source_dir, "fraud_labels")
+              .where(F.col("is_fraud").isNotNull())
+              .dropDuplicates(["transaction_id"])
+              .select("transaction_id", "is_fraud"))
+    joined = txns.select("transaction_id", "created_date", "send_currency") \
+        .join(labels, "transaction_id", "left")
+    out = joined.groupBy("created_date", "send_currency").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count("is_fraud").alias("labelled"),
+        F.count_if(F.col("is_fraud") == 1).alias("frauds"))
+    return out.withColumn("fraud_share",
+                          F.when(F.col("labelled") > 0, F.col("frauds") / F.col("labelled")))

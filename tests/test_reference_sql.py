@@ -26,7 +26,8 @@ KEYS = {
     "sms_score_inbox": ["inbox_id"], "sms_scoring_tokens": ["msg_id", "position"],
     "sms_class_examples": ["spam", "example_rank"], "sms_explain_probes": None,
     "audit_payments": ["family", "check", "value"], "load_payments": ["table_name"],
-    "spam_filter_train_evaluate": None,
+    "spam_filter_train_evaluate": None, "sender_risk_summary": ["user_id"],
+    "daily_label_rates": ["created_date", "send_currency"],
 }
 ORDERED = {"top_velocity", "top_failed_logins", "earliest_login_checks"}
 
