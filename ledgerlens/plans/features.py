@@ -132,7 +132,7 @@ def point_in_time_signals(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- described features, one job each ----------------------------------------
 
 def amount_vs_prior_avg(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = sender_timeline(transactions(spark, source_dir, materialize=True), prior_average=True)
+    out = sender_timeline(transactions(spark, source_dir), prior_average=True)
     return out.select("transaction_id", "user_id", "send_amount", "prior_avg_amount",
                       "amount_vs_prior_avg")
 
@@ -143,7 +143,7 @@ def velocity_prior_1h(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def new_device_flag(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = new_device_flags(transactions(spark, source_dir))
+    out = new_device_flags(transactions(spark, source_dir), transaction_rows(spark, source_dir))
     return out.select("transaction_id", "user_id", "device_id", "is_new_device")
 
 
@@ -223,27 +223,37 @@ def amount_behavior_frame(txns: DataFrame) -> DataFrame:
     return sender_timeline(txns, velocity_windows=(H1, H12), prior_average=True)
 
 
-def device_login_frame(txns: DataFrame, login_rows: DataFrame, user_rows: DataFrame) -> DataFrame:
-    out = sender_timeline(new_device_flags(txns), login_rows, failed_login_windows=(H1, H12),
-                          last_login=True, success_login=True, base=txns)
+def device_login_frame(txns: DataFrame, login_rows: DataFrame, user_rows: DataFrame,
+                       rows: DataFrame | None = None) -> DataFrame:
+    out = sender_timeline(new_device_flags(txns, rows), login_rows,
+                          failed_login_windows=(H1, H12), last_login=True, success_login=True,
+                          base=rows if rows is not None else txns)
     return add_residence_mismatch(last_login_mismatch(out), user_rows)
 
 
-def recipient_frame(txns: DataFrame, recipient_rows: DataFrame) -> DataFrame:
-    out = recipient_timeline(txns, window_seconds=D30)
+def recipient_frame(txns: DataFrame, recipient_rows: DataFrame,
+                    rows: DataFrame | None = None) -> DataFrame:
+    out = recipient_timeline(txns, window_seconds=D30, base=rows)
     return recipient_age(out, recipient_rows)
 
 
 def feature_table_frame(txns: DataFrame, login_rows: DataFrame, user_rows: DataFrame,
-                        recipient_rows: DataFrame) -> DataFrame:
+                        recipient_rows: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """All features, chained: device flags, the sender time line (transactions
-    and logins together), the recipient time line, then the two dimensions."""
-    out = new_device_flags(txns)
+    and logins together), the recipient time line, then the two dimensions.
+
+    ``txns`` (one row per id) flows through the chain once.  Side branches
+    read only a few columns: the sender carries read ``txns`` again (its
+    de-duplication then shuffles thin rows), while first device uses and first
+    payments read ``rows`` (default ``txns``), which may keep exact copies.
+    """
+    rows = rows if rows is not None else txns
+    out = new_device_flags(txns, rows)
     out = sender_timeline(out, login_rows, velocity_windows=(H1, H12),
                           failed_login_windows=(H1, H12), prior_average=True,
                           last_login=True, success_login=True, base=txns)
     out = last_login_mismatch(out)
-    out = recipient_timeline(out, window_seconds=D30, base=txns)
+    out = recipient_timeline(out, window_seconds=D30, base=rows)
     out = recipient_age(out, recipient_rows)
     out = add_residence_mismatch(out, user_rows)
     out = add_context_flags(out)
@@ -251,25 +261,27 @@ def feature_table_frame(txns: DataFrame, login_rows: DataFrame, user_rows: DataF
 
 
 def amount_behavior_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = amount_behavior_frame(transactions(spark, source_dir, materialize=True))
+    out = amount_behavior_frame(transactions(spark, source_dir))
     return out.select("transaction_id", "user_id", "send_amount", *AMOUNT_COLUMNS)
 
 
 def device_login_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = device_login_frame(transactions(spark, source_dir, materialize=True), logins(spark, source_dir),
-                             users(spark, source_dir))
+    out = device_login_frame(transactions(spark, source_dir), logins(spark, source_dir),
+                             users(spark, source_dir), transaction_rows(spark, source_dir))
     return out.select("transaction_id", "user_id", *DEVICE_COLUMNS)
 
 
 def recipient_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = recipient_frame(transactions(spark, source_dir, materialize=True), recipients(spark, source_dir))
+    out = recipient_frame(transactions(spark, source_dir), recipients(spark, source_dir),
+                          transaction_rows(spark, source_dir))
     return out.select("transaction_id", "recipient_id", *RECIPIENT_COLUMNS)
 
 
 def fraud_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the point-in-time feature table (``fraud_features``)."""
-    frame = feature_table_frame(transactions(spark, source_dir, materialize=True), logins(spark, source_dir),
-                                users(spark, source_dir), recipients(spark, source_dir))
+    frame = feature_table_frame(transactions(spark, source_dir), logins(spark, source_dir),
+                                users(spark, source_dir), recipients(spark, source_dir),
+                                transaction_rows(spark, source_dir))
     return TableStore.default(spark).write(frame, "fraud_features")
 
 
@@ -297,9 +309,9 @@ def sender_risk_frame(feature_rows: DataFrame) -> DataFrame:
 
 def sender_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-sender risk rollup over the point-in-time feature table."""
-    frame = feature_table_frame(transactions(spark, source_dir, materialize=True),
-                                logins(spark, source_dir), users(spark, source_dir),
-                                recipients(spark, source_dir))
+    frame = feature_table_frame(transactions(spark, source_dir), logins(spark, source_dir),
+                                users(spark, source_dir), recipients(spark, source_dir),
+                                transaction_rows(spark, source_dir))
     return sender_risk_frame(frame)
 
 

@@ -74,9 +74,9 @@ def train_and_score(spark: SparkSession, source_dir: str,
     every transaction at or after the cut (``fraud_scores``)."""
     store = TableStore.default(spark)
     feats = store.write(
-        fx.feature_table_frame(fx.transactions(spark, source_dir, materialize=True),
-                               fx.logins(spark, source_dir),
-                               fx.users(spark, source_dir), fx.recipients(spark, source_dir)),
+        fx.feature_table_frame(fx.transactions(spark, source_dir), fx.logins(spark, source_dir),
+                               fx.users(spark, source_dir), fx.recipients(spark, source_dir),
+                               fx.transaction_rows(spark, source_dir)),
         "fraud_features")
     labels = read_table(spark, source_dir, "fraud_labels")
     model_path = store_path(spark, "fraud_model")

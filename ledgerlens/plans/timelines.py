@@ -64,9 +64,11 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
     before transactions of the same second, so "at or before" and "prior"
     frames are both single range frames.
 
-    ``base`` (default ``txns``) holds the plain transactions the to-date
-    carries are taken from; pass it when ``txns`` already carries columns
-    computed upstream, so that the carry does not recompute them.
+    ``base`` (default ``txns``) holds the plain transactions (one row per id)
+    the to-date carries are taken from; pass it when ``txns`` already carries
+    columns computed upstream, so that the carry does not recompute them.
+    Only its user, time and amount are read, so its de-duplication shuffles
+    thin rows.
     """
     lg = None
     if logins is not None:
@@ -217,13 +219,15 @@ def recipient_timeline(txns: DataFrame, *, window_seconds: int | None = 30 * 864
     return drop_internal(out).drop("_tl_t", "_tl_side", "_tl_o")
 
 
-def new_device_flags(txns: DataFrame) -> DataFrame:
+def new_device_flags(txns: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """``is_new_device``: no earlier-second transaction of the same user from the device.
 
     Null when the device is unknown.  The first use of each (user, device) is
     an aggregate that combines map-side; a null user_id is a group of its own.
+    ``base`` (default ``txns``) supplies the rows the first uses are taken
+    from; exact copies do not change a minimum, so raw rows will do.
     """
-    first = (txns.where(F.col("device_id").isNotNull() & F.col("created_epoch").isNotNull())
+    first = ((base if base is not None else txns).where(F.col("device_id").isNotNull() & F.col("created_epoch").isNotNull())
              .groupBy("user_id", "device_id")
              .agg(F.min("created_epoch").alias("_first_use"))
              .withColumnRenamed("user_id", "_fu").withColumnRenamed("device_id", "_fd"))
