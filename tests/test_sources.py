@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
@@ -48,6 +49,26 @@ def test_merge_is_idempotent_and_order_free(spark, odd, scratch_dir):
     assert same_rows(merged, ingest.type_transactions(raw))
 
 
+def test_merge_restart_after_failed_batch(spark, odd, scratch_dir):
+    path = os.path.join(scratch_dir, "txns-restart")
+    raw = read_table(spark, odd, "transfers")
+    tagged = raw.withColumn("_b", F.pmod(F.xxhash64(*raw.columns), F.lit(3)))
+    batch = {b: tagged.where(F.col("_b") == b).drop("_b") for b in range(3)}
+    ingest.merge_transactions_batch(spark, batch[0], path)
+    stored = ingest.read_transactions_table(spark, path)
+    before = spark.createDataFrame(stored.collect(), stored.schema)
+    # made-up broken timestamp: the write of this batch fails inside its tasks
+    broken = batch[1].withColumn("created_ts", F.when(F.col("user_id").isNotNull(),
+                                                      F.lit("2026-13-45 99:00:00"))
+                                 .otherwise(F.col("created_ts")))
+    with pytest.raises(Exception):
+        ingest.merge_transactions_batch(spark, broken, path)
+    assert same_rows(ingest.read_transactions_table(spark, path), before)
+    for b in [0, 1, 2]:
+        ingest.merge_transactions_batch(spark, batch[b], path)
+    assert same_rows(ingest.read_transactions_table(spark, path), ingest.type_transactions(raw))
+
+
 def test_append_matches_columns_by_name(spark, scratch_dir):
     path = os.path.join(scratch_dir, "logins")
     first = spark.createDataFrame([("U1", "x")], "user_id string, os string")
