@@ -150,7 +150,7 @@ class FeatureUpkeep:
 
     def _stored_logins(self) -> DataFrame:
         try:
-            return self.spark.read.parquet(self.login_path)
+            return self.spark.read.parquet(self.login_path).select(schemas.LOGIN_COLUMNS)
         except AnalysisException:
             return type_login_events(self.spark.createDataFrame([], schemas.LOGIN_EVENTS))
 
@@ -191,8 +191,10 @@ class FeatureUpkeep:
             typed.groupBy("recipient_id").agg(F.min("created_epoch").alias("_mark")))
 
     def on_logins(self, batch: DataFrame, batch_id: int) -> None:
+        # Each micro-batch owns one folder, so a replayed batch replaces its
+        # own rows instead of adding them twice (logins carry no key).
         typed = type_login_events(batch).checkpoint()
-        typed.write.mode("append").parquet(self.login_path)
+        typed.write.mode("overwrite").parquet(f"{self.login_path}/batch={batch_id}")
         marks = (typed.where(F.col("user_id").isNotNull())
                  .groupBy("user_id").agg(F.min("login_epoch").alias("_mark")))
         self._recompute(marks, self.spark.createDataFrame([], "recipient_id string, _mark bigint"))

@@ -54,3 +54,14 @@ def test_feature_upkeep_reflects_late_rows(spark, odd, scratch_dir):
     want = features.feature_table_frame(features.transactions(spark, odd), features.logins(spark, odd),
                                         features.users(spark, odd), features.recipients(spark, odd))
     assert same_rows(got, want)
+
+
+def test_feature_upkeep_replayed_login_batch_changes_nothing(spark, odd, scratch_dir):
+    upkeep = jobs.FeatureUpkeep(spark, odd, os.path.join(scratch_dir, "replay"))
+    upkeep.on_transfers(read_table(spark, odd, "transfers"), 0)
+    logins = read_table(spark, odd, "login_events")
+    upkeep.on_logins(logins, 0)
+    upkeep.on_logins(logins, 0)
+    want = features.feature_table_frame(features.transactions(spark, odd), features.logins(spark, odd),
+                                        features.users(spark, odd), features.recipients(spark, odd))
+    assert same_rows(upkeep.features(), want)
