@@ -44,8 +44,9 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         runs = runs.groupBy("digest", "bytes", block.alias("run")).agg(
             best("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
 
-    # Adaptive execution splits the rows of a frequent text over several tasks.
-    return rows.join(runs, ["digest", "bytes"]).select(
+    # As both sides are stored, adaptive execution can split the rows of a frequent
+    # text over several tasks.
+    return rows.join(pinned(runs.drop("run")), ["digest", "bytes"]).select(
         "doc_id", "keep_id", "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"))
