@@ -54,13 +54,15 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     forms = pinned(forms)
     heads = forms.groupBy("leaf").agg(F.sum("n").alias("total"), F.max(F.struct("n", *FORM)).alias("head")) \
         .where(F.col("total") >= min_docs).select("leaf", "head")
+    # What joins is stored first, so that adaptive execution can split a busy leaf.
+    heads = pinned(heads)
     agree = sum(((F.col(p) == F.col(f"head.{p}")).cast("int") for p in FORM), F.lit(0))
     template = F.when(agree >= PARTS - 1, F.struct(*[F.col(f"head.{p}").alias(p) for p in FORM])) \
         .otherwise(F.struct(*FORM))
-    forms = forms.join(heads, "leaf").withColumn("template", template)
+    forms = pinned(forms.join(heads, "leaf").withColumn("template", template))
     recurring = forms.groupBy("leaf", "template").agg(F.sum("n").alias("docs"), F.min("first").alias("keeper")) \
         .where(F.col("docs") >= min_docs).select("leaf", "template", "keeper")
-    forms = forms.join(recurring, ["leaf", "template"]).select("leaf", *FORM, "keeper")
+    forms = forms.join(pinned(recurring), ["leaf", "template"]).select("leaf", *FORM, "keeper")
 
     dropped = lines.join(forms, ["leaf", *FORM]).where(~F.col("key.doc_id").eqNullSafe(F.col("keeper"))) \
         .groupBy("key").agg(F.collect_set("line").alias("dropped"))
