@@ -177,7 +177,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col
     roots = connected_components(near_links(prints.select("print"), max_bits))
     prints = prints.join(roots.withColumnRenamed("node", "print"), "print", "left") \
         .withColumn("root", F.coalesce("root", "print"))
-    firsts = prints.groupBy("root").agg(F.min("first").alias("component_id"))
+    firsts = pinned(prints.groupBy("root").agg(F.min("first").alias("component_id")))
     prints = prints.join(firsts, "root").select("print", "component_id")
     return rows.join(prints, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
