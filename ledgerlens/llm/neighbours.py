@@ -14,9 +14,9 @@ from ledgerlens.llm.frames import pinned
 # Queries and candidates that meet in one task, in blocks.
 QUERY_BLOCK = 2048
 VECTOR_BLOCK = 8192
-# Half-width of the error bound in standard deviations: fewer than one estimate
-# in ten thousand falls outside.
-BOUND = 4.0
+# Half-width of the error bound in standard deviations: about one estimate in a
+# thousand is lower than its bound allows.
+BOUND = 3.0
 
 
 def rotation(size: int, seed: int) -> np.ndarray:
@@ -58,8 +58,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
 
     Every vector is stored as one bit per rotated dimension with two correction
     numbers.  From them a task estimates all products of a block of queries with a
-    block of vectors.  It computes the exact product, in double precision, wherever
-    the error bound leaves room for one of the block's ``k`` best.
+    block of vectors.  The exact products, in double precision, of the ``k`` best
+    estimates set a floor, and every vector whose error bound reaches that floor is
+    computed exactly too.
 
     A query is compared with every row of another id.  Rows take no part if their
     id is null, or if their vector is null, zero, holds a null or a number that is
@@ -105,8 +106,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
             norm, aligned = held["norm"].to_numpy(), held["aligned"].to_numpy()
             for at in range(0, len(mine), 256):
                 product, error = estimate(codes, norm, aligned, wanted[at:at + 256] @ turn)
-                low = np.where(ids == mine[at:at + 256, None], -np.inf, product - error)
-                floor = np.partition(low, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(low), -np.inf)
+                product[ids == mine[at:at + 256, None]] = -np.inf
+                first = np.argpartition(product, -min(k, len(ids)), axis=1)[:, -k:]
+                floor = np.einsum("qkd,qd->qk", found[first], wanted[at:at + 256]).min(axis=1)
+                enough = np.take_along_axis(product, first, axis=1).min(axis=1) > -np.inf
+                floor = np.where(enough & (len(ids) > k), floor, -np.inf)
                 for i, maybe in enumerate(product + error >= floor[:, None]):
                     query = mine[at + i]
                     pick = np.flatnonzero(maybe & (ids != query))
