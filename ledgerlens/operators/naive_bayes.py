@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import scoring_tokens, training_tokens
-from ledgerlens.operators.joins import broadcast_if_small
 
 
 class OneClassTrainingError(ValueError):
@@ -88,16 +87,14 @@ def predict(model: WordRateModel, messages: DataFrame, id_col: str,
             text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Score normalised messages: ``known_tokens, spam_score, non_spam_score, predicted_spam``.
 
-    Tokens are exploded next to their message, looked up in the model (a
-    broadcast hash join when the model is small enough, else a shuffle join),
-    and summed back per message; the partial aggregate runs before the
+    Tokens are exploded next to their message, looked up in the model and summed
+    back per message; the partial aggregate runs before the
     shuffle, so one row per message crosses the network.
     """
     keep = keep or []
     tokens = messages.select(id_col, *keep,
                              F.explode_outer(scoring_tokens(F.col(text_col))).alias("word"))
-    rates = broadcast_if_small(model.rates)
-    looked_up = tokens.join(rates, "word", "left")
+    looked_up = tokens.join(model.rates, "word", "left")
     first_keep = [F.first(c).alias(c) for c in keep]
     sums = looked_up.groupBy(id_col).agg(
         *first_keep,
@@ -118,7 +115,7 @@ def explain(model: WordRateModel, messages: DataFrame, id_col: str,
     one row with null token columns."""
     tokens = messages.select(id_col, F.posexplode_outer(scoring_tokens(F.col(text_col)))
                              .alias("token_position", "word"))
-    looked_up = tokens.join(broadcast_if_small(model.rates), "word", "left")
+    looked_up = tokens.join(model.rates, "word", "left")
     per_msg = Window.partitionBy(id_col)
     first = Window.partitionBy(id_col).orderBy(F.col("token_position").asc_nulls_first())
     log_spam, log_ham = _score_columns(model.prior)

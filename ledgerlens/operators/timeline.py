@@ -165,5 +165,25 @@ def add_carry(rows: DataFrame, spread_rows: DataFrame, specs: list[CarrySpec]) -
     return out.withColumns(merged).drop(*[f"_tl_carry_{spec.name}" for spec in specs])
 
 
+def totals_before(points: DataFrame, time: str, values: list[str],
+                  bucket_seconds: int = DAY) -> DataFrame:
+    """``points`` with ``before_<value>``: the total of each value over strictly earlier
+    times of the same ``GROUP``.
+
+    A window sums within one bucket of a group and a carry adds the earlier
+    buckets, so the bucket's width is free and a busy key spreads over as many
+    tasks as it has buckets.  Rows need a time.
+    """
+    points = points.withColumn(BUCKET, F.floor(F.col(time) / bucket_seconds))
+    earlier = Window.partitionBy(GROUP).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = points.groupBy(GROUP, BUCKET).agg(*[F.sum(v).alias(v) for v in values]) \
+        .select(GROUP, BUCKET, *[F.sum(v).over(earlier).alias(f"_tl_carry_{v}") for v in values])
+    inside = Window.partitionBy(GROUP, BUCKET).orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
+    out = points.withColumns({f"before_{v}": F.coalesce(F.sum(v).over(inside), F.lit(0)) for v in values}) \
+        .join(carry, [GROUP, BUCKET])
+    return out.withColumns({f"before_{v}": F.col(f"before_{v}") + F.coalesce(f"_tl_carry_{v}", F.lit(0))
+                            for v in values}).drop(BUCKET, *[f"_tl_carry_{v}" for v in values])
+
+
 def drop_internal(df: DataFrame) -> DataFrame:
     return df.drop(GROUP, BUCKET, PRIMARY)

@@ -61,18 +61,14 @@ def run_sql(spark: SparkSession, statements: str) -> DataFrame:
     return spark.sql(f"BEGIN\n{body};\nEND")
 
 
-# The velocity report as a user would write it in SQL: the sender's transactions
-# in the prior 12 hours, as growing frames over the typed transactions.
+# A report as a user would write it in SQL: how many transactions a sender made,
+# and the most on one day.  Transactions without a time count as one day.
 EXAMPLE_SQL = """
-CREATE OR REPLACE TEMP VIEW txn_velocity AS
-SELECT transaction_id, user_id, created_epoch, send_amount,
-       count(*) OVER (PARTITION BY user_id ORDER BY created_epoch
-                      RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-     - count(*) OVER (PARTITION BY user_id ORDER BY created_epoch
-                      RANGE BETWEEN UNBOUNDED PRECEDING AND 43201 PRECEDING) AS txns_prior_12h
-FROM transactions WHERE created_epoch IS NOT NULL;
-SELECT user_id, max(txns_prior_12h) AS max_txns_prior_12h, count(*) AS transactions
-FROM txn_velocity GROUP BY user_id
+CREATE OR REPLACE TEMP VIEW sender_days AS
+SELECT user_id, created_date, count(*) AS transactions
+FROM transactions GROUP BY user_id, created_date;
+SELECT user_id, max(transactions) AS max_transactions_a_day, sum(transactions) AS transactions
+FROM sender_days GROUP BY user_id
 """
 
 

@@ -86,13 +86,15 @@ def range_rules_frame(t: dict[str, DataFrame], as_of_year: int | None = None) ->
 
 
 def time_order_frame(t: dict[str, DataFrame]) -> DataFrame:
-    u = t["app_users"].select(F.col("user_id").alias("_u"), parse_ts("signup_ts").alias("_signup"))
+    """Rows with times in impossible order.  A time that does not parse is in no order;
+    the load refuses such rows and says how many there are."""
+    u = t["app_users"].select(F.col("user_id").alias("_u"), parse_ts("signup_ts", strict=False).alias("_signup"))
     r = t["recipients"].select(F.col("recipient_id").alias("_r"),
-                               parse_ts("created_ts").alias("_created"))
-    tr = t["transfers"].select("user_id", "recipient_id", parse_ts("created_ts").alias("_t"))
+                               parse_ts("created_ts", strict=False).alias("_created"))
+    tr = t["transfers"].select("user_id", "recipient_id", parse_ts("created_ts", strict=False).alias("_t"))
     kyc = q.rule_counts(t["app_users"], {
         "kyc_verified_ts before signup_ts":
-            parse_ts("kyc_verified_ts") < parse_ts("signup_ts"),
+            parse_ts("kyc_verified_ts", strict=False) < parse_ts("signup_ts", strict=False),
     })
     before_signup = q.rule_counts(tr.join(u, tr["user_id"] == u["_u"]), {
         "transaction before user signup": F.col("_t") < F.col("_signup"),

@@ -7,7 +7,7 @@ a top-k report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.plans.ingest import (derive_transaction_columns, type_login_events, type_recipients,
@@ -22,16 +22,9 @@ from ledgerlens.sources.tables import read_table
 H1, H12, D30 = 3600, 43200, 30 * 86400
 
 
-def transactions(spark: SparkSession, source_dir: str, materialize: bool = False) -> DataFrame:
-    """Typed transactions, one row per id.
-
-    With ``materialize`` the de-duplicated rows are checkpointed (written to
-    the shared checkpoint folder) once, so a job whose plan reads them in
-    several branches (time line, carries, first payments, device first use)
-    shuffles the raw rows once instead of once per branch.
-    """
-    typed = type_transactions(read_table(spark, source_dir, "transfers"))
-    return typed.checkpoint(eager=True) if materialize else typed
+def transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed transactions, one row per id."""
+    return type_transactions(read_table(spark, source_dir, "transfers"))
 
 
 def transaction_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,9 +61,14 @@ def last_login_country(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def earliest_login_checks(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` earliest transactions with their last-login country check."""
-    out = sender_timeline(transactions(spark, source_dir), logins(spark, source_dir),
-                          last_login=True, base=transaction_rows(spark, source_dir))
+    """The ``k`` earliest transactions with their last-login country check.
+
+    The transactions are picked first, so only their senders' logins are kept.
+    """
+    first = transactions(spark, source_dir) \
+        .orderBy(F.col("created_epoch").asc_nulls_last(), "transaction_id").limit(k)
+    theirs = logins(spark, source_dir).join(first.select("user_id"), "user_id", "left_semi")
+    out = sender_timeline(first, theirs, last_login=True)
     return (last_login_mismatch(out)
             .orderBy(F.col("created_epoch").asc_nulls_last(), "transaction_id").limit(k)
             .select("transaction_id", "txn_ip_country", "last_login_ip_country",
@@ -178,7 +176,7 @@ def recipient_txns_prior_30d(spark: SparkSession, source_dir: str, days: int = 3
 
 def recipient_distinct_senders(spark: SparkSession, source_dir: str) -> DataFrame:
     out = recipient_timeline(transactions(spark, source_dir), window_seconds=None,
-                             base=transaction_rows(spark, source_dir))
+                             base=transaction_rows(spark, source_dir))  # copies never add a sender
     return out.select("transaction_id", "recipient_id", "recipient_distinct_senders")
 
 
@@ -188,16 +186,21 @@ def context_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recipient_distinct_senders_approx(spark: SparkSession, source_dir: str,
-                                      relative_sd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct senders per recipient over all time.
+                                      sketch_bits: int = 12) -> DataFrame:
+    """HyperLogLog estimate of distinct senders per recipient over all time.
 
-    ``approx_count_distinct`` keeps a fixed-size sketch per recipient and
-    merges sketches map-side, so a collecting account costs no more than any
-    other.  ``relative_sd`` 0.02 keeps estimates well inside 10% of the truth.
+    Each recipient has a sketch of at most ``2**sketch_bits`` buckets, merged
+    map-side, so a collecting account costs no more than any other.  Few senders
+    are counted exactly; 12 bits keep estimates well inside 10% of the truth.
     """
-    txns = transactions(spark, source_dir)
-    return (txns.groupBy("recipient_id")
-            .agg(F.approx_count_distinct("user_id", relative_sd).alias("approx_distinct_senders")))
+    return approx_senders(transaction_rows(spark, source_dir), sketch_bits)
+
+
+def approx_senders(txns: DataFrame, sketch_bits: int = 12) -> DataFrame:
+    """Estimated distinct non-null senders of each recipient; copies change nothing."""
+    sketch = F.hll_sketch_agg("user_id", sketch_bits)
+    return txns.groupBy("recipient_id").agg(
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("approx_distinct_senders"))
 
 
 # ---- feature groups and the whole table ----------------------------------------
@@ -231,10 +234,8 @@ def device_login_frame(txns: DataFrame, login_rows: DataFrame, user_rows: DataFr
     return add_residence_mismatch(last_login_mismatch(out), user_rows)
 
 
-def recipient_frame(txns: DataFrame, recipient_rows: DataFrame,
-                    rows: DataFrame | None = None) -> DataFrame:
-    out = recipient_timeline(txns, window_seconds=D30, base=rows)
-    return recipient_age(out, recipient_rows)
+def recipient_frame(txns: DataFrame, recipient_rows: DataFrame) -> DataFrame:
+    return recipient_age(recipient_timeline(txns, window_seconds=D30), recipient_rows)
 
 
 def feature_table_frame(txns: DataFrame, login_rows: DataFrame, user_rows: DataFrame,
@@ -243,9 +244,9 @@ def feature_table_frame(txns: DataFrame, login_rows: DataFrame, user_rows: DataF
     and logins together), the recipient time line, then the two dimensions.
 
     ``txns`` (one row per id) flows through the chain once.  Side branches
-    read only a few columns: the sender carries read ``txns`` again (its
-    de-duplication then shuffles thin rows), while first device uses and first
-    payments read ``rows`` (default ``txns``), which may keep exact copies.
+    read only a few columns: the sender carries and the recipient time line read
+    ``txns`` again (its de-duplication then shuffles thin rows), while first device
+    uses read ``rows`` (default ``txns``), which may keep exact copies.
     """
     rows = rows if rows is not None else txns
     out = new_device_flags(txns, rows)
@@ -253,7 +254,7 @@ def feature_table_frame(txns: DataFrame, login_rows: DataFrame, user_rows: DataF
                           failed_login_windows=(H1, H12), prior_average=True,
                           last_login=True, success_login=True, base=txns)
     out = last_login_mismatch(out)
-    out = recipient_timeline(out, window_seconds=D30, base=rows)
+    out = recipient_timeline(out, window_seconds=D30, base=txns)
     out = recipient_age(out, recipient_rows)
     out = add_residence_mismatch(out, user_rows)
     out = add_context_flags(out)
@@ -272,8 +273,7 @@ def device_login_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recipient_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = recipient_frame(transactions(spark, source_dir), recipients(spark, source_dir),
-                          transaction_rows(spark, source_dir))
+    out = recipient_frame(transactions(spark, source_dir), recipients(spark, source_dir))
     return out.select("transaction_id", "recipient_id", *RECIPIENT_COLUMNS)
 
 
@@ -308,11 +308,12 @@ def sender_risk_frame(feature_rows: DataFrame) -> DataFrame:
 
 
 def sender_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-sender risk rollup over the point-in-time feature table."""
-    frame = feature_table_frame(transactions(spark, source_dir), logins(spark, source_dir),
-                                users(spark, source_dir), recipients(spark, source_dir),
-                                transaction_rows(spark, source_dir))
-    return sender_risk_frame(frame)
+    """Per-sender risk rollup over the sender's point-in-time features."""
+    txns = new_device_flags(transactions(spark, source_dir), transaction_rows(spark, source_dir))
+    out = sender_timeline(txns, logins(spark, source_dir), velocity_windows=(H12,), failed_login_windows=(H12,),
+                          last_login=True, base=transaction_rows(spark, source_dir))
+    out = add_residence_mismatch(last_login_mismatch(out), users(spark, source_dir))
+    return sender_risk_frame(add_context_flags(out))
 
 
 def daily_label_rates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -336,3 +337,34 @@ def daily_label_rates(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_if(F.col("is_fraud") == 1).alias("frauds"))
     return out.withColumn("fraud_share",
                           F.when(F.col("labelled") > 0, F.col("frauds") / F.col("labelled")))
+
+
+# ---- amounts in one currency -----------------------------------------------------
+
+def rates_by_day(rates: DataFrame, until) -> DataFrame:
+    """``currency``, ``day`` and ``rate``: each rate holds until the day before the
+    currency's next one, the last until ``until``."""
+    known = rates.where(F.col("rate_to_gbp").isNotNull()).select(
+        F.upper(F.trim("currency")).alias("currency"), F.to_date("rate_date").alias("first"),
+        F.col("rate_to_gbp").alias("rate")).distinct()
+    following = F.lead("first").over(Window.partitionBy("currency").orderBy("first"))
+    last = F.greatest("first", F.coalesce(F.date_sub(following, 1), F.lit(until)))
+    return known.withColumn("last", last).select(
+        "currency", F.explode(F.sequence("first", "last")).alias("day"), "rate")
+
+
+def velocity_by_currency_12h(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each transaction's amount in GBP, and the GBP its sender sent in the 12 hours before.
+
+    The rate is the latest known one on or before the transaction's day.
+    """
+    txns = transactions(spark, source_dir).withColumn("_day", F.to_date("created_date"))
+    until = transaction_rows(spark, source_dir).agg(F.max(F.to_date("created_date"))).first()[0]
+    rates = rates_by_day(read_table(spark, source_dir, "fx_rates"), until).withColumnRenamed("day", "_day")
+    rated = txns.withColumn("currency", F.upper(F.trim("send_currency"))).join(rates, ["currency", "_day"], "left")
+    rated = rated.withColumn("_sent", F.col("send_amount")) \
+        .withColumn("send_amount", F.col("send_amount") * F.col("rate"))
+    out = sender_timeline(rated, velocity_windows=(H12,))
+    return out.select("transaction_id", "user_id", "created_ts", F.col("_sent").alias("send_amount"), "send_currency",
+                      F.col("send_amount").alias("send_amount_gbp"),
+                      F.col("amount_sent_prior_12h").alias("amount_sent_gbp_prior_12h"))

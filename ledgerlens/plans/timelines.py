@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.predicates import differs
-from ledgerlens.operators.timeline import (BUCKET, GROUP, PRIMARY, CarrySpec, Frames,
+from ledgerlens.operators.timeline import (BUCKET, DAY, GROUP, PRIMARY, CarrySpec, Frames,
                                            add_carry, default_bucket_seconds, drop_internal,
-                                           primary_only, spread)
+                                           group_key, primary_only, spread, totals_before)
 
 # Exact type for money sums, so differences of prefix sums are exact.
 MONEY = "decimal(38,10)"
@@ -158,65 +158,44 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
                                    "_l_success", "_pa_sum", "_pa_n", "_last_login", "_last_success")
 
 
-def recipient_timeline(txns: DataFrame, *, window_seconds: int | None = 30 * 86400,
-                       distinct_senders: bool = True,
-                       bucket_seconds: int | None = None,
+def recipient_timeline(txns: DataFrame, *, window_seconds: int | None = 30 * DAY,
+                       distinct_senders: bool = True, bucket_seconds: int = DAY,
                        base: DataFrame | None = None) -> DataFrame:
-    """Recipient features in one pass over the recipient's time line.
+    """Recipient features from the running totals of each recipient's time line.
 
     * ``recipient_txns_prior_<w>``: other transactions to the same recipient,
       from any sender, with time in [t-w, t-1].
     * ``recipient_distinct_senders``: distinct non-null senders among the
       recipient's transactions at strictly earlier seconds.
 
-    Distinct senders are counted from one "first payment" row per
-    (recipient, sender), found by an aggregate that combines map-side, so a
-    collecting account with millions of payments costs one row per sender.
-    A null recipient_id is a group of its own.  ``base`` (default ``txns``)
-    holds the plain transactions the first payments are taken from.
+    Both depend on the recipient and the second alone, so they are computed on
+    one thin row per recipient and second.  The trailing count is the running
+    total at t less the one at t-w; a sender counts from its first payment on.
+    A null recipient_id is a group of its own.  ``base`` (default ``txns``) holds
+    the plain transactions that are counted, one row per id.
     """
-    base = base if base is not None else txns
-    rows = _side_rows(txns, "created_epoch")
-    firsts = None
-    if distinct_senders:
-        firsts = (base.where(F.col("user_id").isNotNull() & F.col("created_epoch").isNotNull())
-                  .groupBy("recipient_id", "user_id")
-                  .agg(F.min("created_epoch").alias("_tl_t"))
-                  .select("recipient_id", "_tl_t", F.lit(0).alias("_tl_side")))
-        rows = rows.unionByName(firsts, allowMissingColumns=True)
-    rows = rows.withColumn("_tl_o", F.col("_tl_t") * 2 + F.col("_tl_side"))
-    lookback = window_seconds or 0
-    bucket = bucket_seconds or default_bucket_seconds(lookback)
-    is_txn = F.col("_tl_side") == 1
-    is_first = F.col("_tl_side") == 0
-    sp = spread(rows, "recipient_id", "_tl_t", bucket, lookback, replicate=is_txn)
-    fr = Frames("_tl_o")
-    no_time = F.col("_tl_t").isNull()
-    exprs: dict[str, Column] = {}
-    name = None
+    paid = (base if base is not None else txns).where(F.col("created_epoch").isNotNull()) \
+        .select(group_key(F.col("recipient_id")).alias(GROUP), F.col("created_epoch").alias("_at"), "user_id")
+    none = F.lit(0).cast("long")
+    points = paid.groupBy(GROUP, "_at").agg(F.count(F.lit(1)).alias("_paid")) \
+        .select(GROUP, "_at", "_paid", none.alias("_new"), F.col("_at").alias("_for"), F.lit(1).alias("_sign"))
     if window_seconds:
-        name = f"recipient_txns_prior_{window_label(window_seconds)}"
-        exprs[name] = fr.trailing_count(is_txn, -2 * window_seconds, -2)
-    specs = []
+        points = points.unionByName(points.withColumns({
+            "_at": F.col("_at") - window_seconds, "_paid": none, "_sign": F.lit(-1)}))
     if distinct_senders:
-        exprs["recipient_distinct_senders"] = fr.prefix(
-            F.count(primary_only(F.when(is_first, F.lit(1)))), -3)
-        specs.append(CarrySpec("recipient_distinct_senders", "sum", F.when(is_first, F.lit(1))))
-    out = sp.select("*", *[e.alias(n) for n, e in exprs.items()]).where(F.col(PRIMARY) & is_txn)
-    if specs:
-        # Every bucket holding a transaction needs a carry row, so the totals
-        # run over the plain transactions plus the first payments.
-        carry_rows = _side_rows(base.select("recipient_id", "created_epoch"), "created_epoch") \
-            .select("recipient_id", "_tl_t", "_tl_side").unionByName(firsts)
-        out = add_carry(out, spread(carry_rows, "recipient_id", "_tl_t", bucket), specs)
-    final: dict[str, Column] = {}
-    if name:
-        final[name] = F.when(no_time, F.lit(0)).otherwise(F.col(name)).cast("long")
+        firsts = paid.where(F.col("user_id").isNotNull()).groupBy(GROUP, "user_id").agg(F.min("_at").alias("_at"))
+        points = points.unionByName(firsts.groupBy(GROUP, "_at").agg(F.count(F.lit(1)).alias("_new")),
+                                    allowMissingColumns=True)
+    totals = totals_before(points, "_at", ["_paid", "_new"], bucket_seconds).where(F.col("_for").isNotNull())
+    values = {}
+    if window_seconds:
+        values[f"recipient_txns_prior_{window_label(window_seconds)}"] = F.sum(F.col("before__paid") * F.col("_sign"))
     if distinct_senders:
-        final["recipient_distinct_senders"] = F.when(no_time, F.lit(0)).otherwise(
-            F.coalesce(F.col("recipient_distinct_senders"), F.lit(0))).cast("long")
-    out = out.withColumns(final)
-    return drop_internal(out).drop("_tl_t", "_tl_side", "_tl_o")
+        values["recipient_distinct_senders"] = F.max(F.when(F.col("_sign") == 1, F.col("before__new")))
+    found = totals.groupBy(F.col(GROUP).alias("_to"), "_for").agg(*[v.alias(n) for n, v in values.items()])
+    out = txns.join(found, (group_key(txns["recipient_id"]) == found["_to"])
+                    & (txns["created_epoch"] == found["_for"]), "left").drop("_to", "_for")
+    return out.withColumns({n: F.coalesce(n, none).cast("long") for n in values})
 
 
 def new_device_flags(txns: DataFrame, base: DataFrame | None = None) -> DataFrame:

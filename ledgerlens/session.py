@@ -8,13 +8,15 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for zone-less text, adaptive
-# execution for skew and partition coalescing, and no web UI.
+# execution for skew and partition coalescing, checkpoints removed once no
+# DataFrame needs them, and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
