@@ -96,15 +96,11 @@ def check_timestamps(raw: dict[str, DataFrame]) -> None:
 
 def load_tables(spark: SparkSession, source_dir: str, names: list[str],
                 store: TableStore | None = None) -> dict[str, DataFrame]:
-    """Type and store the given typed tables, replacing earlier contents."""
+    """Type and store the given typed tables; all switch to their new contents together."""
     store = store or TableStore.default(spark)
     raw = {TYPERS[n][0]: read_table(spark, source_dir, TYPERS[n][0]) for n in names}
     check_timestamps(raw)
-    out = {}
-    for name in names:
-        source, typer = TYPERS[name]
-        out[name] = store.write(typer(raw[source]), name)
-    return out
+    return store.write_all({name: TYPERS[name][1](raw[TYPERS[name][0]]) for name in names})
 
 
 def load_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -192,7 +188,7 @@ def append_login_rows(spark: SparkSession, login_events: DataFrame, path: str) -
                                  "table_name string, appended_rows bigint, total_rows bigint")
 
 
-def write_clustered_events(spark: SparkSession, source_dir: str, buckets: int = 64) -> DataFrame:
+def write_clustered_events(spark: SparkSession, source_dir: str, buckets: int | None = None) -> DataFrame:
     """Store logins clustered by (user_id, login_epoch), and transactions twice:
     by (user_id, created_epoch) and by (recipient_id, created_epoch).
 

@@ -35,6 +35,10 @@ FRAUD_LABELS = _schema(("transaction_id", S), ("is_fraud", I), ("label_source",
 SMS_CORPUS = _schema(("msg_id", L), ("v1", S), ("v2", S), ("v3", S), ("v4", S))
 SMS_INBOX = _schema(("inbox_id", L), ("received_ts", S), ("text", S))
 PROBE_MESSAGES = _schema(("probe_id", I), ("text", S))
+PARTNER_TRANSFERS = _schema(("transaction_id", S), ("user_id", S), ("recipient_id", S),
+                            ("created_ts", S), ("send_amount", D), ("send_currency", S),
+                            ("device_id", S), ("status", S))
+FX_RATES = _schema(("rate_date", S), ("currency", S), ("rate_to_gbp", D))
 
 RAW = {
     "app_users": APP_USERS,
@@ -45,6 +49,8 @@ RAW = {
     "sms_corpus": SMS_CORPUS,
     "sms_inbox": SMS_INBOX,
     "probe_messages": PROBE_MESSAGES,
+    "partner_transfers": PARTNER_TRANSFERS,
+    "fx_rates": FX_RATES,
 }
 
 # Typed tables written by the load job, in column order.

@@ -6,15 +6,28 @@ executor and a restarted job see the same tables.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.session import store_root
 
+# Rows that a bucket of a clustered table holds on average.
+ROWS_PER_BUCKET = 1_000_000
+
 
 class TableStore:
-    """Named Parquet tables below ``root``."""
+    """Named Parquet tables below ``root``.
+
+    Each write makes a new version in its own folder, and readers see it once it is
+    complete.  A failed write leaves the table as it was, and results that were read
+    from an earlier version stay readable.  Earlier versions are kept; remove them
+    when no job reads them any more.
+    """
+
+    CURRENT = "_CURRENT"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -27,24 +40,42 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str, mode: str = "overwrite",
-              partition_by: list[str] | None = None) -> DataFrame:
+    def _hadoop(self, path: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def write_all(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write each frame as the table of its name; switch to the new versions only
+        after all of them are written.  Returns the stored tables."""
+        version = f"version={time.time_ns():020d}"
+        for name, df in frames.items():
+            df.write.mode("errorifexists").parquet(f"{self.path(name)}/{version}")
+        for name in frames:
+            files, marker = self._hadoop(f"{self.path(name)}/{version}/{self.CURRENT}")
+            files.create(marker).close()
+        return {name: self.spark.read.parquet(f"{self.path(name)}/{version}") for name in frames}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as table ``name`` and return the stored table."""
-        writer = df.write.mode(mode)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name)
+        return self.write_all({name: df})[name]
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The latest complete version of table ``name``."""
+        files, pattern = self._hadoop(f"{self.path(name)}/version=*/{self.CURRENT}")
+        versions = sorted(str(f.getPath().getParent()) for f in files.globStatus(pattern) or [])
+        if not versions:
+            raise FileNotFoundError(f"no stored table {self.path(name)}")
+        return self.spark.read.parquet(versions[-1])
 
-    def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+
+def table_columns(spark: SparkSession, path: str, schema=None) -> list[str] | None:
+    """Columns of the Parquet table at ``path``, or None if there is no such folder yet."""
+    try:
+        return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str,
@@ -65,13 +96,11 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str,
     """
     updates = updates.dropDuplicates([key])
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    try:
-        existing = reader.parquet(path)
-        existing.schema
-    except AnalysisException:
+    if table_columns(spark, path, schema) is None:
         (updates.hint("rebalance", partition_col)
          .write.mode("overwrite").partitionBy(partition_col).parquet(path))
         return
+    existing = reader.parquet(path)
     touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     values = [v for v in touched if v is not None]
     in_touched = F.col(partition_col).isin(values) if values else F.lit(False)
@@ -94,10 +123,7 @@ def append_by_name(df: DataFrame, path: str) -> int:
     writing (no second pass).
     """
     spark = df.sparkSession
-    try:
-        columns = spark.read.parquet(path).columns
-    except AnalysisException:
-        columns = df.columns
+    columns = table_columns(spark, path) or df.columns
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"rows lack table columns {missing}")
@@ -108,14 +134,19 @@ def append_by_name(df: DataFrame, path: str) -> int:
 
 
 def write_clustered(df: DataFrame, table: str, path: str, key: str, time_col: str,
-                    buckets: int = 64) -> DataFrame:
-    """Store ``df`` bucketed by ``key`` and sorted by (key, time) in each bucket.
+                    buckets: int | None = None, slices: int = 4) -> DataFrame:
+    """Store ``df`` bucketed by ``key`` and sorted by (key, time) in each file.
 
     Windows and joins keyed on ``key`` then read the table without a shuffle
     (the bucketing satisfies their distribution), which replaces the
-    (key, time) indexes of a row store.  Replaces earlier contents.
+    (key, time) indexes of a row store.  ``buckets`` follows the number of rows
+    unless given.  Each bucket is written by ``slices`` tasks, dealt by time, so
+    the rows of a busy key are not written by one.  Replaces earlier contents.
     """
-    (df.repartition(buckets, key)
+    if buckets is None:
+        buckets = max(8, -(-df.count() // ROWS_PER_BUCKET))
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
+    (df.repartition(buckets * slices, bucket, F.pmod(F.xxhash64(time_col), F.lit(slices)))
      .write.mode("overwrite").option("path", path)
      .bucketBy(buckets, key).sortBy(key, time_col)
      .saveAsTable(table))

@@ -12,7 +12,7 @@ import duckdb
 SQL_DIR = Path(__file__).resolve().parents[1] / "ledgerlens" / "plans" / "sql"
 
 TABLES = ["app_users", "recipients", "login_events", "transfers", "fraud_labels",
-          "sms_corpus", "sms_inbox", "probe_messages"]
+          "sms_corpus", "sms_inbox", "probe_messages", "partner_transfers", "fx_rates"]
 
 
 def data_root() -> str:

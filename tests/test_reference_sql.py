@@ -11,7 +11,7 @@ import pytest
 
 import support
 
-MODULES = ["audit", "relations", "features", "ingest", "spam", "adhoc"]
+MODULES = ["audit", "relations", "features", "ingest", "spam", "adhoc", "rings"]
 
 # Result keys (None: compare as a multiset) and queries whose row order matters.
 KEYS = {
@@ -27,6 +27,7 @@ KEYS = {
     "sms_class_examples": ["spam", "example_rank"], "sms_explain_probes": None,
     "audit_payments": ["family", "check", "value"], "load_payments": ["table_name"],
     "spam_filter_train_evaluate": None, "sender_risk_summary": ["user_id"],
+    "mule_ring_candidates": ["recipient_id", "device_id"],
     "daily_label_rates": ["created_date", "send_currency"],
 }
 ORDERED = {"top_velocity", "top_failed_logins", "earliest_login_checks"}
