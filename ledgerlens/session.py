@@ -58,6 +58,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of a path, local or not, and the path in full."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(path)
+
+
 def store_root(spark: SparkSession) -> str:
     """Folder that holds the stored tables, models and stream progress.
 

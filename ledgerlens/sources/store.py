@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.session import store_root
+from ledgerlens.session import hadoop_path, store_root
 
 # Rows that a bucket of a clustered table holds on average.
 ROWS_PER_BUCKET = 1_000_000
@@ -40,10 +40,6 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _hadoop(self, path: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
     def write_all(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Write each frame as the table of its name; switch to the new versions only
         after all of them are written.  Returns the stored tables."""
@@ -51,7 +47,7 @@ class TableStore:
         for name, df in frames.items():
             df.write.mode("errorifexists").parquet(f"{self.path(name)}/{version}")
         for name in frames:
-            files, marker = self._hadoop(f"{self.path(name)}/{version}/{self.CURRENT}")
+            files, marker = hadoop_path(self.spark, f"{self.path(name)}/{version}/{self.CURRENT}")
             files.create(marker).close()
         return {name: self.spark.read.parquet(f"{self.path(name)}/{version}") for name in frames}
 
@@ -61,7 +57,7 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The latest complete version of table ``name``."""
-        files, pattern = self._hadoop(f"{self.path(name)}/version=*/{self.CURRENT}")
+        files, pattern = hadoop_path(self.spark, f"{self.path(name)}/version=*/{self.CURRENT}")
         versions = sorted(str(f.getPath().getParent()) for f in files.globStatus(pattern) or [])
         if not versions:
             raise FileNotFoundError(f"no stored table {self.path(name)}")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from ledgerlens.plans import features as fx
 from ledgerlens.plans.ingest import (derive_transaction_columns, distinct_transactions,
                                      merge_transactions_batch, read_transactions_table,
                                      type_login_events, type_recipients, type_users)
-from ledgerlens.session import store_root
+from ledgerlens.session import hadoop_path, store_root
 from ledgerlens.sources.store import merge_by_key
 from ledgerlens.sources.tables import read_table
 
@@ -29,15 +28,17 @@ def table_stream(spark: SparkSession, folder: str, name: str,
     reader = spark.readStream.schema(schemas.RAW[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = os.path.join(folder, f"{name}.parquet")
-    if os.path.isdir(path):
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    files, full = hadoop_path(spark, path)
+    if files.exists(full) and files.getFileStatus(full).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def stream_home(spark: SparkSession, job: str, source_dir: str) -> str:
     """Folder of one streaming job's table(s) and progress for one landing folder."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    full = hadoop_path(spark, source_dir)[1].toString()
+    tag = hashlib.sha1(full.encode()).hexdigest()[:12]
     return f"{store_root(spark)}/streams/{job}-{tag}"
 
 

@@ -65,3 +65,28 @@ def test_feature_upkeep_replayed_login_batch_changes_nothing(spark, odd, scratch
     want = features.feature_table_frame(features.transactions(spark, odd), features.logins(spark, odd),
                                         features.users(spark, odd), features.recipients(spark, odd))
     assert same_rows(upkeep.features(), want)
+
+
+def test_a_folder_table_behind_a_uri(spark, odd, scratch_dir, monkeypatch):
+    landing = os.path.join(scratch_dir, "landing")
+    logins = read_table(spark, odd, "login_events").limit(50)
+    land(logins, landing, "login_events", 2, F.col("login_ts"))
+    home = jobs.stream_home(spark, "x", f"file://{landing}")
+    assert jobs.stream_login_ingest(spark, f"file://{landing}").count() == 50
+    monkeypatch.chdir(scratch_dir)
+    assert jobs.stream_home(spark, "x", f"file://{landing}") == home
+    assert jobs.stream_login_ingest(spark, f"file://{landing}").count() == 50
+
+
+def test_inbox_scores_each_message_once(spark, odd, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    inbox, corpus = read_table(spark, odd, "sms_inbox"), read_table(spark, odd, "sms_corpus")
+    corpus.write.parquet(os.path.join(landing, "sms_corpus.parquet"))
+    land(inbox.where("inbox_id % 2 = 0"), landing, "sms_inbox", 1, F.col("inbox_id"))
+    jobs.stream_sms_scoring(spark, landing)
+    land(inbox, landing, "sms_inbox", 1, F.col("inbox_id"))
+    scored = jobs.stream_sms_scoring(spark, landing)
+    assert scored.count() == inbox.select("inbox_id").distinct().count()
+    from ledgerlens.plans.spam import sms_score_inbox
+    assert same_rows(scored.select("inbox_id", "known_tokens", "predicted_spam"),
+                     sms_score_inbox(spark, odd).select("inbox_id", "known_tokens", "predicted_spam"))
