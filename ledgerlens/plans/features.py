@@ -64,10 +64,11 @@ def earliest_login_checks(spark: SparkSession, source_dir: str, k: int = 10) ->
     """The ``k`` earliest transactions with their last-login country check.
 
     The transactions are picked first, so only their senders' logins are kept.
+    At most ``k`` senders are broadcast.
     """
     first = transactions(spark, source_dir) \
         .orderBy(F.col("created_epoch").asc_nulls_last(), "transaction_id").limit(k)
-    theirs = logins(spark, source_dir).join(first.select("user_id"), "user_id", "left_semi")
+    theirs = logins(spark, source_dir).join(F.broadcast(first.select("user_id")), "user_id", "left_semi")
     out = sender_timeline(first, theirs, last_login=True)
     return (last_login_mismatch(out)
             .orderBy(F.col("created_epoch").asc_nulls_last(), "transaction_id").limit(k)

@@ -158,11 +158,10 @@ def load_sms_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def merge_transactions_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Type a batch of raw transfer rows and upsert it by transaction_id into
-    the transactions table at ``path`` (partitioned by created_date)."""
+    the transactions table at ``path``."""
     from ledgerlens.sources.store import merge_by_key
     typed = derive_transaction_columns(distinct_transactions(batch))
-    merge_by_key(spark, typed, path, "transaction_id", "created_date",
-                 schema=transactions_schema(spark))
+    merge_by_key(typed.select(schemas.TRANSACTION_COLUMNS), path, "transaction_id")
 
 
 def transactions_schema(spark: SparkSession):
@@ -174,7 +173,8 @@ def transactions_schema(spark: SparkSession):
 
 def read_transactions_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a merged transactions table back in the typed column order."""
-    return spark.read.schema(transactions_schema(spark)).parquet(path).select(
+    from ledgerlens.sources.store import read_merged
+    return read_merged(spark, path, "transaction_id", transactions_schema(spark)).select(
         schemas.TRANSACTION_COLUMNS)
 
 

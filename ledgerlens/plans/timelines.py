@@ -184,7 +184,7 @@ def recipient_timeline(txns: DataFrame, *, window_seconds: int | None = 30 * DAY
             "_at": F.col("_at") - window_seconds, "_paid": none, "_sign": F.lit(-1)}))
     if distinct_senders:
         firsts = paid.where(F.col("user_id").isNotNull()).groupBy(GROUP, "user_id").agg(F.min("_at").alias("_at"))
-        points = points.unionByName(firsts.groupBy(GROUP, "_at").agg(F.count(F.lit(1)).alias("_new")),
+        points = points.unionByName(firsts.select(GROUP, "_at", F.lit(1).cast("long").alias("_new")),
                                     allowMissingColumns=True)
     totals = totals_before(points, "_at", ["_paid", "_new"], bucket_seconds).where(F.col("_for").isNotNull())
     values = {}

@@ -9,13 +9,16 @@ from __future__ import annotations
 import time
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerlens.session import hadoop_path, store_root
 
 # Rows that a bucket of a clustered table holds on average.
 ROWS_PER_BUCKET = 1_000_000
+# Column of a keyed table that holds when a row was merged.
+MERGED = "_merged_at"
 
 
 class TableStore:
@@ -64,51 +67,33 @@ class TableStore:
         return self.spark.read.parquet(versions[-1])
 
 
-def table_columns(spark: SparkSession, path: str, schema=None) -> list[str] | None:
+def table_columns(spark: SparkSession, path: str) -> list[str] | None:
     """Columns of the Parquet table at ``path``, or None if there is no such folder yet."""
     try:
-        return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path).columns
+        return spark.read.parquet(path).columns
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
 
-def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str,
-                 partition_col: str, schema=None) -> None:
-    """Upsert ``updates`` into the Parquet table at ``path`` by ``key``.
+def merge_by_key(updates: DataFrame, path: str, key: str) -> None:
+    """Upsert ``updates`` into the keyed table at ``path``.
 
-    The table is partitioned by ``partition_col`` (for transactions, the
-    calendar date), so a batch rewrites only the partitions it touches: the
-    touched partitions are read, rows whose key the batch carries are dropped,
-    the batch rows are added, and the result replaces exactly those
-    partitions (dynamic partition overwrite).  A key is assumed to keep its
-    partition value across updates, as a transaction keeps its date.
-
-    Applying the same batch again changes nothing, and batches of identical
-    copies may come in any order, so a stopped run is simply started again.
-    The merged partitions are checkpointed first, which cuts the plan off the
-    files about to be replaced.
+    The batch is appended under the time of the merge, and ``read_merged`` takes the
+    latest row of each key.  A batch thus writes its own rows only, whatever their
+    dates.  A failed batch leaves nothing, and applying one again changes nothing.
+    When many batches have gathered, store what ``read_merged`` returns as a new table.
     """
-    updates = updates.dropDuplicates([key])
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    if table_columns(spark, path, schema) is None:
-        (updates.hint("rebalance", partition_col)
-         .write.mode("overwrite").partitionBy(partition_col).parquet(path))
-        return
-    existing = reader.parquet(path)
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    values = [v for v in touched if v is not None]
-    in_touched = F.col(partition_col).isin(values) if values else F.lit(False)
-    if len(values) < len(touched):
-        in_touched = in_touched | F.col(partition_col).isNull()
-    kept = existing.where(in_touched).join(updates.select(key), key, "left_anti")
-    merged = kept.unionByName(updates.select(existing.columns)).checkpoint()
-    # Rebalance by partition value: few files per partition, while adaptive
-    # execution still splits a partition value that holds many rows.
-    (merged.hint("rebalance", partition_col)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    updates.dropDuplicates([key]).withColumn(MERGED, F.lit(time.time_ns())).write.mode("append").parquet(path)
+
+
+def read_merged(spark: SparkSession, path: str, key: str, schema: StructType | None = None) -> DataFrame:
+    """The latest row of each key of a table that ``merge_by_key`` wrote."""
+    reader = spark.read.schema(StructType([*schema.fields, StructField(MERGED, LongType())])) if schema else spark.read
+    latest = Window.partitionBy(key).orderBy(F.desc(MERGED))
+    return reader.parquet(path).withColumn("_place", F.row_number().over(latest)) \
+        .where("_place = 1").drop("_place", MERGED)
 
 
 def append_by_name(df: DataFrame, path: str) -> int:

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.functions.text import normalize_text
-from ledgerlens.functions.time import event_date, parse_ts
 from ledgerlens.operators import naive_bayes as nb
 from ledgerlens.plans import features as fx
 from ledgerlens.plans.ingest import (derive_transaction_columns, distinct_transactions,
                                      merge_transactions_batch, read_transactions_table,
                                      type_login_events, type_recipients, type_users)
 from ledgerlens.session import hadoop_path, store_root
-from ledgerlens.sources.store import merge_by_key
+from ledgerlens.sources.store import merge_by_key, read_merged
 from ledgerlens.sources.tables import read_table
 
 
@@ -99,15 +98,12 @@ SCORE_COLUMNS = ["inbox_id", "known_tokens", "spam_score", "non_spam_score", "pr
 
 def start_inbox_scoring(spark: SparkSession, source_dir: str, model: nb.WordRateModel,
                         table_path: str, checkpoint: str, available_now: bool = True):
-    """Score each micro-batch of the inbox with ``model`` and upsert by inbox_id
-    (partitioned by the received date), so each message is stored once."""
+    """Score each micro-batch of the inbox with ``model`` and upsert by inbox_id,
+    so each message is stored once."""
     def score(batch: DataFrame, batch_id: int) -> None:
         msgs = (batch.dropDuplicates(["inbox_id"])
-                .select("inbox_id", normalize_text(F.col("text")).alias("text"),
-                        event_date(parse_ts("received_ts", strict=False)).alias("received_date")))
-        scored = nb.predict(model, msgs, "inbox_id", keep=["received_date"])
-        merge_by_key(batch.sparkSession, scored.select(*SCORE_COLUMNS, "received_date"),
-                     table_path, "inbox_id", "received_date")
+                .select("inbox_id", normalize_text(F.col("text")).alias("text")))
+        merge_by_key(nb.predict(model, msgs, "inbox_id").select(SCORE_COLUMNS), table_path, "inbox_id")
     writer = (table_stream(spark, source_dir, "sms_inbox").writeStream
               .foreachBatch(score).option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
@@ -118,7 +114,7 @@ def stream_sms_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     model = spam.store_model(spark, spam._model(spark, source_dir))
     home = stream_home(spark, "sms-scoring", source_dir)
     start_inbox_scoring(spark, source_dir, model, f"{home}/scores", f"{home}/checkpoint")
-    return spark.read.parquet(f"{home}/scores").select(SCORE_COLUMNS)
+    return read_merged(spark, f"{home}/scores", "inbox_id").select(SCORE_COLUMNS)
 
 
 # ---- fraud features kept up to date ----------------------------------------------
@@ -160,29 +156,25 @@ class FeatureUpkeep:
         txns = self._stored_txns()
         if txns is None:
             return
+        def matched(rows: DataFrame, keys: DataFrame, hit: str) -> DataFrame:
+            """``rows`` with the columns of ``keys`` (one row per key) and ``hit``, true on a match."""
+            key = keys.columns[0]
+            keys = keys.withColumnRenamed(key, "_key").withColumn(hit, F.lit(True))
+            return rows.join(keys, rows[key].eqNullSafe(keys["_key"]), "left").drop("_key")
+
         t = F.col("created_epoch")
-        um = user_marks.withColumnRenamed("user_id", "_mu")
-        rm = recipient_marks.withColumnRenamed("recipient_id", "_mr")
-        affected_u = (txns.join(um, txns["user_id"].eqNullSafe(um["_mu"]))
-                      .where(t.isNull() | (t >= F.col("_mark"))).select("transaction_id"))
-        affected_r = (txns.join(rm, txns["recipient_id"].eqNullSafe(rm["_mr"]))
-                      .where(t.isNull() | (t >= F.col("_mark"))).select("transaction_id"))
-        affected = affected_u.unionByName(affected_r).distinct()
-        rows = txns.join(affected, "transaction_id", "left_semi")
-        users_needed = rows.select(F.col("user_id").alias("_nu")).distinct()
-        recips_needed = rows.select(F.col("recipient_id").alias("_nr")).distinct()
-        history = (txns.join(users_needed, txns["user_id"].eqNullSafe(users_needed["_nu"]), "left_semi")
-                   .unionByName(txns.join(recips_needed,
-                                          txns["recipient_id"].eqNullSafe(recips_needed["_nr"]),
-                                          "left_semi"))
-                   .dropDuplicates(["transaction_id"]))
+        marked = matched(txns, user_marks.withColumnRenamed("_mark", "_mark_u"), "_hit_u")
+        marked = matched(marked, recipient_marks.withColumnRenamed("_mark", "_mark_r"), "_hit_r")
+        rows = marked.where((F.col("_hit_u") & (t.isNull() | (t >= F.col("_mark_u"))))
+                            | (F.col("_hit_r") & (t.isNull() | (t >= F.col("_mark_r")))))
+        affected = rows.select("transaction_id", "user_id", "recipient_id").checkpoint()
+        history = matched(txns, affected.select("user_id").distinct(), "_hit_u")
+        history = matched(history, affected.select("recipient_id").distinct(), "_hit_r") \
+            .where(F.col("_hit_u") | F.col("_hit_r")).drop("_hit_u", "_hit_r")
         logins = self._stored_logins()
         feats = fx.feature_table_frame(history, logins, self.users, self.recipients)
-        fresh = (feats.join(affected, "transaction_id", "left_semi")
-                 .withColumn("created_date",
-                             F.date_format(F.timestamp_seconds(F.col("created_epoch")), "yyyy-MM-dd")))
-        merge_by_key(self.spark, fresh.checkpoint(), self.feature_path, "transaction_id",
-                     "created_date")
+        merge_by_key(feats.join(affected.select("transaction_id"), "transaction_id", "left_semi"),
+                     self.feature_path, "transaction_id")
 
     def on_transfers(self, batch: DataFrame, batch_id: int) -> None:
         typed = derive_transaction_columns(distinct_transactions(batch)).checkpoint()
@@ -201,7 +193,7 @@ class FeatureUpkeep:
         self._recompute(marks, self.spark.createDataFrame([], "recipient_id string, _mark bigint"))
 
     def features(self) -> DataFrame:
-        return self.spark.read.parquet(self.feature_path).select(fx.FEATURE_TABLE_COLUMNS)
+        return read_merged(self.spark, self.feature_path, "transaction_id").select(fx.FEATURE_TABLE_COLUMNS)
 
 
 def stream_fraud_features(spark: SparkSession, source_dir: str, home: str | None = None,

@@ -9,7 +9,7 @@ from ledgerlens import schemas
 from ledgerlens.operators.compare import same_rows
 from ledgerlens.plans import ingest
 from ledgerlens.sources.csv import read_csv, read_messages
-from ledgerlens.sources.store import append_by_name
+from ledgerlens.sources.store import append_by_name, merge_by_key, read_merged
 from ledgerlens.sources.tables import read_table
 
 
@@ -79,6 +79,13 @@ def test_append_matches_columns_by_name(spark, scratch_dir):
     assert rows == [("U1", "x"), ("U2", "iOS"), ("U3", "Android")]
 
 
+def test_a_resent_id_with_a_new_date_gives_one_row(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "keyed")
+    for rows in ([("a", "2026-01-01"), ("b", "2026-01-01")], [("a", "2026-02-02")], [("a", "2026-02-02")]):
+        merge_by_key(spark.createDataFrame(rows, "id string, day string"), path, "id")
+    assert sorted(tuple(r) for r in read_merged(spark, path, "id").collect()) == [("a", "2026-02-02"), ("b", "2026-01-01")]
+
+
 def test_clustered_tables_round_trip(spark, odd):
     stored = ingest.write_clustered_events(spark, odd, buckets=8)
     assert same_rows(stored.select(schemas.TRANSACTION_COLUMNS),
