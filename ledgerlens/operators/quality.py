@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,20 +17,6 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _rows_from_agg(agg_row_df: DataFrame, names: list[str], label: str, value: str) -> DataFrame:
-    """Turn a one-row aggregate with columns ``_c0..`` into (label, value) rows."""
-    pairs = [F.struct(F.lit(n).alias(label), F.col(f"_c{i}").cast("long").alias(value))
-             for i, n in enumerate(names)]
-    return agg_row_df.select(F.explode(F.array(*pairs)).alias("_r")).select("_r.*")
-
-
-def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """``(table_name, row_count)`` for each table, repeated rows included."""
-    return union_all([df.agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), "row_count")
-                      for name, df in tables.items()])
-
-
 def duplicate_keys(df: DataFrame, key: str, check: str) -> DataFrame:
     """``(check, key, count)`` for key values stored on more than one row (null included)."""
     return (df.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
@@ -38,26 +24,6 @@ def duplicate_keys(df: DataFrame, key: str, check: str) -> DataFrame:
             .select(F.lit(check).alias("check"), F.col(key).cast("string").alias("key"), "count"))
 
 
-def null_counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    """``(table_name, column_name, null_count)`` for each column, one scan."""
-    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_c{i}") for i, c in enumerate(columns)])
-    return (_rows_from_agg(agg, columns, "column_name", "null_count")
-            .select(F.lit(table).alias("table_name"), "column_name", "null_count"))
-
-
-def orphan_count(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str,
-                 check: str) -> DataFrame:
-    """``(check, orphan_count)``: child rows whose key equals no parent key.
-
-    A null key never equals anything, so it counts as an orphan.  The parent
-    keys are de-duplicated before the anti join.
-    """
-    keys = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    orphans = child.join(keys, child[child_key] == keys["_pk"], "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("orphan_count")).select(
-        F.lit(check).alias("check"), "orphan_count")
-
-
 def value_counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
     """``(column_name, value, count)`` per distinct value of each column, null included.
 
@@ -70,13 +36,10 @@ def value_counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
 
 
-def rule_counts(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    """``(check, count)``: rows where each rule's condition is true (null is not a break)."""
-    names = list(rules)
-    agg = df.agg(*[F.count_if(F.coalesce(rules[n], F.lit(False))).alias(f"_c{i}")
-                   for i, n in enumerate(names)])
-    return _rows_from_agg(agg, names, "check", "count")
-
-
-def constant_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
+def rule_counts(df: DataFrame, rules: dict[tuple[str, str], Column]) -> DataFrame:
+    """``(family, check, count)``: rows where each rule's condition is true (null is not
+    a break), all in one pass.  ``rules`` is keyed by (family, check)."""
+    counts = df.agg(*[F.count_if(rule).alias(f"_c{i}") for i, rule in enumerate(rules.values())])
+    rows = [F.struct(F.lit(family).alias("family"), F.lit(check).alias("check"), F.col(f"_c{i}").alias("count"))
+            for i, (family, check) in enumerate(rules)]
+    return counts.select(F.inline(F.array(*rows)))

@@ -35,6 +35,29 @@ def hash_rank(df: DataFrame, id_col: str, seed: int, prefix_chars: int = 4,
             .drop("_offset", "_local"))
 
 
+def hash_first(df: DataFrame, id_col: str, seed: int, fraction: float, prefix_chars: int = 4) -> Column:
+    """Condition that holds for the first ``floor(n * fraction)`` rows of ``df`` in the order
+    of ``hash_rank``.
+
+    Only ids are read to find the last of these rows: counts per hash prefix say which
+    prefix holds it.  Both parts of ``df`` then come from a plain filter, without
+    a shuffle.
+    """
+    ids = df.select(id_col, seeded_hash(F.col(id_col), seed).alias("_h"))
+    counts = ids.groupBy(F.substring("_h", 1, prefix_chars).alias("_hp")).agg(F.count(F.lit(1)).alias("_cnt"))
+    ordered = Window.orderBy("_hp").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    wanted = F.floor(F.sum("_cnt").over(everything).cast("double") * F.lit(float(fraction)))
+    cut = (counts.select("_hp", "_cnt", (wanted - F.coalesce(F.sum("_cnt").over(ordered), F.lit(0))).alias("_left"))
+           .where("_left between 1 and _cnt").first())
+    if cut is None:
+        return F.lit(False)
+    last = (ids.where(F.col("_h").startswith(cut["_hp"])).orderBy("_h", id_col)
+            .offset(cut["_left"] - 1).first())
+    h = seeded_hash(F.col(id_col), seed)
+    return (h < last["_h"]) | ((h == last["_h"]) & (F.col(id_col) <= last[id_col]))
+
+
 def first_n_per_group(df: DataFrame, group: str, order: list[Column], n: int,
                       split_col: str | None = None, rank_col: str = "example_rank") -> DataFrame:
     """The first ``n`` rows of each group in ``order``, ranked 1..n.

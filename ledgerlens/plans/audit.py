@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import parse_ts
@@ -41,76 +41,82 @@ def _tables(spark: SparkSession, source_dir: str, names=PAYMENT_TABLES) -> dict[
     return {n: read_table(spark, source_dir, n) for n in names}
 
 
-def row_counts_frame(t: dict[str, DataFrame]) -> DataFrame:
-    return q.row_counts({n: t[n] for n in PAYMENT_TABLES})
-
-
 def duplicate_keys_frame(t: dict[str, DataFrame]) -> DataFrame:
     return q.union_all([q.duplicate_keys(t[n], k, f"{n}.{k}") for n, k in KEYS.items()])
 
 
-def null_counts_frame(t: dict[str, DataFrame]) -> DataFrame:
-    return q.union_all([q.null_counts(t[n], n, cols) for n, cols in REQUIRED_COLUMNS.items()])
+def category_profiles_frame(t: dict[str, DataFrame]) -> DataFrame:
+    return q.union_all([q.value_counts(t[n], n, cols) for n, cols in CATEGORY_COLUMNS.items()])
 
 
-def orphan_counts_frame(t: dict[str, DataFrame]) -> DataFrame:
-    return q.union_all([
-        q.orphan_count(t["transfers"], "user_id", t["app_users"], "user_id",
-                       "transfers.user_id not in app_users"),
-        q.orphan_count(t["transfers"], "recipient_id", t["recipients"], "recipient_id",
-                       "transfers.recipient_id not in recipients"),
-        q.orphan_count(t["login_events"], "user_id", t["app_users"], "user_id",
-                       "login_events.user_id not in app_users"),
-    ])
+def row_rules(table: str, as_of_year: int | None = None) -> dict[tuple[str, str], Column]:
+    """The conditions that a row of ``table`` is tested for by itself, by (family, check)."""
+    year = as_of_year or _dt.date.today().year
+    rules = {("table_row_counts", table): F.lit(True)}
+    rules |= {("null_counts", f"{table}.{c}"): F.col(c).isNull() for c in REQUIRED_COLUMNS[table]}
+    if table == "app_users":
+        birth = F.col("birth_year")
+        rules |= {
+            ("range_rule_counts", "birth_year out of plausible range"): (birth < 1930) | (birth > year - 13),
+            ("time_order_counts", "kyc_verified_ts before signup_ts"):
+                parse_ts("kyc_verified_ts", strict=False) < parse_ts("signup_ts", strict=False),
+        }
+    if table == "transfers":
+        status, reason = F.col("status"), F.col("decline_reason")
+        rules |= {
+            ("range_rule_counts", "send_amount <= 0"): F.col("send_amount") <= 0,
+            ("range_rule_counts", "receive_amount <= 0"): F.col("receive_amount") <= 0,
+            ("range_rule_counts", "fx_rate <= 0"): F.col("fx_rate") <= 0,
+            ("range_rule_counts", "fee_amount < 0"): F.col("fee_amount") < 0,
+            ("status_consistency_counts", "completed txn with decline_reason set"):
+                (status == "completed") & reason.isNotNull(),
+            ("status_consistency_counts", "failed txn with no decline_reason"):
+                (status == "failed") & reason.isNull(),
+        }
+    return rules
+
+
+def row_rules_frame(t: dict[str, DataFrame], families: set[str] | None = None,
+                    as_of_year: int | None = None) -> DataFrame:
+    """``(family, check, count)`` of all row rules, or those of ``families``: one
+    aggregate for each table."""
+    parts = []
+    for name in PAYMENT_TABLES:
+        rules = {k: v for k, v in row_rules(name, as_of_year).items() if not families or k[0] in families}
+        if rules:
+            parts.append(q.rule_counts(t[name], rules))
+    return q.union_all(parts)
 
 
-def category_profiles_frame(t: dict[str, DataFrame]) -> DataFrame:
-    return q.union_all([q.value_counts(t[n], n, cols) for n, cols in CATEGORY_COLUMNS.items()])
+# References between tables: child, key, parent, and the rule that the child's
+# time must not be before the parent's (time column and name), if there is one.
+REFERENCES = [
+    ("transfers", "user_id", "app_users", ("signup_ts", "transaction before user signup")),
+    ("transfers", "recipient_id", "recipients", ("created_ts", "transaction before recipient created")),
+    ("login_events", "user_id", "app_users", None),
+]
 
 
-def range_rules_frame(t: dict[str, DataFrame], as_of_year: int | None = None) -> DataFrame:
-    year = as_of_year or _dt.date.today().year
-    tr = t["transfers"]
-    birth = F.col("birth_year")
-    return q.union_all([
-        q.rule_counts(tr, {
-            "send_amount <= 0": F.col("send_amount") <= 0,
-            "receive_amount <= 0": F.col("receive_amount") <= 0,
-            "fx_rate <= 0": F.col("fx_rate") <= 0,
-            "fee_amount < 0": F.col("fee_amount") < 0,
-        }),
-        q.rule_counts(t["app_users"], {
-            "birth_year out of plausible range": (birth < 1930) | (birth > year - 13),
-        }),
-    ])
-
-
-def time_order_frame(t: dict[str, DataFrame]) -> DataFrame:
-    """Rows with times in impossible order.  A time that does not parse is in no order;
-    the load refuses such rows and says how many there are."""
-    u = t["app_users"].select(F.col("user_id").alias("_u"), parse_ts("signup_ts", strict=False).alias("_signup"))
-    r = t["recipients"].select(F.col("recipient_id").alias("_r"),
-                               parse_ts("created_ts", strict=False).alias("_created"))
-    tr = t["transfers"].select("user_id", "recipient_id", parse_ts("created_ts", strict=False).alias("_t"))
-    kyc = q.rule_counts(t["app_users"], {
-        "kyc_verified_ts before signup_ts":
-            parse_ts("kyc_verified_ts", strict=False) < parse_ts("signup_ts", strict=False),
-    })
-    before_signup = q.rule_counts(tr.join(u, tr["user_id"] == u["_u"]), {
-        "transaction before user signup": F.col("_t") < F.col("_signup"),
-    })
-    before_recipient = q.rule_counts(tr.join(r, tr["recipient_id"] == r["_r"]), {
-        "transaction before recipient created": F.col("_t") < F.col("_created"),
-    })
-    return q.union_all([kyc, before_signup, before_recipient])
-
-
-def status_rules_frame(t: dict[str, DataFrame]) -> DataFrame:
-    status, reason = F.col("status"), F.col("decline_reason")
-    return q.rule_counts(t["transfers"], {
-        "completed txn with decline_reason set": (status == "completed") & reason.isNotNull(),
-        "failed txn with no decline_reason": (status == "failed") & reason.isNull(),
-    })
+def references_frame(t: dict[str, DataFrame], families: set[str] | None = None) -> DataFrame:
+    """``(family, check, count)``: rows without a parent row, and rows older than their
+    parent, from one join for each reference.
+
+    A null key has no parent.  A time that does not parse is in no order; the load
+    refuses such rows and says which.
+    """
+    parts = []
+    for child, key, parent, order in REFERENCES:
+        rules = {("orphan_counts", f"{child}.{key} not in {parent}"): F.col("_key").isNull()}
+        rows, parents = t[child].select(key), t[parent].select(F.col(key).alias("_key"))
+        if order:
+            since, check = order
+            rules["time_order_counts", check] = F.col("_at") < F.col("_since")
+            rows = t[child].select(key, parse_ts("created_ts", strict=False).alias("_at"))
+            parents = t[parent].select(F.col(key).alias("_key"), parse_ts(since, strict=False).alias("_since"))
+        rules = {k: v for k, v in rules.items() if not families or k[0] in families}
+        if rules:
+            parts.append(q.rule_counts(rows.join(parents, rows[key] == parents["_key"], "left"), rules))
+    return q.union_all(parts)
 
 
 def join_cardinality_frame(t: dict[str, DataFrame]) -> DataFrame:
@@ -133,7 +139,8 @@ def join_cardinality_frame(t: dict[str, DataFrame]) -> DataFrame:
 # ---- jobs ---------------------------------------------------------------------
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return row_counts_frame(_tables(spark, source_dir))
+    return row_rules_frame(_tables(spark, source_dir), {"table_row_counts"}).select(
+        F.col("check").alias("table_name"), F.col("count").alias("row_count"))
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,11 +148,14 @@ def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return null_counts_frame(_tables(spark, source_dir))
+    table = F.split("check", "[.]")
+    return row_rules_frame(_tables(spark, source_dir), {"null_counts"}).select(
+        table[0].alias("table_name"), table[1].alias("column_name"), F.col("count").alias("null_count"))
 
 
 def orphan_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return orphan_counts_frame(_tables(spark, source_dir))
+    return references_frame(_tables(spark, source_dir), {"orphan_counts"}).select(
+        "check", F.col("count").alias("orphan_count"))
 
 
 def category_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -154,15 +164,16 @@ def category_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def range_rule_counts(spark: SparkSession, source_dir: str, as_of_year: int | None = None) -> DataFrame:
-    return range_rules_frame(_tables(spark, source_dir), as_of_year)
+    return row_rules_frame(_tables(spark, source_dir), {"range_rule_counts"}, as_of_year).select("check", "count")
 
 
 def time_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return time_order_frame(_tables(spark, source_dir))
+    t, family = _tables(spark, source_dir), {"time_order_counts"}
+    return row_rules_frame(t, family).union(references_frame(t, family)).select("check", "count")
 
 
 def status_consistency_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return status_rules_frame(_tables(spark, source_dir))
+    return row_rules_frame(_tables(spark, source_dir), {"status_consistency_counts"}).select("check", "count")
 
 
 def join_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,28 +181,16 @@ def join_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audit_payments(spark: SparkSession, source_dir: str, as_of_year: int | None = None) -> DataFrame:
-    """Every audit in one ``(family, check, value, count)`` report."""
+    """Every audit in one ``(family, check, value, count)`` report.
+
+    Each table is read once for all rules on single rows, once for its keys, once
+    for its categories and once for each parent it refers to.
+    """
     t = _tables(spark, source_dir)
-    null_value = F.lit(None).cast("string")
-    parts = [
-        row_counts_frame(t).select(F.lit("table_row_counts").alias("family"),
-                                   F.col("table_name").alias("check"), null_value.alias("value"),
-                                   F.col("row_count").alias("count")),
-        duplicate_keys_frame(t).select(F.lit("duplicate_keys").alias("family"), "check",
-                                       F.col("key").alias("value"), "count"),
-        null_counts_frame(t).select(F.lit("null_counts").alias("family"),
-                                    F.concat_ws(".", "table_name", "column_name").alias("check"),
-                                    null_value.alias("value"), F.col("null_count").alias("count")),
-        orphan_counts_frame(t).select(F.lit("orphan_counts").alias("family"), "check",
-                                      null_value.alias("value"),
-                                      F.col("orphan_count").alias("count")),
-        category_profiles_frame(t).select(F.lit("category_profiles").alias("family"),
-                                          F.col("column_name").alias("check"), "value", "count"),
-        range_rules_frame(t, as_of_year).select(F.lit("range_rule_counts").alias("family"),
-                                                "check", null_value.alias("value"), "count"),
-        time_order_frame(t).select(F.lit("time_order_counts").alias("family"), "check",
-                                   null_value.alias("value"), "count"),
-        status_rules_frame(t).select(F.lit("status_consistency_counts").alias("family"), "check",
-                                     null_value.alias("value"), "count"),
-    ]
-    return q.union_all(parts)
+    rules = row_rules_frame(t, as_of_year=as_of_year).union(references_frame(t)) \
+        .select("family", "check", F.lit(None).cast("string").alias("value"), "count")
+    keys = duplicate_keys_frame(t).select(F.lit("duplicate_keys").alias("family"), "check",
+                                          F.col("key").alias("value"), "count")
+    profiles = category_profiles_frame(t).select(F.lit("category_profiles").alias("family"),
+                                                 F.col("column_name").alias("check"), "value", "count")
+    return q.union_all([rules, keys, profiles])

@@ -9,6 +9,8 @@ ML (distributed L-BFGS); scores are the fraud-class probability.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -17,8 +19,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.time import text_epoch
+from ledgerlens.operators.drift import drift
 from ledgerlens.plans import features as fx
-from ledgerlens.session import store_path
+from ledgerlens.session import pinned, store_path
 from ledgerlens.sources.store import TableStore
 from ledgerlens.sources.tables import read_table
 
@@ -68,26 +72,37 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     return scored.withColumn("fraud_score", vector_to_array(F.col("probability"))[1])
 
 
-def train_and_score(spark: SparkSession, source_dir: str,
-                    cut_epoch: int = DEFAULT_CUT_EPOCH) -> DataFrame:
-    """Build features, fit and store the model, store and return the scores of
-    every transaction at or after the cut (``fraud_scores``)."""
-    store = TableStore.default(spark)
-    feats = store.write(
+def stored_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the feature table and store it as ``fraud_features``."""
+    return TableStore.default(spark).write(
         fx.feature_table_frame(fx.transactions(spark, source_dir), fx.logins(spark, source_dir),
                                fx.users(spark, source_dir), fx.recipients(spark, source_dir),
                                fx.transaction_rows(spark, source_dir)),
         "fraud_features")
-    labels = read_table(spark, source_dir, "fraud_labels")
-    model_path = store_path(spark, "fraud_model")
-    fit(feats, labels, cut_epoch).write().overwrite().save(model_path)
-    # Score with the stored model: it is what later runs use, and it carries
-    # no training summary (which would drag the session into task closures).
-    model = PipelineModel.load(model_path)
+
+
+def stored_model(spark: SparkSession, features: DataFrame, labels: DataFrame, cut_epoch: int,
+                 name: str) -> PipelineModel:
+    """Fit a model, store it as ``name`` and return the stored one.
+
+    It is what later runs use, and it carries no training summary (which would drag
+    the session into task closures).
+    """
+    path = store_path(spark, name)
+    fit(features, labels, cut_epoch).write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
+def train_and_score(spark: SparkSession, source_dir: str,
+                    cut_epoch: int = DEFAULT_CUT_EPOCH) -> DataFrame:
+    """Build features, fit and store the model, store and return the scores of
+    every transaction at or after the cut (``fraud_scores``)."""
+    feats = stored_features(spark, source_dir)
+    model = stored_model(spark, feats, read_table(spark, source_dir, "fraud_labels"), cut_epoch, "fraud_model")
     later = feats.where(F.col("created_epoch") >= cut_epoch)
     scores = score(model, later).select("transaction_id", "fraud_score", "user_id",
                                         "recipient_id", "send_amount", "created_epoch")
-    return store.write(scores, "fraud_scores")
+    return TableStore.default(spark).write(scores, "fraud_scores")
 
 
 def fraud_model_train_score(spark: SparkSession, source_dir: str,
@@ -98,16 +113,18 @@ def fraud_model_train_score(spark: SparkSession, source_dir: str,
 
 def evaluate_scores(scores: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Hold-out metrics over labelled scored transactions: n_test, n_fraud,
-    exact ROC AUC (ties count half), recall and false-positive rate at ``threshold``."""
+    exact ROC AUC (ties count half), recall and false-positive rate at ``threshold``.
+    The metrics are null if the scores are."""
     test = labelled(scores, labels)
     pred = F.col("fraud_score") >= threshold
     fraud = F.col("label") == 1.0
     counts = test.agg(F.count(F.lit(1)).alias("n_test"), F.count_if(fraud).alias("n_fraud"),
+                      F.count("fraud_score").alias("n_scored"),
                       F.count_if(pred & fraud).alias("tp"), F.count_if(~pred & fraud).alias("fn"),
                       F.count_if(pred & ~fraud).alias("fp"), F.count_if(~pred & ~fraud).alias("tn")
                       ).first()
     auc = None
-    if counts["n_fraud"] and counts["n_fraud"] < counts["n_test"]:
+    if counts["n_scored"] and counts["n_fraud"] and counts["n_fraud"] < counts["n_test"]:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="fraud_score", labelCol="label",
                                                   metricName="areaUnderROC", numBins=0)
         auc = float(evaluator.evaluate(test))
@@ -125,6 +142,43 @@ def fraud_model_evaluate(spark: SparkSession, source_dir: str,
     return evaluate_scores(scores, read_table(spark, source_dir, "fraud_labels"), threshold)
 
 
+def fraud_model_backtest(spark: SparkSession, source_dir: str, first_month: str = "2026-02",
+                         months: int = 5, threshold: float = 0.5) -> DataFrame:
+    """For each month, how well a model does that learned only what was known when it began.
+
+    A label counts as known from its ``labelled_ts`` on.  The features are built once,
+    and only labelled transactions are read again for each month.
+    """
+    labels = pinned(read_table(spark, source_dir, "fraud_labels").where(F.col("is_fraud").isNotNull())
+                    .dropDuplicates(["transaction_id"]))
+    feats = pinned(stored_features(spark, source_dir).join(labels.select("transaction_id"), "transaction_id"))
+    start = datetime.strptime(first_month, "%Y-%m").replace(tzinfo=timezone.utc)
+    rows = []
+    for _ in range(months):
+        end = (start + timedelta(days=31)).replace(day=1)
+        begins, ends = int(start.timestamp()), int(end.timestamp())
+        known = labels.where(text_epoch("labelled_ts", strict=False) < begins)
+        n_train, n_train_fraud = feats.where(F.col("created_epoch") < begins).join(known, "transaction_id") \
+            .agg(F.count(F.lit(1)), F.count_if(F.col("is_fraud") == 1)).first()
+        month = feats.where((F.col("created_epoch") >= begins) & (F.col("created_epoch") < ends))
+        if n_train_fraud in (0, n_train):
+            scores = month.withColumn("fraud_score", F.lit(None).cast("double"))
+        else:
+            model = stored_model(spark, feats, known, begins, f"fraud_model_backtest/{start:%Y-%m}")
+            scores = score(model, month)
+        metrics = evaluate_scores(scores.select("transaction_id", "fraud_score"), labels, threshold).first()
+        rows.append((f"{start:%Y-%m}", n_train, n_train_fraud, *metrics))
+        start = end
+    return spark.createDataFrame(
+        rows, "month string, n_train bigint, n_train_fraud bigint, n_test bigint, n_fraud bigint, "
+              "auc double, recall double, false_positive_rate double")
+
+
+def feature_drift(spark: SparkSession, source_dir: str, cut_epoch: int = DEFAULT_CUT_EPOCH) -> DataFrame:
+    """How far each model feature moved between the training period and the time after it."""
+    return drift(stored_features(spark, source_dir), MODEL_FEATURES, F.col("created_epoch") >= cut_epoch)
+
+
 def alert_rows(scores: DataFrame, k: int = 100, min_score: float = 0.5) -> DataFrame:
     """The ``k`` highest scores at or above ``min_score`` (ties by transaction_id), ranked.
 

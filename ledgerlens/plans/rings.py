@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import text_epoch
+from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.timeline import DAY, GROUP, totals_before
+from ledgerlens.session import pinned
 from ledgerlens.sources.tables import read_table
 
 
@@ -55,3 +57,22 @@ def mule_ring_candidates(spark: SparkSession, source_dir: str, min_senders: int
     return rings.join(shared, "recipient_id", "left").select(
         "recipient_id", "distinct_senders", "peak_epoch", "device_id",
         F.coalesce("device_senders", F.lit(0)).alias("device_senders"))
+
+
+def linked_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``user_id``, ``group_id`` (the smallest id of its group) and ``group_size`` of every
+    sender; a group is connected by devices that its members used.
+
+    Each device links its users to the smallest of them, so a device that many
+    share gives as many links as it has users.
+    """
+    used = [read_table(spark, source_dir, t).select("user_id", "device_id")
+            for t in ("transfers", "partner_transfers", "login_events")]
+    used = pinned(used[0].union(used[1]).union(used[2]).where(F.col("user_id").isNotNull()).distinct())
+    devices = used.where(F.col("device_id").isNotNull())
+    firsts = pinned(devices.groupBy("device_id").agg(F.min("user_id").alias("first")))
+    roots = connected_components(devices.join(firsts, "device_id").select("user_id", "first"))
+    members = pinned(used.select("user_id").distinct().join(roots, F.col("user_id") == F.col("node"), "left")
+                     .select("user_id", F.coalesce("root", "user_id").alias("group_id")))
+    sizes = pinned(members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")))
+    return members.join(sizes, "group_id").select("user_id", "group_id", "group_size")

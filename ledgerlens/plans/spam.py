@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import normalize_text, scoring_tokens
 from ledgerlens.operators import naive_bayes as nb
-from ledgerlens.operators.ranking import first_n_per_group, hash_rank
+from ledgerlens.operators.ranking import first_n_per_group, hash_first, hash_rank
 from ledgerlens.plans.ingest import load_sms_corpus
 from ledgerlens.sources.store import TableStore
 from ledgerlens.sources.tables import read_table
@@ -34,12 +34,20 @@ def _split_messages(spark: SparkSession, source_dir: str, seed: int = SEED) -> D
     return split_frame(load_sms_corpus(spark, source_dir), seed)
 
 
+def _parts(spark, source_dir, seed=SEED) -> tuple[DataFrame, DataFrame]:
+    """Training and test messages, split without moving their texts."""
+    messages = load_sms_corpus(spark, source_dir)
+    first = hash_first(messages, "msg_id", seed, TRAIN_FRACTION)
+    return messages.where(first), messages.where(~first)
+
+
 def _train(spark, source_dir, seed=SEED) -> DataFrame:
-    return _split_messages(spark, source_dir, seed).where(F.col("split") == "train")
+    return _parts(spark, source_dir, seed)[0]
 
 
-def _model(spark, source_dir, seed=SEED) -> nb.WordRateModel:
-    return nb.fit(_train(spark, source_dir, seed))
+def train_model(spark: SparkSession, source_dir: str, seed: int = SEED) -> nb.WordRateModel:
+    """Fit the model and store it; what scores with it reads the stored rates."""
+    return store_model(spark, nb.fit(_train(spark, source_dir, seed)))
 
 
 def sms_train_test_split(spark: SparkSession, source_dir: str, seed: int = SEED) -> DataFrame:
@@ -77,16 +85,9 @@ def store_model(spark: SparkSession, model: nb.WordRateModel) -> nb.WordRateMode
     return nb.WordRateModel(rates=rates, prior=model.prior, totals=model.totals)
 
 
-def load_model(spark: SparkSession) -> nb.WordRateModel:
-    store = TableStore.default(spark)
-    totals = store.read("spam_model_prior").first()
-    return nb.WordRateModel(rates=store.read("spam_model_rates"), prior=float(totals["prior"]),
-                            totals=totals)
-
-
 def sms_fit_model(spark: SparkSession, source_dir: str, seed: int = SEED) -> DataFrame:
     """Fit and store the model; returns ``(word, spam_prob, non_spam_prob)``."""
-    return store_model(spark, _model(spark, source_dir, seed)).rates
+    return train_model(spark, source_dir, seed).rates
 
 
 def sms_scoring_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -96,28 +97,25 @@ def sms_scoring_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
                            .alias("position", "token"))
 
 
-def predict_test_frame(spark: SparkSession, source_dir: str, seed: int = SEED,
-                       model: nb.WordRateModel | None = None) -> DataFrame:
-    messages = _split_messages(spark, source_dir, seed)
-    model = model or nb.fit(messages.where(F.col("split") == "train"))
-    test = messages.where(F.col("split") == "test").withColumnRenamed("spam", "actual_spam")
-    return nb.predict(model, test, "msg_id", keep=["actual_spam"]).select(
+def predict_test_frame(model: nb.WordRateModel, test: DataFrame) -> DataFrame:
+    return nb.predict(model, test.withColumnRenamed("spam", "actual_spam"), "msg_id", keep=["actual_spam"]).select(
         "msg_id", "known_tokens", "spam_score", "non_spam_score", "predicted_spam", "actual_spam")
 
 
 def sms_predict_test(spark: SparkSession, source_dir: str, seed: int = SEED) -> DataFrame:
     """Scores and predictions for every test message."""
-    return predict_test_frame(spark, source_dir, seed)
+    train, test = _parts(spark, source_dir, seed)
+    return predict_test_frame(store_model(spark, nb.fit(train)), test)
 
 
 def sms_evaluate(spark: SparkSession, source_dir: str, seed: int = SEED) -> DataFrame:
     """Hold-out confusion counts, recall and false-positive rate."""
-    return nb.evaluate(predict_test_frame(spark, source_dir, seed))
+    return nb.evaluate(sms_predict_test(spark, source_dir, seed))
 
 
 def sms_explain_probes(spark: SparkSession, source_dir: str, seed: int = SEED) -> DataFrame:
     """Per known word of each ad hoc probe message: rates, ratio and both scores."""
-    model = _model(spark, source_dir, seed)
+    model = train_model(spark, source_dir, seed)
     probes = read_table(spark, source_dir, "probe_messages").select(
         "probe_id", normalize_text(F.col("text")).alias("text"))
     return nb.explain(model, probes, "probe_id").orderBy("probe_id", F.col("token_position").asc_nulls_first())
@@ -125,7 +123,7 @@ def sms_explain_probes(spark: SparkSession, source_dir: str, seed: int = SEED) -
 
 def sms_score_inbox(spark: SparkSession, source_dir: str, seed: int = SEED) -> DataFrame:
     """Score the unlabelled inbox (one row per inbox_id) and store it as ``sms_inbox_scores``."""
-    model = _model(spark, source_dir, seed)
+    model = train_model(spark, source_dir, seed)
     inbox = (read_table(spark, source_dir, "sms_inbox").dropDuplicates(["inbox_id"])
              .select("inbox_id", normalize_text(F.col("text")).alias("text")))
     scored = nb.predict(model, inbox, "inbox_id")
@@ -135,15 +133,26 @@ def sms_score_inbox(spark: SparkSession, source_dir: str, seed: int = SEED) -> D
 def spam_filter_train_evaluate(spark: SparkSession, source_dir: str, seed: int = SEED) -> DataFrame:
     """Whole job: clean, split, fit and store the model, score and store the
     test split, report sizes, prior, vocabulary size, recall and false-positive rate."""
-    messages = _split_messages(spark, source_dir, seed)
-    model = store_model(spark, nb.fit(messages.where(F.col("split") == "train")))
-    store = TableStore.default(spark)
-    predictions = store.write(predict_test_frame(spark, source_dir, seed, model), "spam_test_predictions")
+    train, test = _parts(spark, source_dir, seed)
+    model = store_model(spark, nb.fit(train))
+    predictions = TableStore.default(spark).write(predict_test_frame(model, test), "spam_test_predictions")
     metrics = nb.evaluate(predictions).first()
-    counts = messages.agg(F.count(F.lit(1)).alias("n"),
-                          F.count_if(F.col("split") == "train").alias("n_train")).first()
-    row = (counts["n"], counts["n_train"], counts["n"] - counts["n_train"], model.prior,
+    n_train, n_test = model.totals["n_train"], metrics["n_test"]
+    row = (n_train + n_test, n_train, n_test, model.prior,
            model.rates.count(), metrics["recall"], metrics["false_positive_rate"])
     return spark.createDataFrame(
         [row], "n_rows bigint, n_train bigint, n_test bigint, prior double, vocabulary_size bigint, "
                "recall double, false_positive_rate double")
+
+
+def spam_filter_cross_validate(spark: SparkSession, source_dir: str, folds: int = 5,
+                               seed: int = SEED) -> DataFrame:
+    """Hold-out counts, recall and false-positive rate of each fold, for a filter fitted
+    on the other folds.
+
+    The fold comes from a digest of the text, so repeated messages are never on both sides.
+    """
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("text")))
+    fold = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % folds
+    return nb.cross_validate(load_sms_corpus(spark, source_dir).withColumn("fold", fold.cast("int")),
+                             "msg_id", folds)

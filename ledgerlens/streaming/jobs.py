@@ -111,7 +111,7 @@ def start_inbox_scoring(spark: SparkSession, source_dir: str, model: nb.WordRate
 
 def stream_sms_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     from ledgerlens.plans import spam
-    model = spam.store_model(spark, spam._model(spark, source_dir))
+    model = spam.train_model(spark, source_dir)
     home = stream_home(spark, "sms-scoring", source_dir)
     start_inbox_scoring(spark, source_dir, model, f"{home}/scores", f"{home}/checkpoint")
     return read_merged(spark, f"{home}/scores", "inbox_id").select(SCORE_COLUMNS)

@@ -1,7 +1,7 @@
 """Physical plans: no nested-loop or Cartesian joins, no Python UDFs, filters and
 column pruning reach the Parquet scan, bucketed tables skip the window shuffle."""
 
-from ledgerlens.plans import adhoc, features, spam
+from ledgerlens.plans import adhoc, audit, features, spam
 
 
 def plan(df) -> str:
@@ -29,5 +29,11 @@ def test_lookup_pushes_filter_and_prunes_columns(spark, odd):
 
 
 def test_spam_scoring_has_no_python(spark, odd):
-    p = plan(spam.predict_test_frame(spark, odd))
+    p = plan(spam.sms_predict_test(spark, odd))
     assert "Python" not in p and "NestedLoop" not in p
+
+
+def test_audit_reads_transfers_five_times(spark, odd):
+    files = [line for line in plan(audit.audit_payments(spark, odd)).splitlines()
+             if "FileScan" in line and "transfers.parquet" in line]
+    assert 0 < len(files) <= 5

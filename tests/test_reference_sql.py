@@ -28,7 +28,8 @@ KEYS = {
     "audit_payments": ["family", "check", "value"], "load_payments": ["table_name"],
     "spam_filter_train_evaluate": None, "sender_risk_summary": ["user_id"],
     "mule_ring_candidates": ["recipient_id", "device_id"],
-    "daily_label_rates": ["created_date", "send_currency"],
+    "daily_label_rates": ["created_date", "send_currency"], "spam_filter_cross_validate": ["fold"],
+    "linked_accounts": ["user_id"],
 }
 ORDERED = {"top_velocity", "top_failed_logins", "earliest_login_checks"}
 
