@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.frames import ascii_lower, pinned
+from ledgerlens.llm.frames import ascii_lower
+from ledgerlens.session import pinned
 
 # Runs at the leaves of the merge tree, as a power of two, and the power that
 # one round merges: 64 runs meet in blocks of 8, then in one.

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import (exact_dedup, language, mixing, neighbours, packing, quality, secrets, simhash,
                             templates, warc)
-from ledgerlens.llm.frames import pinned, word_count
-from ledgerlens.session import checkpoint_root
+from ledgerlens.llm.frames import word_count
+from ledgerlens.session import checkpoint_root, pinned
 from ledgerlens.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
