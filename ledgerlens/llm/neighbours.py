@@ -17,12 +17,16 @@ VECTOR_BLOCK = 8192
 # Half-width of the error bound in standard deviations: about one estimate in a
 # thousand is lower than its bound allows.
 BOUND = 3.0
+# Bits of a code for each dimension of a vector.  Vectors are rotated in a space of so
+# many more dimensions; each doubling makes the bounds narrower by a third.
+BITS = 4
 
 
-def rotation(size: int, seed: int) -> np.ndarray:
-    """A random orthogonal matrix."""
-    q, r = np.linalg.qr(np.random.default_rng(seed).standard_normal((size, size)))
-    return q * np.sign(np.diag(r))
+def rotation(size: int, seed: int, bits: int = BITS) -> np.ndarray:
+    """A random rotation of vectors that are padded with zeros to ``bits`` times ``size``
+    dimensions: the rows that the padding does not blot out."""
+    q, r = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits * size, bits * size)))
+    return (q * np.sign(np.diag(r)))[:size]
 
 
 def encode(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -30,7 +34,7 @@ def encode(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarra
     well each code is aligned with its vector (1 if their directions agree)."""
     norm = np.linalg.norm(vectors, axis=1)
     turned = vectors @ turn
-    aligned = np.abs(turned).sum(axis=1) / (norm * math.sqrt(turn.shape[0]))
+    aligned = np.abs(turned).sum(axis=1) / (norm * math.sqrt(turn.shape[1]))
     return np.packbits(turned > 0, axis=1), norm, aligned
 
 
@@ -56,7 +60,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
     """The ``k`` vectors with the largest inner product for each query row: ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``, ties to the smaller id.
 
-    Every vector is stored as one bit per rotated dimension with two correction
+    Every vector is stored as the signs of its rotated dimensions with two correction
     numbers.  From them a task estimates all products of a block of queries with a
     block of vectors.  The exact products, in double precision, of the ``k`` best
     estimates set a floor, and every vector whose error bound reaches that floor is
