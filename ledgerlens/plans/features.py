@@ -239,26 +239,29 @@ def recipient_frame(txns: DataFrame, recipient_rows: DataFrame) -> DataFrame:
     return recipient_age(recipient_timeline(txns, window_seconds=D30), recipient_rows)
 
 
+def sender_frame(txns: DataFrame, login_rows: DataFrame, user_rows: DataFrame,
+                 rows: DataFrame | None = None) -> DataFrame:
+    """``txns`` with all features but those of the recipient; needs the whole history of
+    their senders only."""
+    out = new_device_flags(txns, rows if rows is not None else txns)
+    out = sender_timeline(out, login_rows, velocity_windows=(H1, H12),
+                          failed_login_windows=(H1, H12), prior_average=True,
+                          last_login=True, success_login=True, base=txns)
+    return add_context_flags(add_residence_mismatch(last_login_mismatch(out), user_rows))
+
+
 def feature_table_frame(txns: DataFrame, login_rows: DataFrame, user_rows: DataFrame,
                         recipient_rows: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """All features, chained: device flags, the sender time line (transactions
-    and logins together), the recipient time line, then the two dimensions.
+    and logins together), the sender's own columns, then the recipient time line.
 
     ``txns`` (one row per id) flows through the chain once.  Side branches
     read only a few columns: the sender carries and the recipient time line read
     ``txns`` again (its de-duplication then shuffles thin rows), while first device
     uses read ``rows`` (default ``txns``), which may keep exact copies.
     """
-    rows = rows if rows is not None else txns
-    out = new_device_flags(txns, rows)
-    out = sender_timeline(out, login_rows, velocity_windows=(H1, H12),
-                          failed_login_windows=(H1, H12), prior_average=True,
-                          last_login=True, success_login=True, base=txns)
-    out = last_login_mismatch(out)
-    out = recipient_timeline(out, window_seconds=D30, base=txns)
-    out = recipient_age(out, recipient_rows)
-    out = add_residence_mismatch(out, user_rows)
-    out = add_context_flags(out)
+    out = sender_frame(txns, login_rows, user_rows, rows)
+    out = recipient_age(recipient_timeline(out, window_seconds=D30, base=txns), recipient_rows)
     return out.select(FEATURE_TABLE_COLUMNS)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
@@ -51,13 +51,14 @@ def _run(writer, available_now: bool = True):
 # ---- logins: append-only -----------------------------------------------------
 
 def start_login_ingest(spark: SparkSession, source_dir: str, table_path: str,
-                       checkpoint: str, available_now: bool = True):
+                       checkpoint: str, available_now: bool = True,
+                       max_files_per_trigger: int | None = None):
     """Type each login row and append it to the table at ``table_path``.
 
     The file sink commits each micro-batch exactly once against the
     checkpoint, so a restart neither loses nor repeats a row.
     """
-    typed = type_login_events(table_stream(spark, source_dir, "login_events"))
+    typed = type_login_events(table_stream(spark, source_dir, "login_events", max_files_per_trigger))
     writer = (typed.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", table_path))
     return _run(writer, available_now)
@@ -72,7 +73,8 @@ def stream_login_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- transfers: merged by transaction_id --------------------------------------
 
 def start_transfer_ingest(spark: SparkSession, source_dir: str, table_path: str,
-                          checkpoint: str, available_now: bool = True):
+                          checkpoint: str, available_now: bool = True,
+                          max_files_per_trigger: int | None = None):
     """Type each micro-batch of transfers and upsert it by transaction_id.
 
     The merge is idempotent, so a micro-batch replayed after a failure, a late
@@ -80,7 +82,7 @@ def start_transfer_ingest(spark: SparkSession, source_dir: str, table_path: str,
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_transactions_batch(batch.sparkSession, batch, table_path)
-    writer = (table_stream(spark, source_dir, "transfers").writeStream
+    writer = (table_stream(spark, source_dir, "transfers", max_files_per_trigger).writeStream
               .foreachBatch(merge).option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
@@ -97,14 +99,15 @@ SCORE_COLUMNS = ["inbox_id", "known_tokens", "spam_score", "non_spam_score", "pr
 
 
 def start_inbox_scoring(spark: SparkSession, source_dir: str, model: nb.WordRateModel,
-                        table_path: str, checkpoint: str, available_now: bool = True):
+                        table_path: str, checkpoint: str, available_now: bool = True,
+                        max_files_per_trigger: int | None = None):
     """Score each micro-batch of the inbox with ``model`` and upsert by inbox_id,
     so each message is stored once."""
     def score(batch: DataFrame, batch_id: int) -> None:
         msgs = (batch.dropDuplicates(["inbox_id"])
                 .select("inbox_id", normalize_text(F.col("text")).alias("text")))
         merge_by_key(nb.predict(model, msgs, "inbox_id").select(SCORE_COLUMNS), table_path, "inbox_id")
-    writer = (table_stream(spark, source_dir, "sms_inbox").writeStream
+    writer = (table_stream(spark, source_dir, "sms_inbox", max_files_per_trigger).writeStream
               .foreachBatch(score).option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
@@ -119,81 +122,89 @@ def stream_sms_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- fraud features kept up to date ----------------------------------------------
 
+SENDER_SIDE = [c for c in fx.FEATURE_TABLE_COLUMNS if c not in fx.RECIPIENT_COLUMNS]
+# Stored logins are kept in so many parts by sender, so a refresh opens only those it needs.
+LOGIN_PARTS = 64
+
+
+def login_part(user_id: str) -> Column:
+    return F.pmod(F.xxhash64(user_id), F.lit(LOGIN_PARTS)).cast("int")
+
+
 class FeatureUpkeep:
     """Keeps a stored feature table current while transfers and logins arrive.
 
-    Each micro-batch is merged into the stored transactions (by id) or
-    appended to the stored logins, then the feature rows it can change are
-    recomputed and upserted: every transaction of an affected sender or
-    recipient at or after the earliest new time for that key (a late row
-    changes all later to-date values).  Inputs for the recomputation are the
-    full stored histories of the senders and recipients of those rows.
+    The table has two sides, merged by transaction id and joined when read: what
+    depends on the sender and what depends on the recipient.  A batch of transfers
+    refreshes the sender side of its senders' and the recipient side of its
+    recipients' transactions, a batch of logins only the former.  Rows change from
+    the earliest new time of a key on (a late row changes all later to-date values).
+    So another sender's history is never read because both paid one recipient.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, home: str):
         self.spark = spark
-        self.home = home
         self.txn_path = f"{home}/transactions"
         self.login_path = f"{home}/login_events"
-        self.feature_path = f"{home}/features"
+        self.sender_path = f"{home}/sender_features"
+        self.recipient_path = f"{home}/recipient_features"
         self.users = type_users(read_table(spark, source_dir, "app_users"))
         self.recipients = type_recipients(read_table(spark, source_dir, "recipients"))
 
-    def _stored_txns(self) -> DataFrame | None:
+    def _history(self, marks: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+        """Stored transactions of the keys of ``marks`` (key, ``_mark``), and the ids of
+        those at or after their key's mark."""
         try:
-            return read_transactions_table(self.spark, self.txn_path)
+            txns = read_transactions_table(self.spark, self.txn_path)
         except AnalysisException:
             return None
+        key = marks.columns[0]
+        keys = marks.withColumnRenamed(key, "_key")
+        found = txns.join(keys, txns[key].eqNullSafe(keys["_key"])).drop("_key").checkpoint()
+        t = F.col("created_epoch")
+        changed = found.where(t.isNull() | F.col("_mark").isNull() | (t >= F.col("_mark"))).select("transaction_id")
+        return found.drop("_mark"), changed
 
-    def _stored_logins(self) -> DataFrame:
+    def logins_of(self, users: DataFrame) -> DataFrame:
+        """Stored logins of some senders; parts that hold none of them are not opened."""
+        parts = [r[0] for r in users.select(login_part("user_id")).distinct().collect()]
         try:
-            return self.spark.read.parquet(self.login_path).select(schemas.LOGIN_COLUMNS)
+            stored = self.spark.read.parquet(self.login_path)
         except AnalysisException:
             return type_login_events(self.spark.createDataFrame([], schemas.LOGIN_EVENTS))
+        return stored.where(F.col("part").isin(parts)).select(schemas.LOGIN_COLUMNS) \
+            .join(users.select("user_id"), "user_id", "left_semi").select(schemas.LOGIN_COLUMNS)
 
-    def _recompute(self, user_marks: DataFrame, recipient_marks: DataFrame) -> None:
-        """Recompute rows at or after each key's mark and upsert them."""
-        txns = self._stored_txns()
-        if txns is None:
-            return
-        def matched(rows: DataFrame, keys: DataFrame, hit: str) -> DataFrame:
-            """``rows`` with the columns of ``keys`` (one row per key) and ``hit``, true on a match."""
-            key = keys.columns[0]
-            keys = keys.withColumnRenamed(key, "_key").withColumn(hit, F.lit(True))
-            return rows.join(keys, rows[key].eqNullSafe(keys["_key"]), "left").drop("_key")
+    def _refresh_senders(self, marks: DataFrame) -> None:
+        if history := self._history(marks):
+            txns, changed = history
+            rows = fx.sender_frame(txns, self.logins_of(marks), self.users).select(SENDER_SIDE)
+            merge_by_key(rows.join(changed, "transaction_id", "left_semi"), self.sender_path, "transaction_id")
 
-        t = F.col("created_epoch")
-        marked = matched(txns, user_marks.withColumnRenamed("_mark", "_mark_u"), "_hit_u")
-        marked = matched(marked, recipient_marks.withColumnRenamed("_mark", "_mark_r"), "_hit_r")
-        rows = marked.where((F.col("_hit_u") & (t.isNull() | (t >= F.col("_mark_u"))))
-                            | (F.col("_hit_r") & (t.isNull() | (t >= F.col("_mark_r")))))
-        affected = rows.select("transaction_id", "user_id", "recipient_id").checkpoint()
-        history = matched(txns, affected.select("user_id").distinct(), "_hit_u")
-        history = matched(history, affected.select("recipient_id").distinct(), "_hit_r") \
-            .where(F.col("_hit_u") | F.col("_hit_r")).drop("_hit_u", "_hit_r")
-        logins = self._stored_logins()
-        feats = fx.feature_table_frame(history, logins, self.users, self.recipients)
-        merge_by_key(feats.join(affected.select("transaction_id"), "transaction_id", "left_semi"),
-                     self.feature_path, "transaction_id")
+    def _refresh_recipients(self, marks: DataFrame) -> None:
+        if history := self._history(marks):
+            txns, changed = history
+            rows = fx.recipient_frame(txns, self.recipients).select("transaction_id", *fx.RECIPIENT_COLUMNS)
+            merge_by_key(rows.join(changed, "transaction_id", "left_semi"), self.recipient_path, "transaction_id")
 
     def on_transfers(self, batch: DataFrame, batch_id: int) -> None:
         typed = derive_transaction_columns(distinct_transactions(batch)).checkpoint()
         merge_transactions_batch(self.spark, batch, self.txn_path)
-        self._recompute(
-            typed.groupBy("user_id").agg(F.min("created_epoch").alias("_mark")),
-            typed.groupBy("recipient_id").agg(F.min("created_epoch").alias("_mark")))
+        self._refresh_senders(typed.groupBy("user_id").agg(F.min("created_epoch").alias("_mark")))
+        self._refresh_recipients(typed.groupBy("recipient_id").agg(F.min("created_epoch").alias("_mark")))
 
     def on_logins(self, batch: DataFrame, batch_id: int) -> None:
         # Each micro-batch owns one folder, so a replayed batch replaces its
         # own rows instead of adding them twice (logins carry no key).
         typed = type_login_events(batch).checkpoint()
-        typed.write.mode("overwrite").parquet(f"{self.login_path}/batch={batch_id}")
-        marks = (typed.where(F.col("user_id").isNotNull())
-                 .groupBy("user_id").agg(F.min("login_epoch").alias("_mark")))
-        self._recompute(marks, self.spark.createDataFrame([], "recipient_id string, _mark bigint"))
+        typed.withColumn("part", login_part("user_id")).write.mode("overwrite").partitionBy("part") \
+            .parquet(f"{self.login_path}/batch={batch_id}")
+        self._refresh_senders(typed.where(F.col("user_id").isNotNull())
+                              .groupBy("user_id").agg(F.min("login_epoch").alias("_mark")))
 
     def features(self) -> DataFrame:
-        return read_merged(self.spark, self.feature_path, "transaction_id").select(fx.FEATURE_TABLE_COLUMNS)
+        sides = [read_merged(self.spark, path, "transaction_id") for path in (self.sender_path, self.recipient_path)]
+        return sides[0].join(sides[1], "transaction_id").select(fx.FEATURE_TABLE_COLUMNS)
 
 
 def stream_fraud_features(spark: SparkSession, source_dir: str, home: str | None = None,

@@ -67,6 +67,17 @@ def test_feature_upkeep_replayed_login_batch_changes_nothing(spark, odd, scratch
     assert same_rows(upkeep.features(), want)
 
 
+def test_upkeep_reads_logins_of_affected_senders_only(spark, odd, scratch_dir):
+    upkeep = jobs.FeatureUpkeep(spark, odd, os.path.join(scratch_dir, "few"))
+    logins = read_table(spark, odd, "login_events")
+    upkeep.on_logins(logins, 0)
+    one = logins.where("user_id is not null").select("user_id").limit(1).collect()
+    found = upkeep.logins_of(spark.createDataFrame(one))
+    assert same_rows(found, ingest.type_login_events(logins.where(F.col("user_id") == one[0][0])))
+    scan = next(x for x in found._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in x)
+    assert "PartitionFilters: [isnotnull(part" in scan
+
+
 def test_a_folder_table_behind_a_uri(spark, odd, scratch_dir, monkeypatch):
     landing = os.path.join(scratch_dir, "landing")
     logins = read_table(spark, odd, "login_events").limit(50)
