@@ -48,7 +48,8 @@ class Words:
     """The words (runs of letters) of some texts, as arrays."""
 
     def __init__(self, texts: list[str]):
-        texts = [text.lower() for text in texts]
+        # The one letter whose lower case is two characters would shift all later places.
+        texts = [text.replace("\u0130", "i").lower() for text in texts]
         joined = "\n".join([*texts, ""])
         points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
         kind = _alphabet()[points]

@@ -38,6 +38,12 @@ def test_spans_of_mixed_text(make_docs):
     assert row["spans"] == f"0:{len(first)}:en,{len(first) + 2}:{len(first) + 2 + len(second)}:de"
 
 
+def test_spans_count_characters_of_the_original(make_docs):
+    model, rng = model_and_docs(make_docs)
+    words = "\u0130 \u0130 " + text("en", rng, 30)
+    assert model.label([words])[0][2] == f"0:{len(words)}:en"
+
+
 def test_best_path_matches_brute_force(make_docs):
     model, rng = model_and_docs(make_docs)
     from itertools import product
