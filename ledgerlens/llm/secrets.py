@@ -9,8 +9,8 @@ from ledgerlens.session import pinned
 
 ASSIGNMENT = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
               r"([A-Za-z0-9+/_.=-]+)")
-ACCESS_ID = r"AKIA[A-Z0-9]+"
-HEX = r"[0-9a-f]+"
+ACCESS_ID = r"AKIA[A-Z0-9]{14,}"
+HEX = r"[0-9a-f]{16,}"
 # Parts that mean little alone: a bare 40-character key and the address of a service.
 BARE_KEY = r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
 ENDPOINT = r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?"
@@ -19,8 +19,8 @@ KINDS = ("assign", "access", "hex", "key", "endpoint")
 SPAN = "struct<start:int,kind:int,end:int>"
 
 
-def _spans(text: Column, pattern: str, kind: str, keep) -> Column:
-    """Spans of the non-overlapping matches for which ``keep(match)`` holds.
+def _spans(text: Column, pattern: str, kind: str, keep=Column.isNotNull) -> Column:
+    """Spans of the non-overlapping matches, or of those for which ``keep(match)`` holds.
 
     Positions are code points: the text between matches and the matches
     themselves alternate, and their lengths add up.
@@ -95,11 +95,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text = F.col("text")
     rows = rows.withColumn("base", F.concat(
         _spans(text, ASSIGNMENT, "assign", lambda m: F.length(value(m)) >= 12),
-        _spans(text, ACCESS_ID, "access", lambda m: F.length(m) >= 18),
-        _spans(text, HEX, "hex", lambda m: F.length(m) >= 16)))
+        _spans(text, ACCESS_ID, "access"), _spans(text, HEX, "hex")))
     # Only texts with an access identifier can complete a weak part.
-    weak = F.concat(_spans(text, BARE_KEY, "key", lambda m: m.isNotNull()),
-                    _spans(text, ENDPOINT, "endpoint", lambda m: m.isNotNull()))
+    weak = F.concat(_spans(text, BARE_KEY, "key"), _spans(text, ENDPOINT, "endpoint"))
     apart = F.filter(weak, lambda w: ~F.exists("base", lambda b: (
         b["start"] < w["end"]) & (w["start"] < b["end"])))
     rows = pinned(rows.withColumn("weak", F.when(F.size(_of(F.col("base"), "access")) > 0, apart)
