@@ -21,6 +21,12 @@ ROWS_PER_BUCKET = 1_000_000
 MERGED = "_merged_at"
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the complete versions of the stored table at ``path``, oldest first."""
+    files, pattern = hadoop_path(spark, f"{path}/version=*/{TableStore.CURRENT}")
+    return sorted(str(f.getPath().getParent()) for f in files.globStatus(pattern) or [])
+
+
 class TableStore:
     """Named Parquet tables below ``root``.
 
@@ -60,8 +66,7 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The latest complete version of table ``name``."""
-        files, pattern = hadoop_path(self.spark, f"{self.path(name)}/version=*/{self.CURRENT}")
-        versions = sorted(str(f.getPath().getParent()) for f in files.globStatus(pattern) or [])
+        versions = complete_versions(self.spark, self.path(name))
         if not versions:
             raise FileNotFoundError(f"no stored table {self.path(name)}")
         return self.spark.read.parquet(versions[-1])
@@ -77,23 +82,43 @@ def table_columns(spark: SparkSession, path: str) -> list[str] | None:
         return None
 
 
+def _merge_folder(spark: SparkSession, path: str) -> str:
+    """Where the rows of a keyed table are: its latest compacted version, or the first one."""
+    return (complete_versions(spark, path) or [f"{path}/version=0"])[-1]
+
+
+def _latest(rows: DataFrame, key: str) -> DataFrame:
+    latest = Window.partitionBy(key).orderBy(F.desc(MERGED))
+    return rows.withColumn("_place", F.row_number().over(latest)).where("_place = 1").drop("_place")
+
+
 def merge_by_key(updates: DataFrame, path: str, key: str) -> None:
     """Upsert ``updates`` into the keyed table at ``path``.
 
     The batch is appended under the time of the merge, and ``read_merged`` takes the
     latest row of each key.  A batch thus writes its own rows only, whatever their
     dates.  A failed batch leaves nothing, and applying one again changes nothing.
-    When many batches have gathered, store what ``read_merged`` returns as a new table.
+    When many batches have gathered, ``compact_merged`` makes reading fast again.
     """
-    updates.dropDuplicates([key]).withColumn(MERGED, F.lit(time.time_ns())).write.mode("append").parquet(path)
+    updates.dropDuplicates([key]).withColumn(MERGED, F.lit(time.time_ns())) \
+        .write.mode("append").parquet(_merge_folder(updates.sparkSession, path))
 
 
 def read_merged(spark: SparkSession, path: str, key: str, schema: StructType | None = None) -> DataFrame:
     """The latest row of each key of a table that ``merge_by_key`` wrote."""
     reader = spark.read.schema(StructType([*schema.fields, StructField(MERGED, LongType())])) if schema else spark.read
-    latest = Window.partitionBy(key).orderBy(F.desc(MERGED))
-    return reader.parquet(path).withColumn("_place", F.row_number().over(latest)) \
-        .where("_place = 1").drop("_place", MERGED)
+    return _latest(reader.parquet(_merge_folder(spark, path)), key).drop(MERGED)
+
+
+def compact_merged(spark: SparkSession, path: str, key: str) -> None:
+    """Store the latest row of each key of a merged table as its new version.
+
+    Replaced rows and the small files of many batches are then no longer read.  Run it
+    while no batch is being merged: later batches go to the new version.  A failed run
+    changes nothing.  The earlier version stays until you remove it.
+    """
+    root, name = path.rstrip("/").rsplit("/", 1)
+    TableStore(spark, root).write(_latest(spark.read.parquet(_merge_folder(spark, path)), key), name)
 
 
 def append_by_name(df: DataFrame, path: str) -> int:

@@ -9,7 +9,7 @@ from ledgerlens import schemas
 from ledgerlens.operators.compare import same_rows
 from ledgerlens.plans import ingest
 from ledgerlens.sources.csv import read_csv, read_messages
-from ledgerlens.sources.store import append_by_name, merge_by_key, read_merged
+from ledgerlens.sources.store import append_by_name, compact_merged, merge_by_key, read_merged
 from ledgerlens.sources.tables import read_table
 
 
@@ -86,6 +86,29 @@ def test_a_resent_id_with_a_new_date_gives_one_row(spark, scratch_dir):
     assert sorted(tuple(r) for r in read_merged(spark, path, "id").collect()) == [("a", "2026-02-02"), ("b", "2026-01-01")]
 
 
+def test_compaction_keeps_rows_and_takes_later_batches(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "keyed")
+
+    def merge(*rows):
+        merge_by_key(spark.createDataFrame(rows, "id string, day string"), path, "id")
+
+    def found():
+        return sorted(tuple(r) for r in read_merged(spark, path, "id").collect())
+
+    merge(("a", "old"), ("b", "old"))
+    merge(("a", "new"))
+    earlier = read_merged(spark, path, "id")
+    compact_merged(spark, path, "id")
+    assert found() == [("a", "new"), ("b", "old")]
+    files = read_merged(spark, path, "id").inputFiles()
+    assert spark.read.parquet(*files).count() == 2
+    merge(("b", "new"), ("c", "new"))
+    assert found() == [("a", "new"), ("b", "new"), ("c", "new")]
+    compact_merged(spark, path, "id")
+    assert found() == [("a", "new"), ("b", "new"), ("c", "new")]
+    assert earlier.count() == 2
+
+
 def test_clustered_tables_round_trip(spark, odd):
     stored = ingest.write_clustered_events(spark, odd, buckets=8)
     assert same_rows(stored.select(schemas.TRANSACTION_COLUMNS),
