@@ -136,9 +136,11 @@ def evaluate_scores(scores: DataFrame, labels: DataFrame, threshold: float = 0.5
 
 
 def fraud_model_evaluate(spark: SparkSession, source_dir: str,
-                         cut_epoch: int = DEFAULT_CUT_EPOCH, threshold: float = 0.5) -> DataFrame:
-    """Train and score (storing both), then measure the stored scores on labelled hold-out rows."""
-    scores = train_and_score(spark, source_dir, cut_epoch)
+                         cut_epoch: int = DEFAULT_CUT_EPOCH, threshold: float = 0.5,
+                         scores: DataFrame | None = None) -> DataFrame:
+    """Measure ``scores`` on labelled hold-out rows.  Without scores, train, score and store them first."""
+    if scores is None:
+        scores = train_and_score(spark, source_dir, cut_epoch)
     return evaluate_scores(scores, read_table(spark, source_dir, "fraud_labels"), threshold)
 
 
@@ -193,8 +195,10 @@ def alert_rows(scores: DataFrame, k: int = 100, min_score: float = 0.5) -> DataF
 
 
 def alert_queue(spark: SparkSession, source_dir: str, k: int = 100, min_score: float = 0.5,
-                cut_epoch: int = DEFAULT_CUT_EPOCH) -> DataFrame:
-    """Train, score and store the review queue (``alert_queue``)."""
-    scores = train_and_score(spark, source_dir, cut_epoch)
+                cut_epoch: int = DEFAULT_CUT_EPOCH, scores: DataFrame | None = None) -> DataFrame:
+    """Store and return the review queue (``alert_queue``) of ``scores``.  Without scores,
+    train, score and store them first."""
+    if scores is None:
+        scores = train_and_score(spark, source_dir, cut_epoch)
     return TableStore.default(spark).write(alert_rows(scores, k, min_score), "alert_queue") \
         .orderBy("alert_rank")

@@ -4,6 +4,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import fraud_model as fm
+from ledgerlens.sources.store import TableStore
 from ledgerlens.sources.tables import read_table
 
 
@@ -27,6 +28,9 @@ def test_scores_and_metrics(spark, sf001):
     assert abs(metrics["auc"] - mann_whitney_auc(test["fraud_score"], test["label"])) < 1e-9
     if metrics["n_fraud"] >= 100:
         assert metrics["auc"] >= 0.70
+    assert fm.fraud_model_evaluate(spark, sf001, scores=scores).first() == metrics
+    queue = fm.alert_queue(spark, sf001, k=20, min_score=0.1, scores=scores)
+    assert queue.collect() == fm.alert_rows(scores, 20, 0.1).orderBy("alert_rank").collect()
 
 
 def test_alert_queue_from_fixed_scores(spark):
@@ -41,7 +45,7 @@ def test_alert_queue_from_fixed_scores(spark):
 
 def test_training_ignores_rows_after_cut(spark, sf001):
     fm.train_and_score(spark, sf001)
-    feats = spark.read.parquet(spark.conf.get("spark.ledgerlens.store.dir") + "/fraud_features")
+    feats = TableStore.default(spark).read("fraud_features")
     labels = read_table(spark, sf001, "fraud_labels")
     model_a = fm.fit(feats, labels)
     flipped = labels.withColumn("is_fraud", F.lit(1) - F.col("is_fraud"))
