@@ -63,7 +63,7 @@ def repetitions(rows: DataFrame, ident: Column, source: Column, size: Column,
     if total is None:
         total = sources.agg(F.sum("source_size")).first()[0] or 0
     targets = water_fill(sources, float(total), max_epochs).drop("weight") \
-        .withColumn("whole", F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))) \
+        .withColumn("whole", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))) \
         .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
 
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)

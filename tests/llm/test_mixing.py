@@ -53,6 +53,12 @@ def test_sources_come_near_their_targets(make_docs):
     assert again == {(r["doc_id"], r["repeats"]) for r in rows}
 
 
+def test_source_without_words_is_not_taken(make_docs):
+    docs = make_docs([(1, "one two", "en", "a"), (2, None, "en", "b"), (3, "", "en", "b"), (4, " ", "en", "b")])
+    rows = mix(docs).select("row.doc_id", "target", "repeats").collect()
+    assert {r["doc_id"]: (r["target"], r["repeats"]) for r in rows} == {1: (2, 1), 2: (0, 0), 3: (0, 0), 4: (0, 0)}
+
+
 def test_odd_rows_and_empty_table(odd_docs, make_docs):
     rows = mix(odd_docs)
     assert rows.count() == odd_docs.count()
