@@ -2,6 +2,14 @@ from ledgerlens.llm.templates import drop_recurring_lines
 
 from .conftest import ODD
 
+# Made-up words without digits, all different.
+WORDS = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in ("lin", "mar", "nos", "rek", "tis")]
+
+
+def kept(make_docs, texts):
+    rows = drop_recurring_lines(make_docs([(i, t, "en", "a") for i, t in enumerate(texts)])).collect()
+    return [r["doc_id"] for r in rows if r["n_dropped"] == 0]
+
 
 def test_recurring_templates_stay_once(make_docs):
     prose = "own line number {} of a text that nobody else wrote in this way {}"
@@ -20,6 +28,11 @@ def test_recurring_templates_stay_once(make_docs):
     assert drop_recurring_lines(few).where("n_dropped > 0").count() == 0
 
 
+def test_every_template_of_a_leaf_is_found(make_docs):
+    texts = [f"This article was {('written', 'checked')[i % 2]} by {WORDS[i // 2]}" for i in range(600)]
+    assert sorted(kept(make_docs, texts)) == [0, 1]
+
+
 def test_odd_rows_and_empty_table(odd_docs, make_docs):
     rows = drop_recurring_lines(odd_docs).collect()
     assert sorted((str(r["doc_id"]), r["text"]) for r in rows) == sorted((str(r[0]), r[1] or "") for r in ODD)
