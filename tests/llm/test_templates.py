@@ -33,6 +33,12 @@ def test_every_template_of_a_leaf_is_found(make_docs):
     assert sorted(kept(make_docs, texts)) == [0, 1]
 
 
+def test_lines_with_the_same_beginning_are_no_template(make_docs):
+    texts = [f"It is a {WORDS[i]} {WORDS[-i - 1]}" for i in range(40)]
+    texts += [f"It is a {WORDS[i]} {WORDS[-i - 1]} {WORDS[i + 50]}" for i in range(40)]
+    assert len(kept(make_docs, texts)) == 80
+
+
 def test_odd_rows_and_empty_table(odd_docs, make_docs):
     rows = drop_recurring_lines(odd_docs).collect()
     assert sorted((str(r["doc_id"]), r["text"]) for r in rows) == sorted((str(r[0]), r[1] or "") for r in ODD)
