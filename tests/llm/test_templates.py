@@ -39,6 +39,12 @@ def test_lines_with_the_same_beginning_are_no_template(make_docs):
     assert len(kept(make_docs, texts)) == 80
 
 
+def test_fields_anywhere_in_the_line(make_docs):
+    line = "This article was written by {} for the daily paper in {}"
+    assert kept(make_docs, [line.format(WORDS[i], WORDS[-i - 1]) for i in range(300)]) == [0]
+    assert kept(make_docs, [line.format(WORDS[i % 20], WORDS[-(i % 15) - 1]) for i in range(300)]) == [0]
+
+
 def test_odd_rows_and_empty_table(odd_docs, make_docs):
     rows = drop_recurring_lines(odd_docs).collect()
     assert sorted((str(r["doc_id"]), r["text"]) for r in rows) == sorted((str(r[0]), r[1] or "") for r in ODD)
