@@ -18,7 +18,7 @@ def test_recurring_templates_stay_once(make_docs):
     for i in range(12):
         words = " ".join(chr(97 + i) + chr(97 + j) for j in range(12))
         rows.append((i, f"{words}\nPage {i} of 12 was printed on 2024-01-{i:02}\n"
-                        f"This article was kindly written for all of you by {names[i]}\nshort line", "en", "a"))
+                        f"This article was kindly written for all of you by {names[i]}\nshort line {names[i]}", "en", "a"))
     got = {r["doc_id"]: r for r in drop_recurring_lines(make_docs(rows)).collect()}
     assert got[0]["text"] == rows[0][1] and got[0]["n_dropped"] == 0
     for i in range(1, 12):
@@ -45,6 +45,13 @@ def test_fields_anywhere_in_the_line(make_docs):
     assert kept(make_docs, [line.format(WORDS[i % 20], WORDS[-(i % 15) - 1]) for i in range(300)]) == [0]
 
 
+def test_short_lines_recur_as_a_whole(make_docs):
+    texts = [f"All rights reserved.\n\nBy {WORDS[i]}" for i in range(12)]
+    rows = drop_recurring_lines(make_docs([(i, t, "en", "a") for i, t in enumerate(texts)])).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == {
+        i: t if i == 0 else t.split("\n", 1)[1] for i, t in enumerate(texts)}
+
+
 def test_odd_rows_and_empty_table(odd_docs, make_docs):
     rows = drop_recurring_lines(odd_docs).collect()
     assert sorted((str(r["doc_id"]), r["text"]) for r in rows) == sorted((str(r[0]), r[1] or "") for r in ODD)
