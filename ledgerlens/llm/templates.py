@@ -79,8 +79,9 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` without the lines that recur in other rows, except in the row of the
     smallest id: ``doc_id``, ``text``, ``n_lines`` and ``n_dropped``.
 
-    A line recurs when ``min_docs`` rows hold the same tokens or, for lines of at least
-    ``min_tokens`` tokens, the same template with other values in its variable fields.
+    A line recurs when a second row holds the same tokens.  Lines of fewer than
+    ``min_tokens`` tokens are often the same by chance, so they need ``min_docs`` rows.
+    So do templates: longer lines that differ in their variable fields only.
 
     The tree of templates has a fixed depth: the number of tokens, then the first
     ``depth`` tokens.  In a leaf, tokens with a digit are variable fields, and so are
@@ -104,7 +105,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Each different line with its documents; a very common line is one row from here on.
     forms = pinned(lines.groupBy("key", "form", "leaf").agg(F.lit(1).alias("one")).groupBy("form", "leaf").agg(
         F.count("one").alias("n"), F.min("key.doc_id").alias("first"), F.min("key.digest").alias("holder")))
-    same = forms.where(F.col("n") >= min_docs) \
+    same = forms.where(F.col("n") >= F.when(F.col("leaf").isNull(), min_docs).otherwise(2)) \
         .select("form", F.col("first").alias("keeper"))
     # What joins is stored first, so that adaptive execution can split a busy line.
     recurring = pinned(same.union(_templates(rows, forms, depth, min_docs))

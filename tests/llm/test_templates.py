@@ -24,7 +24,7 @@ def test_recurring_templates_stay_once(make_docs):
     for i in range(1, 12):
         first, *_, last = rows[i][1].split("\n")
         assert got[i]["text"] == f"{first}\n{last}" and got[i]["n_dropped"] == 2 and got[i]["n_lines"] == 4
-    few = make_docs([(i, prose.format("x", "y"), "en", "a") for i in range(9)])
+    few = make_docs([(i, prose.format("x", names[i]), "en", "a") for i in range(9)])
     assert drop_recurring_lines(few).where("n_dropped > 0").count() == 0
 
 
@@ -52,6 +52,11 @@ def test_short_lines_recur_as_a_whole(make_docs):
         i: t if i == 0 else t.split("\n", 1)[1] for i, t in enumerate(texts)}
 
 
+def test_same_long_lines_stay_once_however_few(make_docs):
+    line = "This program is free software and comes without any warranty"
+    assert kept(make_docs, [line, line, "Another line of six words here"]) == [0, 2]
+
+
 def test_odd_rows_and_empty_table(odd_docs, make_docs):
     rows = drop_recurring_lines(odd_docs).collect()
     assert sorted((str(r["doc_id"]), r["text"]) for r in rows) == sorted((str(r[0]), r[1] or "") for r in ODD)
