@@ -11,11 +11,13 @@ ASSIGNMENT = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20
               r"([A-Za-z0-9+/_.=-]+)")
 ACCESS_ID = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-# Parts that mean little alone: a bare 40-character key and the address of a service.
+# Parts that mean little alone: a bare 40-character key, the address of a service, and
+# identifiers that come with such a key: temporary and service ones of AWS, HMAC ones of Google.
 BARE_KEY = r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
 ENDPOINT = r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?"
+IDENTIFIER = r"(?<![A-Za-z0-9+/=])(?:(?:ASIA|ABIA|ACCA)[A-Z0-9]{14,}|GOOG[A-Z0-9]{16,})(?![A-Za-z0-9+/=])"
 
-KINDS = ("assign", "access", "hex", "key", "endpoint")
+KINDS = ("assign", "access", "hex", "key", "endpoint", "identifier")
 SPAN = "struct<start:int,kind:int,end:int>"
 
 
@@ -80,7 +82,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     name such as ``password``, access identifiers of 18 or more and runs of 16 or
     more hexadecimal digits.  A bare 40-character key is reported only with an
     access identifier within ``scope`` characters, and a service address only with
-    both an access identifier and a secret.  The two halves of a leaked credential
+    both an access identifier and a secret.  Access identifiers of further kinds link
+    in the same way, and are reported only with a secret.  The two halves of a leaked credential
     are thus found together, while checksums and ordinary links are left alone.
 
     Null text counts as empty.  Repeated rows give repeated results, null ids
@@ -96,22 +99,25 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = rows.withColumn("base", F.concat(
         _spans(text, ASSIGNMENT, "assign", lambda m: F.length(value(m)) >= 12),
         _spans(text, ACCESS_ID, "access"), _spans(text, HEX, "hex")))
+    rows = rows.withColumn("access", F.concat(_of(F.col("base"), "access"), _spans(text, IDENTIFIER, "identifier")))
     # Only texts with an access identifier can complete a weak part.
-    weak = F.concat(_spans(text, BARE_KEY, "key"), _spans(text, ENDPOINT, "endpoint"))
+    weak = F.concat(_spans(text, BARE_KEY, "key"), _spans(text, ENDPOINT, "endpoint"),
+                    _of(F.col("access"), "identifier"))
     apart = F.filter(weak, lambda w: ~F.exists("base", lambda b: (
         b["start"] < w["end"]) & (w["start"] < b["end"])))
-    rows = pinned(rows.withColumn("weak", F.when(F.size(_of(F.col("base"), "access")) > 0, apart)
+    rows = pinned(rows.withColumn("weak", F.when(F.size("access") > 0, apart)
                                   .otherwise(F.array().cast(f"array<{SPAN}>"))).drop("text"))
 
     def parts(column: str, *kinds: str) -> DataFrame:
         return rows.where(F.size("weak") > 0).select(
             "row_id", F.explode(_of(F.col(column), *kinds)).alias("span"))
 
-    access = parts("base", "access")
+    access = parts("access", "access", "identifier")
     keys = _near(parts("weak", "key"), access, scope)
-    endpoints = _near(_near(parts("weak", "endpoint"), access, scope),
-                      parts("base", "assign").union(keys), scope)
-    linked = keys.union(endpoints).groupBy("row_id").agg(F.collect_list("span").alias("linked"))
+    found = parts("base", "assign").union(keys)
+    endpoints = _near(_near(parts("weak", "endpoint"), access, scope), found, scope)
+    identifiers = _near(parts("weak", "identifier"), found, scope)
+    linked = keys.union(endpoints).union(identifiers).groupBy("row_id").agg(F.collect_list("span").alias("linked"))
     more = F.coalesce("linked", F.array().cast(f"array<{SPAN}>"))
     return rows.join(linked, "row_id", "left").select(
         "doc_id", *[F.size(_of(F.col("base"), k)).cast("long").alias(f"n_{k}")
