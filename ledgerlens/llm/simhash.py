@@ -22,6 +22,8 @@ VALUES = 1 << BLOCK_BITS
 # Fingerprints that a leaf holds on average, and that a tree is grown from.
 LEAF_SIZE = 250
 SAMPLE = 20_000
+# Fingerprints of a leaf that one task compares with the leaf's visitors.
+TASK_SIZE = 4_000
 # Shingles counted at once, and fingerprints compared at once, to bound memory.
 CHUNK = 1 << 16
 ROWS = 64
@@ -125,12 +127,12 @@ def link_shard(prints: np.ndarray, home: np.ndarray, max_bits: int) -> tuple[np.
     return prints[linked], prints[group[linked]]
 
 
-def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect all distinct ``print`` values within ``max_bits``.
+def route_prints(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Each ``print`` with every ``shard`` that it visits, and whether it lives there.
 
-    Two fingerprints within ``max_bits`` differ by at most a quarter of them in one
-    of the four blocks.  So each block has a vantage-point tree that is searched
-    with that smaller reach, and whole fingerprints are compared in its shards.
+    Large families share the values of a block, and a leaf cannot divide one value.
+    So the fingerprints that live in a large leaf are dealt over several shards,
+    and the leaf's visitors go to each of them.
     """
     n = prints.count()
     share = min(1.0, SAMPLE / max(n, 1))
@@ -138,22 +140,39 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
         F.pmod(F.xxhash64("print"), F.lit(1 << 30)) < int(share * (1 << 30))).collect()], dtype=np.int64)
     leaves = min(VALUES, -(-n // LEAF_SIZE))
     trees = [Tree(values, leaves, max_bits // BLOCKS) for values in _blocks(sample)]
+    held = [np.bincount(tree.home[values], minlength=tree.home.max() + 1) * (n / max(len(sample), 1))
+            for tree, values in zip(trees, _blocks(sample))]
+    parts = [np.maximum(np.ceil(x / TASK_SIZE), 1).astype(int) for x in held]
 
     def route(batches):
         for batch in batches:
             found = batch.column(0).to_numpy()
+            # Members of a family differ in few bits, so their parts come from a product of all bits.
+            deal = (found.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(int)
             for block, (tree, values) in enumerate(zip(trees, _blocks(found))):
                 row, shard = tree.shards(values)
-                yield pa.record_batch({"shard": pa.array(shard + block * VALUES, pa.int64()),
-                                       "print": pa.array(found[row], pa.int64()),
-                                       "home": pa.array(tree.home[values[row]] == shard)})
+                many = parts[block][shard]
+                part = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+                row, shard, many = (np.repeat(x, many) for x in (row, shard, many))
+                home = (tree.home[values[row]] == shard) & (deal[row] % many == part)
+                yield pa.record_batch({"shard": pa.array((part * BLOCKS + block) * VALUES + shard, pa.int64()),
+                                       "print": pa.array(found[row], pa.int64()), "home": pa.array(home)})
+
+    return prints.mapInArrow(route, "shard long, print long, home boolean")
+
 
+def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect all distinct ``print`` values within ``max_bits``.
+
+    Two fingerprints within ``max_bits`` differ by at most a quarter of them in one
+    of the four blocks.  So each block has a vantage-point tree that is searched
+    with that smaller reach, and whole fingerprints are compared in its shards.
+    """
     def link(shard: pa.Table) -> pa.Table:
         a, b = link_shard(shard["print"].to_numpy(), shard["home"].to_numpy(), max_bits)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return (prints.mapInArrow(route, "shard long, print long, home boolean")
-            .groupBy("shard").applyInArrow(link, "a long, b long").distinct())
+    return route_prints(prints, max_bits).groupBy("shard").applyInArrow(link, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id",

@@ -2,9 +2,10 @@ import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
 
-from ledgerlens.llm.simhash import drop_near_duplicates, near_duplicates, near_links, simhash
+from ledgerlens.llm.simhash import TASK_SIZE, drop_near_duplicates, near_duplicates, near_links, route_prints, simhash
 from ledgerlens.operators.components import connected_components
 
 from .conftest import ODD
@@ -37,7 +38,9 @@ def test_fingerprint_matches_definition():
             assert simhash((text or "").encode(), 4) % 2**64 == plain_simhash(text)
 
 
-def test_search_finds_every_link(spark):
+@pytest.mark.parametrize("task_size", [TASK_SIZE, 20])
+def test_search_finds_every_link(spark, monkeypatch, task_size):
+    monkeypatch.setattr("ledgerlens.llm.simhash.TASK_SIZE", task_size)
     rng = random.Random(3)
     prints = {rng.getrandbits(64) for _ in range(1500)}
     for p in list(prints)[:300]:  # chains of prints up to 4 bits apart, and some 5 bits apart
@@ -55,6 +58,12 @@ def test_search_finds_every_link(spark):
     assert {v: roots.get(v, v) for v in values.tolist()} == want
 
 
+def test_large_families_are_dealt_over_shards(spark):
+    family = spark.range(30_000).selectExpr("id as print")  # the same value in three of four blocks
+    homes = [r["count"] for r in route_prints(family, 4).where("home").groupBy("shard").count().collect()]
+    assert sum(homes) == 4 * 30_000 and max(homes) < 1.5 * TASK_SIZE
+
+
 def test_components_of_a_long_path(spark):
     order = list(range(300))
     random.Random(1).shuffle(order)
