@@ -8,13 +8,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (exact_dedup, language, mixing, neighbours, packing, quality, secrets, simhash,
-                            templates, warc)
+from ledgerlens.llm import (exact_dedup, language, mixing, neighbours, packing, quality, ranked_search, secrets,
+                            simhash, templates, token_files, warc)
 from ledgerlens.llm.frames import word_count
 from ledgerlens.session import checkpoint_root, pinned
 from ledgerlens.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def _share(doc_id: str, parts: int):
@@ -99,3 +100,17 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     mix = mixing.repetitions(sizes, F.col("doc_id"), F.col("source"), F.col("words"), source_weight())
     return mix.select("row.doc_id", "size", "source_size", "target",
                       (F.col("size") * F.col("repeats")).alias("taken"), "row.source")
+
+
+def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The token ids of all documents as read back from the files written for them."""
+    path = f"{checkpoint_root(spark)}/token-files-{uuid.uuid4().hex}"
+    token_files.write_token_files(read_table(spark, sf_dir, "documents"), path,
+                                  os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER), end_id=2)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def matching_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), k=20)
