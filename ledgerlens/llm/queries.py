@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (exact_dedup, language, mixing, neighbours, packing, quality, ranked_search, secrets,
-                            simhash, templates, token_files, warc)
+from ledgerlens.llm import (collocations, exact_dedup, language, mixing, neighbours, packing, quality, ranked_search,
+                            secrets, simhash, templates, token_files, warc)
 from ledgerlens.llm.frames import word_count
 from ledgerlens.session import checkpoint_root, pinned
 from ledgerlens.sources.tables import read_table
@@ -114,3 +114,8 @@ def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 def matching_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best."""
     return ranked_search.search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), k=20)
+
+
+def frequent_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, sf_dir, "documents"), least=30, top=2000)
