@@ -11,20 +11,21 @@ checkpoint; decoding starts at all checkpoints of a block at the same time.
 from __future__ import annotations
 
 import functools
-import re
 import struct
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerlens.llm.tokens import _byte_of
 from ledgerlens.session import pinned
 
-LANES, STEPS = 256, 512
+LANES, STEPS = 1024, 256
 SECTION = LANES * STEPS
 # Frequencies add up to 2**SHARE_BITS, so as many different tokens at most can be coded.
 SHARE_BITS = 20
@@ -36,43 +37,39 @@ MARK = b"\nrANS-1\n"
 HEADER = struct.Struct("<IqqqqI")
 NO_ID = -(1 << 63)
 
-# Words of up to WORD_BYTES are remembered with their ids, MEMORY of them in each worker.
-WORD_BYTES, MEMORY = 48, 300_000
-_WORD = re.compile(r"(?= \S)")
+# How byte-level tokenizers split a text before merging.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 # ---- tokenizing ------------------------------------------------------------------
 
-class SpacedTokenizer:
-    """Ids of a byte-level tokenizer whose words take the space before them along.
+class ByteTokenizer:
+    """Ids of a tokenizer file of the kind: bytes merged within words that take the space
+    before them along.
 
-    No token then crosses the place before a single space and what follows it, so a text
-    is cut there and the ids of recurring words are remembered.
+    Texts within Latin-1 are merged by ``tiktoken``, which takes the same merges several
+    times faster; all others go through the tokenizer itself.
     """
 
     def __init__(self, path: str):
         self.whole = Tokenizer.from_file(path)
         self.whole.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit numbers."""
-        words = _WORD.split(text)
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        coded = {w: np.array(e.ids, "<u4").tobytes()
-                 for w, e in zip(new, self.whole.encode_batch_fast(new, add_special_tokens=False))}
-        if len(self.known) > MEMORY:
-            self.known = {}
-            return b"".join([coded[w] if w in coded else self.ids(w) for w in words])
-        out = b"".join([coded[w] if w in coded else self.known[w] for w in words])
-        self.known |= {w: i for w, i in coded.items() if len(w) <= WORD_BYTES}
-        return out
+        byte, special = _byte_of(), {t.content for t in self.whole.get_added_tokens_decoder().values()}
+        ranks = {bytes(byte[c] for c in token): i for token, i in self.whole.get_vocab().items() if token not in special}
+        self.merges = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4")
+        return self.merges.encode_to_numpy(text, disallowed_special=())
 
 
 @functools.cache
-def spaced_tokenizer(path: str) -> SpacedTokenizer:
+def byte_tokenizer(path: str) -> ByteTokenizer:
     """One tokenizer for each file and Python worker."""
-    return SpacedTokenizer(path)
+    return ByteTokenizer(path)
 
 
 # ---- coding ----------------------------------------------------------------------
@@ -96,16 +93,17 @@ def encode(tokens: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarra
     padded = np.full(steps * LANES, np.argmax(share), np.int64)
     padded[:len(tokens)] = tokens
     f, c = share[padded].reshape(steps, LANES), start[padded].reshape(steps, LANES)
-    top = f << np.uint64(63 - SHARE_BITS)
+    top, gap = f << np.uint64(63 - SHARE_BITS), np.uint64(1 << SHARE_BITS) - f
     state, words, sections = np.full(LANES, LOW), [], []
     for i in range(steps - 1, -1, -1):
         full = state >= top[i]
-        words.append(state[full].astype("<u4"))
-        state = np.where(full, state >> np.uint64(32), state)
-        whole, rest = np.divmod(state, f[i])
-        state = (whole << np.uint64(SHARE_BITS)) + rest + c[i]
+        out = state[full]
+        words.append(out.astype("<u4"))
+        state[full] = out >> np.uint64(32)
+        # (state // f) * 2**SHARE_BITS + state % f + c, with a single division
+        state = state + state // f[i] * gap[i] + c[i]
         if i % STEPS == 0:
-            sections.append(state)
+            sections.append(state.copy())
     sizes = np.cumsum([0, *[len(w) for w in reversed(words)]])
     return np.concatenate(words[::-1]), sizes[:steps:STEPS].astype("<i8"), np.array(sections[::-1], "<u8")
 
@@ -132,14 +130,14 @@ def decode(words: np.ndarray, at: np.ndarray, states: np.ndarray, n: int, share:
     return out.reshape(-1)[:n]
 
 
-def write_block(ids: list, tokens: list[bytes], first: int, share: np.ndarray) -> bytes:
+def write_block(ids: list, tokens: list[np.ndarray], first: int, share: np.ndarray) -> bytes:
     """A block of documents, the first of whose tokens is number ``first`` of the corpus."""
-    data = b"".join(tokens)
-    words, at, states = encode(np.frombuffer(data, "<u4"), share)
+    data = np.concatenate(tokens).astype("<u4")
+    words, at, states = encode(data, share)
     docs = zlib.compress(np.array([NO_ID if i is None else i for i in ids], "<i8").tobytes()
-                         + np.array([len(t) // 4 for t in tokens], "<i8").tobytes())
+                         + np.array([len(t) for t in tokens], "<i8").tobytes())
     body = docs + at.tobytes() + states.tobytes() + words.tobytes()
-    return HEADER.pack(zlib.crc32(body), len(body), len(docs), len(data) // 4, first, zlib.crc32(data)) + body
+    return HEADER.pack(zlib.crc32(body), len(body), len(docs), len(data), first, zlib.crc32(data)) + body
 
 
 def read_block(data: memoryview, at: int, share: np.ndarray, symbols: np.ndarray) -> tuple[int, list]:
@@ -181,13 +179,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     order = ["doc_id", F.xxhash64("text"), "text"]
-    end = np.array([end_id], "<u4").tobytes()
+    # Between the steps, ids take two bytes each if all fit.
+    size = max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1)
+    kind = "<u2" if size <= 1 << 16 else "<u4"
+    end = np.array([end_id], kind).tobytes()
 
     def tokenize(batches):
-        ids = spaced_tokenizer(tokenizer).ids
+        ids = byte_tokenizer(tokenizer).ids
         for batch in batches:
-            yield pa.record_batch([batch["doc_id"], pa.array([ids(t) + end for t in batch["text"].to_pylist()],
-                                                             pa.binary())], ["doc_id", "ids"])
+            found = [ids(t).astype(kind).tobytes() + end for t in batch["text"].to_pylist()]
+            yield pa.record_batch([batch["doc_id"], pa.array(found, pa.binary())], ["doc_id", "ids"])
 
     coded = pinned(rows.repartitionByRange(*order[:2]).sortWithinPartitions(*order)
                    .mapInArrow(tokenize, "doc_id long, ids binary"))
@@ -196,7 +197,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
         counts = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch["ids"]:
-                more = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(counts))
+                more = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(counts))
                 more[:len(counts)] += counts
                 counts = more
         seen = np.flatnonzero(counts)
@@ -206,7 +207,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
 
     counted = pinned(coded.mapInArrow(count, "part int, token int, n long"))
     totals = counted.groupBy("token").agg(F.sum("n").alias("n"))
-    totals.coalesce(1).write.parquet(f"{path}/frequencies")
+    totals.write.parquet(f"{path}/frequencies")
     share = read_shares(spark, path)
     sizes = counted.groupBy("part").agg(F.sum("n").alias("n")).toPandas()
     first = np.zeros(coded.rdd.getNumPartitions() + 1, np.int64)
@@ -222,8 +223,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
         for batch in batches:
             for i, t in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
                 ids.append(i)
-                tokens.append(t)
-                held += len(t) // 4
+                tokens.append(np.frombuffer(t, kind))
+                held += len(tokens[-1])
                 if held >= block_tokens:
                     yield block()
                     at, ids, tokens, held = at + held, [], [], 0

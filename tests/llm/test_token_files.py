@@ -21,10 +21,15 @@ def ids_of(text):
 @pytest.mark.parametrize("text", [
     "", " ", "a  b", "a   b", " a\n b \n\n c", "x \x1c y \xa0 z", "it's  'twas <|endoftext|> ok", "漢字 😀 ß\t q ",
     "  wide  spaces 　x", "end  ", "1 22  333 ,.; - a" * 40])
-def test_tokenizing_by_words_equals_the_whole_text(text):
-    coder = tf.SpacedTokenizer(PATH)
-    for _ in range(2):
-        assert np.frombuffer(coder.ids(text), "<u4").tolist() == ids_of(text)[:-1]
+def test_ids_are_those_of_the_tokenizers_library(text):
+    assert tf.byte_tokenizer(PATH).ids(text).tolist() == ids_of(text)[:-1]
+
+
+def test_ids_of_random_latin_texts():
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        text = "".join(map(chr, rng.choice([*range(256), 32, 32, 32, 39, *range(97, 123)], 60)))
+        assert tf.byte_tokenizer(PATH).ids(text).tolist() == ids_of(text)[:-1], repr(text)
 
 
 @pytest.mark.parametrize("n", [1, tf.LANES - 1, tf.LANES, tf.SECTION, tf.SECTION + 1, 3 * tf.SECTION - 7])
@@ -59,7 +64,7 @@ def test_empty_table(spark, make_docs, scratch_dir):
 def test_damage_is_noticed():
     share = tf.shares(np.array([3, 2, 1]))
     symbols = np.repeat(np.arange(3, dtype=np.uint32), share.astype(int))
-    block = bytearray(tf.write_block([7, None], [np.array([0, 1, 0], "<u4").tobytes(), np.array([2], "<u4").tobytes()],
+    block = bytearray(tf.write_block([7, None], [np.array([0, 1, 0]), np.array([2])],
                                      10, share))
     end, rows = tf.read_block(memoryview(block), 0, share, symbols)
     assert end == len(block) and [r[:2] for r in rows] == [(7, 10), (None, 13)]
