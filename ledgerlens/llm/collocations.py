@@ -13,9 +13,9 @@ from ledgerlens.session import pinned
 
 # Bytes of text that one automaton is built from, and that share one group of phrases.
 SHARD_BYTES = 16 << 20
-GROUP_BYTES = 32 << 20
+GROUP_BYTES = 12 << 20
 # Arcs of received automata that wait to be joined.
-WAITING = 4_000_000
+WAITING = 1_500_000
 # Copies of each group's automaton that look up parts, so that no task has all requests
 # for a frequent part.
 LOOKUPS = 16
