@@ -185,5 +185,24 @@ def totals_before(points: DataFrame, time: str, values: list[str],
                             for v in values}).drop(BUCKET, *[f"_tl_carry_{v}" for v in values])
 
 
+def sessions(points: DataFrame, time: str, gap_seconds: int, bucket_seconds: int = DAY) -> DataFrame:
+    """``points`` with ``session``, a number that changes within a ``GROUP`` where more than
+    ``gap_seconds`` lie between a point and the one before.  A group has a time once.
+
+    The point before is looked up in the same bucket, else among the ends of earlier ones,
+    so the points of a busy key are spread over tasks.
+    """
+    points = points.withColumn(BUCKET, F.floor(F.col(time) / bucket_seconds))
+    inside = Window.partitionBy(GROUP, BUCKET).orderBy(time)
+    ends = points.groupBy(GROUP, BUCKET).agg(F.max(time).alias("_tl_end")) \
+        .select(GROUP, BUCKET, F.lag("_tl_end").over(Window.partitionBy(GROUP).orderBy(BUCKET)).alias("_tl_end"))
+    before = F.coalesce("_tl_before", "_tl_end")
+    starts = points.withColumn("_tl_before", F.lag(time).over(inside)).join(ends, [GROUP, BUCKET]) \
+        .withColumn("_tl_start", (before.isNull() | (F.col(time) - before > gap_seconds)).cast("long"))
+    return totals_before(starts, time, ["_tl_start"], bucket_seconds) \
+        .withColumn("session", F.col("before__tl_start") + F.col("_tl_start")) \
+        .drop("_tl_before", "_tl_end", "_tl_start", "before__tl_start")
+
+
 def drop_internal(df: DataFrame) -> DataFrame:
     return df.drop(GROUP, BUCKET, PRIMARY)
