@@ -147,6 +147,12 @@ class LanguageModel:
         return out
 
 
+def hash_limit(sample: int, rows: int) -> int:
+    """The largest 64-bit hash of the rows to draw, for about ``sample`` of ``rows`` rows."""
+    rows = max(rows, 1)
+    return (min(sample, rows) << 64) // rows - (1 << 63) - 1
+
+
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                     sample: int = 20_000, switch: float = 12.0) -> LanguageModel:
     """Fit the word scores on about ``sample`` labelled rows, drawn by a hash of their
@@ -154,7 +160,7 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")) \
         .where("text is not null and lang is not null")
     n = docs.where(F.col(lang_col).isNotNull()).count()
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(min(1.0, sample / max(n, 1)) * (1 << 20)))
+    drawn = labelled.where(F.xxhash64("text") <= hash_limit(sample, n))
 
     def count(batches):
         for batch in batches:

@@ -1,8 +1,9 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.language import drop_unidentified, identify, learn_languages
+from ledgerlens.llm.language import drop_unidentified, hash_limit, identify, learn_languages
 
 from .conftest import ODD
 
@@ -75,3 +76,9 @@ def test_odd_rows_and_empty_table(odd_docs, make_docs):
     assert drop_unidentified(make_docs([])).count() == 0
     unlabelled = make_docs([(1, "text", None, None), (2, "12", None, None)])
     assert [r["doc_id"] for r in drop_unidentified(unlabelled).collect()] == [1]
+
+
+@pytest.mark.parametrize("rows", [1, 20_000, 40_000, 10**9, 10**12, 10**15])
+def test_the_share_to_learn_from_stays_above_zero(rows):
+    drawn = (hash_limit(20_000, rows) + (1 << 63) + 1) / (1 << 64) * rows
+    assert drawn == pytest.approx(min(rows, 20_000), rel=1e-3)
