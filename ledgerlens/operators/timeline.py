@@ -36,8 +36,8 @@ DAY = 86400
 
 
 def default_bucket_seconds(lookback_seconds: int) -> int:
-    """Bucket width: at least a week and four look-backs, so copies stay few."""
-    return max(7 * DAY, 4 * int(lookback_seconds))
+    """Bucket width: a day, so that the busiest key fills many buckets, or the look-back if longer."""
+    return max(DAY, int(lookback_seconds))
 
 
 def group_key(key: Column) -> Column:

@@ -23,7 +23,7 @@ from ledgerlens.functions.time import text_epoch
 from ledgerlens.operators.drift import drift
 from ledgerlens.plans import features as fx
 from ledgerlens.session import pinned, store_path
-from ledgerlens.sources.store import TableStore
+from ledgerlens.sources.store import TableStore, complete_version, complete_versions, new_version
 from ledgerlens.sources.tables import read_table
 
 # 2026-05-01 00:00:00 UTC: train before, score at or after.
@@ -83,14 +83,23 @@ def stored_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stored_model(spark: SparkSession, features: DataFrame, labels: DataFrame, cut_epoch: int,
                  name: str) -> PipelineModel:
-    """Fit a model, store it as ``name`` and return the stored one.
+    """Fit a model, store it as the next version of ``name`` and return the stored one.
 
-    It is what later runs use, and it carries no training summary (which would drag
-    the session into task closures).
+    It carries no training summary (which would drag the session into task closures).  A
+    failed save leaves the earlier versions as they were.
     """
-    path = store_path(spark, name)
-    fit(features, labels, cut_epoch).write().overwrite().save(path)
-    return PipelineModel.load(path)
+    folder = new_version(store_path(spark, name))
+    fit(features, labels, cut_epoch).write().save(folder)
+    complete_version(spark, folder)
+    return PipelineModel.load(folder)
+
+
+def latest_model(spark: SparkSession, name: str = "fraud_model") -> PipelineModel:
+    """The latest completely stored version of a model, to score new transactions with."""
+    versions = complete_versions(spark, store_path(spark, name))
+    if not versions:
+        raise FileNotFoundError(f"no stored model {name}")
+    return PipelineModel.load(versions[-1])
 
 
 def train_and_score(spark: SparkSession, source_dir: str,

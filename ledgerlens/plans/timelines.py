@@ -13,13 +13,14 @@ feature groups back together.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.predicates import differs
 from ledgerlens.operators.timeline import (BUCKET, DAY, GROUP, PRIMARY, CarrySpec, Frames,
                                            add_carry, default_bucket_seconds, drop_internal,
                                            group_key, primary_only, spread, totals_before)
+from ledgerlens.session import pinned
 
 # Exact type for money sums, so differences of prefix sums are exact.
 MONEY = "decimal(38,10)"
@@ -88,7 +89,13 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
     rows = rows.withColumn("_tl_o", F.col("_tl_t") * 2 + F.col("_tl_side"))
     lookback = max([*velocity_windows, *failed_login_windows, 0])
     bucket = bucket_seconds or default_bucket_seconds(lookback)
-    sp = spread(rows, "user_id", "_tl_t", bucket, lookback)
+    # Only what a trailing interval counts is copied into the next bucket.
+    counted = F.lit(False)
+    if velocity_windows:
+        counted = counted | (F.col("_tl_side") == 1)
+    if failed_login_windows:
+        counted = counted | (F.col("_l_success") == 0)
+    sp = spread(rows, "user_id", "_tl_t", bucket, lookback, replicate=counted)
     fr = Frames("_tl_o")
     is_txn = F.col("_tl_side") == 1
     is_login = F.col("_tl_side") == 0
@@ -169,7 +176,7 @@ def recipient_timeline(txns: DataFrame, *, window_seconds: int | None = 30 * DAY
       recipient's transactions at strictly earlier seconds.
 
     Both depend on the recipient and the second alone, so they are computed on
-    one thin row per recipient and second.  The trailing count is the running
+    one thin row per recipient and second, stored before it is used.  The trailing count is the running
     total at t less the one at t-w; a sender counts from its first payment on.
     A null recipient_id is a group of its own.  ``base`` (default ``txns``) holds
     the plain transactions that are counted, one row per id.
@@ -177,16 +184,16 @@ def recipient_timeline(txns: DataFrame, *, window_seconds: int | None = 30 * DAY
     paid = (base if base is not None else txns).where(F.col("created_epoch").isNotNull()) \
         .select(group_key(F.col("recipient_id")).alias(GROUP), F.col("created_epoch").alias("_at"), "user_id")
     none = F.lit(0).cast("long")
-    points = paid.groupBy(GROUP, "_at").agg(F.count(F.lit(1)).alias("_paid")) \
-        .select(GROUP, "_at", "_paid", none.alias("_new"), F.col("_at").alias("_for"), F.lit(1).alias("_sign"))
-    if window_seconds:
-        points = points.unionByName(points.withColumns({
-            "_at": F.col("_at") - window_seconds, "_paid": none, "_sign": F.lit(-1)}))
+    new = F.lit(0)
     if distinct_senders:
-        firsts = paid.where(F.col("user_id").isNotNull()).groupBy(GROUP, "user_id").agg(F.min("_at").alias("_at"))
-        points = points.unionByName(firsts.select(GROUP, "_at", F.lit(1).cast("long").alias("_new")),
-                                    allowMissingColumns=True)
-    totals = totals_before(points, "_at", ["_paid", "_new"], bucket_seconds).where(F.col("_for").isNotNull())
+        turn = F.row_number().over(Window.partitionBy(GROUP, "user_id").orderBy("_at"))
+        new = ((turn == 1) & F.col("user_id").isNotNull()).cast("int")
+    seconds = pinned(paid.withColumn("_new", new).groupBy(GROUP, "_at")
+                     .agg(F.count(F.lit(1)).alias("_paid"), F.sum("_new").alias("_new")))
+    points = seconds.select("*", F.col("_at").alias("_for"), F.lit(1).alias("_sign"))
+    if window_seconds:
+        points = points.union(seconds.select(GROUP, F.col("_at") - window_seconds, none, none, "_at", F.lit(-1)))
+    totals = totals_before(points, "_at", ["_paid", "_new"], bucket_seconds)
     values = {}
     if window_seconds:
         values[f"recipient_txns_prior_{window_label(window_seconds)}"] = F.sum(F.col("before__paid") * F.col("_sign"))

@@ -27,6 +27,17 @@ def complete_versions(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(f.getPath().getParent()) for f in files.globStatus(pattern) or [])
 
 
+def new_version(path: str) -> str:
+    """Folder for the next version of what is stored at ``path``."""
+    return f"{path}/version={time.time_ns():020d}"
+
+
+def complete_version(spark: SparkSession, folder: str) -> None:
+    """Let readers see the version in ``folder``."""
+    files, marker = hadoop_path(spark, f"{folder}/{TableStore.CURRENT}")
+    files.create(marker).close()
+
+
 class TableStore:
     """Named Parquet tables below ``root``.
 
@@ -52,13 +63,12 @@ class TableStore:
     def write_all(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Write each frame as the table of its name; switch to the new versions only
         after all of them are written.  Returns the stored tables."""
-        version = f"version={time.time_ns():020d}"
+        folders = {name: new_version(self.path(name)) for name in frames}
         for name, df in frames.items():
-            df.write.mode("errorifexists").parquet(f"{self.path(name)}/{version}")
-        for name in frames:
-            files, marker = hadoop_path(self.spark, f"{self.path(name)}/{version}/{self.CURRENT}")
-            files.create(marker).close()
-        return {name: self.spark.read.parquet(f"{self.path(name)}/{version}") for name in frames}
+            df.write.mode("errorifexists").parquet(folders[name])
+        for folder in folders.values():
+            complete_version(self.spark, folder)
+        return {name: self.spark.read.parquet(folder) for name, folder in folders.items()}
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as table ``name`` and return the stored table."""
@@ -140,20 +150,27 @@ def append_by_name(df: DataFrame, path: str) -> int:
 
 
 def write_clustered(df: DataFrame, table: str, path: str, key: str, time_col: str,
-                    buckets: int | None = None, slices: int = 4) -> DataFrame:
+                    buckets: int | None = None, file_rows: int = ROWS_PER_BUCKET) -> DataFrame:
     """Store ``df`` bucketed by ``key`` and sorted by (key, time) in each file.
 
     Windows and joins keyed on ``key`` then read the table without a shuffle
     (the bucketing satisfies their distribution), which replaces the
     (key, time) indexes of a row store.  ``buckets`` follows the number of rows
-    unless given.  Each bucket is written by ``slices`` tasks, dealt by time, so
-    the rows of a busy key are not written by one.  Replaces earlier contents.
+    unless given.  A key with more than ``file_rows`` rows is dealt by time to as many
+    tasks as it needs, next to the one of its bucket.
+
+    ``table`` is a view of the latest version.  It changes once the new one is written, so
+    a failed write leaves the earlier contents; drop old versions when no job reads them.
     """
+    spark = df.sparkSession
     if buckets is None:
         buckets = max(8, -(-df.count() // ROWS_PER_BUCKET))
-    bucket = F.pmod(F.hash(key), F.lit(buckets))
-    (df.repartition(buckets * slices, bucket, F.pmod(F.xxhash64(time_col), F.lit(slices)))
-     .write.mode("overwrite").option("path", path)
-     .bucketBy(buckets, key).sortBy(key, time_col)
-     .saveAsTable(table))
-    return df.sparkSession.table(table)
+    busy = df.groupBy(F.col(key).alias("_busy")).agg(F.ceil(F.count(F.lit(1)) / file_rows).alias("_files")).where("_files > 1")
+    part = F.pmod(F.xxhash64(time_col), F.coalesce("_files", F.lit(1)))
+    version = new_version(path)
+    name = f"{table}_{version.rpartition('=')[2]}"
+    (df.join(busy, df[key].eqNullSafe(busy["_busy"]), "left")
+     .repartitionById(buckets, F.pmod(F.hash(key) + part, F.lit(buckets)).cast("int")).select(df.columns)
+     .write.option("path", version).bucketBy(buckets, key).sortBy(key, time_col).saveAsTable(name))
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {name}")
+    return spark.table(table)

@@ -1,6 +1,7 @@
 """Fraud model: time cut respected, AUC recomputed independently, queue rules."""
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import fraud_model as fm
@@ -43,6 +44,23 @@ def test_alert_queue_from_fixed_scores(spark):
     assert fm.alert_rows(scores, k=10, min_score=0.95).count() == 0
 
 
+def test_a_failed_save_leaves_the_stored_model(spark, sf001, monkeypatch):
+    class Broken:
+        def write(self):
+            return self
+
+        def save(self, path):
+            spark.range(1).write.parquet(f"{path}/metadata")
+            raise OSError("the disk is full")
+
+    fm.train_and_score(spark, sf001)
+    before = fm.latest_model(spark).stages[-1].coefficients
+    monkeypatch.setattr(fm, "fit", lambda *_: Broken())
+    with pytest.raises(OSError):
+        fm.train_and_score(spark, sf001)
+    assert fm.latest_model(spark).stages[-1].coefficients == before
+
+
 def test_training_ignores_rows_after_cut(spark, sf001):
     fm.train_and_score(spark, sf001)
     feats = TableStore.default(spark).read("fraud_features")

@@ -22,7 +22,7 @@ def test_user_sql_counts_every_transaction(spark, odd):
 
 def test_preview_shows_raw_rows(spark, odd):
     rows = adhoc.transfers_preview(spark, odd)
-    assert 0 < rows.count() <= 20
+    assert rows.count() == 5 and adhoc.transfers_preview(spark, odd, n=7).count() == 7
     assert rows.exceptAll(read_table(spark, odd, "transfers").select(rows.columns)).count() == 0
 
 
@@ -64,11 +64,22 @@ def test_an_earlier_result_reads_after_a_reload(spark, odd):
 
 def test_a_busy_key_is_written_by_several_tasks(spark, scratch_dir):
     rows = spark.range(4000).select(F.lit("U7").alias("user_id"), F.col("id").alias("at"))
-    stored = write_clustered(rows, "busy_key", os.path.join(scratch_dir, "busy"), "user_id", "at", buckets=8)
+    stored = write_clustered(rows, "busy_key", os.path.join(scratch_dir, "busy"), "user_id", "at", buckets=8,
+                             file_rows=1000)
     files = stored.groupBy(F.input_file_name()).count().collect()
     assert len(files) == 4 and max(r["count"] for r in files) < 1200
 
 
+def test_a_failed_rewrite_leaves_the_clustered_table(spark, scratch_dir):
+    def write(rows):
+        return write_clustered(rows, "rewritten", os.path.join(scratch_dir, "t"), "id", "at", buckets=2)
+    write(spark.range(9).withColumn("at", F.col("id")))
+    with pytest.raises(Exception, match="stop"):
+        write(spark.range(5).withColumn("at", F.when(F.col("id") == 4, F.raise_error(F.lit("stop")).cast("long")).otherwise(1)))
+    assert spark.table("rewritten").count() == 9
+    assert write(spark.range(3).withColumn("at", F.col("id"))).count() == 3
+
+
 def test_ring_of_senders_by_hand(spark, scratch_dir):
     """The payments are made up: ten senders within a week, one of them too early to count."""
     week = 7 * DAY

@@ -1,6 +1,11 @@
 """Physical plans: no nested-loop or Cartesian joins, no Python UDFs, filters and
 column pruning reach the Parquet scan, bucketed tables skip the window shuffle."""
 
+import os
+
+from pyspark.sql import functions as F
+
+from ledgerlens.operators.timeline import BUCKET, GROUP, default_bucket_seconds, spread
 from ledgerlens.plans import adhoc, audit, features, spam
 
 
@@ -37,3 +42,24 @@ def test_audit_reads_transfers_five_times(spark, odd):
     files = [line for line in plan(audit.audit_payments(spark, odd)).splitlines()
              if "FileScan" in line and "transfers.parquet" in line]
     assert 0 < len(files) <= 5
+
+
+def scans_of_transfers(df) -> int:
+    return sum("FileScan" in line and "transfers.parquet" in line for line in plan(df).splitlines())
+
+
+def test_features_read_transfers_a_few_times(spark, odd):
+    """What recipients received is counted and stored first, in one scan more."""
+    txns, recipients = features.transactions(spark, odd), features.recipients(spark, odd)
+    assert 0 < scans_of_transfers(features.recipient_frame(txns, recipients)) + 1 <= 4
+    table = features.feature_table_frame(txns, features.logins(spark, odd), features.users(spark, odd), recipients,
+                                         features.transaction_rows(spark, odd))
+    assert 0 < scans_of_transfers(table) + 1 <= 6
+
+
+def test_no_bucket_holds_many_logins(spark):
+    """The attacked account has a tenth of all logins; its busiest bucket must stay small."""
+    logins = features.logins(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    bucketed = spread(logins.where("login_epoch is not null"), "user_id", "login_epoch", default_bucket_seconds(43200))
+    largest = bucketed.groupBy(GROUP, BUCKET).count().agg(F.max("count")).first()[0]
+    assert largest <= 0.001 * logins.count()
