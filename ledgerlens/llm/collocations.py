@@ -12,7 +12,7 @@ from ledgerlens.llm.phrase_counts import Automaton, group_of, split_words
 from ledgerlens.session import pinned
 
 # Bytes of text that one automaton is built from, and that share one group of phrases.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 6 << 20
 GROUP_BYTES = 12 << 20
 # Arcs of received automata that wait to be joined.
 WAITING = 1_500_000
@@ -31,10 +31,9 @@ def _shards(longest: int, groups: int, shard_bytes: int):
 
         def packed():
             for lang, found in texts.items():
-                rows = [(g, a.pack()) for g, a in Automaton.of_words(split_words(found), longest).split(groups)]
-                for g, data in rows:
-                    yield pa.record_batch([pa.array([lang]), pa.array([g], pa.int32()), pa.array([data], pa.binary())],
-                                          ["lang", "part", "automaton"])
+                for group, part in Automaton.of_words(split_words(found), longest).split(groups):
+                    yield pa.record_batch([pa.array([lang]), pa.array([group], pa.int32()),
+                                           pa.array([part.pack()], pa.binary())], ["lang", "part", "automaton"])
 
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import pickle
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,6 +43,12 @@ def _sorted_ids(words: pa.Array) -> tuple[list[bytes], np.ndarray]:
     return coded.dictionary.take(pa.array(order)).to_pylist(), place[coded.indices.to_numpy()]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted values, each once.  Faster here than ``np.unique``, which hashes them."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
 def _mix(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (prefix ^ word) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(7)
 
@@ -105,7 +112,7 @@ class Automaton:
     def _keep(self, kept: list[np.ndarray]) -> "Automaton":
         """The arcs marked in ``kept``, which has the start of every marked phrase too."""
         arcs, place = [], np.zeros(1, np.int64)
-        used = np.unique(np.concatenate([a[1][k] for a, k in zip(self.arcs, kept)]))
+        used = _distinct(np.concatenate([a[1][k] for a, k in zip(self.arcs, kept)]))
         for (parent, label, count), keep in zip(self.arcs, kept):
             arcs.append((place[parent[keep]], np.searchsorted(used, label[keep]), count[keep]))
             place = np.cumsum(keep) - 1
@@ -118,8 +125,8 @@ class Automaton:
             kept[d - 1][self.arcs[d][0][kept[d]]] = True
         return self._keep(kept)
 
-    def split(self, groups: int) -> list[tuple[int, "Automaton"]]:
-        """One automaton for each group that has phrases.  The starts of phrases whose own
+    def split(self, groups: int) -> Iterator[tuple[int, "Automaton"]]:
+        """One automaton for each group that has phrases, one after the other.  The starts of phrases whose own
         count is in another group have count 0."""
         v, word = len(self.words), _hashes(self.words)
         own, above = [], np.zeros(1, np.uint64)
@@ -136,22 +143,20 @@ class Automaton:
                 went.append((own[d][node], node))
             else:
                 group, node = went[-1]
-                keys = np.unique(np.concatenate([own[d] * n + np.arange(n), group * n + self.arcs[d + 1][0][node]]))
+                keys = _distinct(np.concatenate([own[d] * n + np.arange(n), group * n + self.arcs[d + 1][0][node]]))
                 went.append((keys // max(n, 1), keys % max(n, 1)))
         went.reverse()
         place = [np.empty(n, np.int64) for n in (1, *map(len, own), len(self.words))]
         place[0][:] = 0
-        found = []
         for g in np.unique(went[0][0]):
             nodes = [node[slice(*np.searchsorted(group, [g, g + 1]))] for group, node in went]
-            used = np.unique(np.concatenate([a[1][at] for a, at in zip(self.arcs, nodes)]))
+            used = _distinct(np.concatenate([a[1][at] for a, at in zip(self.arcs, nodes)]))
             place[-1][used] = np.arange(len(used))
             arcs = []
             for d, ((parent, label, count), at) in enumerate(zip(self.arcs, nodes)):
                 place[d + 1][at] = np.arange(len(at))
                 arcs.append((place[d][parent[at]], place[-1][label[at]], np.where(own[d][at] == g, count[at], 0)))
-            found.append((int(g), Automaton([self.words[i] for i in used], arcs)))
-        return found
+            yield int(g), Automaton([self.words[i] for i in used], arcs)
 
     def phrases(self, least: int = 1) -> list[tuple[list[bytes], int]]:
         """Phrases as lists of words, with their counts."""

@@ -61,7 +61,7 @@ def test_automata_count_join_and_split(texts):
     assert counts(first) == plain_counts(texts[:60])
     whole = Automaton.union([first, Automaton.unpack(second.pack())])
     assert counts(whole) == plain_counts(texts)
-    parts = whole.split(5)
+    parts = list(whole.split(5))
     assert counts(Automaton.union([a for _, a in parts])) == plain_counts(texts)
     assert all(group_of(p, 5) == g for g, a in parts for p, _ in a.phrases())
     assert counts(whole.frequent(9)) == {p: n for p, n in plain_counts(texts).items() if n >= 9}
