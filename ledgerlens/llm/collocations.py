@@ -130,7 +130,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     groups = int(size // group_bytes) + 1
 
     shards = rows.mapInArrow(_shards(longest, groups, shard_bytes), PACKED)
-    joined = pinned(shards.repartition(groups, "lang", "part").sortWithinPartitions("lang", "part")
+    joined = pinned(shards.repartition(4 * groups, "lang", "part").sortWithinPartitions("lang", "part")
                     .mapInArrow(_union(least), "lang string, part int, words long, automaton binary"))
 
     asked = pinned(joined.select("lang", "automaton").repartition(groups).mapInArrow(
