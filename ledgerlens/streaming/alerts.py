@@ -39,8 +39,8 @@ class BurstCounter(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues):
         user, kind, day = key
-        old, ids = (np.array(self.seen.get()[0], np.int64), set(self.seen.get()[1])) if self.seen.exists() \
-            else (np.zeros(0, np.int64), set())
+        seconds, ids = self.seen.get() or ([], [])
+        old, ids = np.array(seconds, np.int64), set(ids)
         new = pd.concat(list(rows))
         new = new[new["event_id"].isna() | ~(new["event_id"].duplicated() | new["event_id"].isin(ids))]
         seconds = np.sort(np.concatenate([old, new["at"].to_numpy(np.int64)]))
