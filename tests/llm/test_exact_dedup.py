@@ -1,9 +1,11 @@
 import hashlib
 from collections import defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlens.llm.exact_dedup import copy_groups, drop_copies
+from ledgerlens.llm.exact_dedup import ENTRY, copy_groups, drop_copies, fold, merge, merged_texts
 
 from .conftest import ODD
 
@@ -44,3 +46,30 @@ def test_a_text_on_a_third_of_the_rows(make_docs):
 def test_empty_table(make_docs):
     assert copy_groups(make_docs([])).count() == 0
     assert drop_copies(make_docs([])).count() == 0
+
+
+def test_runs_merge_in_one_pass_with_few_blocks_held():
+    rng = np.random.default_rng(5)
+    runs = []
+    for _ in range(6):
+        run = np.zeros(20_000, dtype=ENTRY)
+        run["digest"] = rng.integers(0, 2**64, (50_000, 4), dtype=np.uint64)[:20_000]
+        run["digest"][:5000, 0] = 2**63  # one text in a quarter of every run
+        run["digest"][:5000, 1:] = 7
+        run["best"], run["known"], run["rows"] = rng.integers(0, 10**9, 20_000), 1, 1
+        runs.append(fold(run, largest=False))
+        assert len(runs[-1]) == 15_001
+    blocks = sorted((r[i:i + 500] for r in runs for i in range(0, len(r), 500)), key=lambda b: b["digest"][0].tolist())
+    parts = list(merge(blocks, largest=False))
+    assert len(parts) > 5 and max(map(len, parts)) < 20_000
+    assert np.array_equal(np.concatenate(parts), fold(np.concatenate(runs), largest=False))
+    assert np.concatenate(parts)["rows"].max() == 30_000
+
+
+@pytest.mark.parametrize("part_rows", [10**6, 5])
+def test_more_rounds_give_the_same_texts(spark, part_rows):
+    rows = spark.range(0, 4000, numPartitions=7).selectExpr(
+        "unhex(sha2(string(if(id % 3 = 0, 0, id % 1000)), 256)) as digest", "1L as bytes", "id as doc_id")
+    want = rows.groupBy("digest", "bytes").agg(F.max("doc_id"), F.count("doc_id"))
+    found = merged_texts(rows, largest=True, part_rows=part_rows)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
