@@ -19,13 +19,16 @@ IDENTIFIER = r"(?<![A-Za-z0-9+/=])(?:(?:ASIA|ABIA|ACCA)[A-Z0-9]{14,}|GOOG[A-Z0-9
 
 KINDS = ("assign", "access", "hex", "key", "endpoint", "identifier")
 SPAN = "struct<start:int,kind:int,end:int>"
+# Matches whose spans are gathered in one list before it joins those of the text.
+BLOCK = 256
 
 
 def _spans(text: Column, pattern: str, kind: str, keep=Column.isNotNull) -> Column:
     """Spans of the non-overlapping matches, or of those for which ``keep(match)`` holds.
 
     Positions are code points: the text between matches and the matches
-    themselves alternate, and their lengths add up.
+    themselves alternate, and their lengths add up.  Spans are gathered in blocks,
+    as each step copies the list it adds to.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"))
@@ -40,8 +43,16 @@ def _spans(text: Column, pattern: str, kind: str, keep=Column.isNotNull) -> Colu
         return F.struct(end.alias("at"), found.alias("found"))
 
     none = F.array().cast(f"array<{SPAN}>")
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("found")), step,
-                        lambda state: state["found"])
+
+    def block_step(state: Column, block: Column) -> Column:
+        return F.aggregate(block, F.struct(state["at"].alias("at"), none.alias("found")), step, lambda inner: F.struct(
+            inner["at"].alias("at"), F.concat(state["found"], F.array(inner["found"])).alias("found")))
+
+    # The pieces are bound to a name first, so that they are found once and not for every block.
+    blocks = F.flatten(F.transform(F.array(pieces), lambda p: F.transform(
+        F.sequence(F.lit(1), F.size(p), F.lit(BLOCK)), lambda i: F.slice(p, i, BLOCK))))
+    found = F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("found")),
+                        block_step, lambda state: F.flatten(state["found"]))
     return F.when(F.exists(matches, keep), found).otherwise(none)
 
 
@@ -87,7 +98,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     are thus found together, while checksums and ordinary links are left alone.
 
     Null text counts as empty.  Repeated rows give repeated results, null ids
-    included.  Other columns are ignored.
+    included.  Other columns are ignored; an empty table gives an empty result.
     """
     def value(match: Column) -> Column:
         return F.regexp_extract(match, ASSIGNMENT, 2)

@@ -23,11 +23,22 @@ def _masked(text: Column) -> Column:
 
 
 def _lines(rows: DataFrame) -> DataFrame:
-    """The lines of ``rows`` that are not blank, with their tokens and a hash of them."""
+    """The lines of ``rows`` that are not blank, with their tokens and a hash of them in 128 bits."""
     lines = rows.select("key", F.posexplode(F.split("text", "\n")).alias("line", "value"))
     return lines.where(F.col("value").rlike(r"\S")) \
         .select("key", "line", F.split(F.trim("value"), r"\s+").alias("tokens")) \
-        .withColumn("form", F.xxhash64("tokens"))
+        .withColumn("form", F.struct(F.xxhash64("tokens").alias("a"), F.xxhash64(F.lit(1), "tokens").alias("b")))
+
+
+def _without(text: Column, dropped: Column) -> Column:
+    """``text`` without the lines whose numbers are ``dropped``: the stretches between them."""
+    lines = F.split(text, "\n")
+    ends = F.concat(F.array(F.lit(-1)), F.array_sort(dropped), F.array(F.size(lines)))
+    # Both lists are bound to a name first, so that they are made once and not for every stretch.
+    kept = F.transform(F.array(F.struct(lines.alias("lines"), ends.alias("ends"))), lambda x: F.flatten(F.transform(
+        F.sequence(F.lit(1), F.size(x["ends"]) - 1),
+        lambda i: F.slice(x["lines"], F.get(x["ends"], i - 1) + 2, F.get(x["ends"], i) - F.get(x["ends"], i - 1) - 1))))
+    return F.array_join(F.get(kept, F.lit(0)), "\n")
 
 
 def _templates(rows: DataFrame, forms: DataFrame, depth: int, min_docs: int) -> DataFrame:
@@ -113,9 +124,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     dropped = lines.join(recurring, "form").where(~F.col("key.doc_id").eqNullSafe(F.col("keeper"))) \
         .groupBy("key").agg(F.collect_set("line").alias("dropped"))
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("dropped", i))
     return rows.join(dropped, "key", "left").select(
         "doc_id",
-        F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+        F.when(F.col("dropped").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("dropped"))).alias("text"),
         F.size(F.split("text", "\n")).alias("n_lines"),
         F.coalesce(F.array_size("dropped"), F.lit(0)).alias("n_dropped"))
