@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, combinations, pairwise
 
 import numpy as np
 import pandas as pd
@@ -14,16 +14,13 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.components import connected_components
 from ledgerlens.session import pinned
 
-# A tree covers 16 of the 64 bits, so its distances take few values and every
-# possible value can be routed once, on the driver, whatever the table's size.
-BLOCK_BITS = 16
-BLOCKS = 64 // BLOCK_BITS
-VALUES = 1 << BLOCK_BITS
-# Fingerprints that a leaf holds on average, and that a tree is grown from.
+# Fingerprints that a shard holds at most, unless none of its vantage points splits it.
+SHARD_SIZE = 20_000
+# One fingerprint in so many is counted to find the large shards.
+SAMPLE_STEP = 64
+# Fingerprints that a leaf of a tree holds at most, and a shard that needs no tree.
 LEAF_SIZE = 250
-SAMPLE = 20_000
-# Fingerprints of a leaf that one task compares with the leaf's visitors.
-TASK_SIZE = 4_000
+SMALL = 32
 # Shingles counted at once, and fingerprints compared at once, to bound memory.
 CHUNK = 1 << 16
 ROWS = 64
@@ -53,69 +50,28 @@ def simhash(text: bytes, shingle: int) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<i8")[0])
 
 
-class Tree:
-    """A vantage-point tree over all values of one block of bits.
+def agreeing_blocks(max_bits: int) -> list[int]:
+    """Masks of two blocks each, out of ``max_bits`` + 2 blocks of a fingerprint.
 
-    ``home`` is the leaf of each value.  ``shards(values)`` are the leaves where a
-    value within ``reach`` bits may live: a branch is left out when the triangle
-    inequality rules it out, and so is a leaf that holds no value within reach.
+    Two fingerprints that differ in at most ``max_bits`` bits agree under at least one mask.
     """
+    edges = [64 * i // (max_bits + 2) for i in range(max_bits + 3)]
+    blocks = [(1 << end) - (1 << start) for start, end in pairwise(edges)]
+    masks = [a | b for a, b in combinations(blocks, 2)]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
 
-    def __init__(self, sample: np.ndarray, leaves: int, reach: int):
-        every = np.arange(VALUES, dtype=np.uint16)
-        self.home = np.zeros(VALUES, dtype=np.int32)
-        visits, leaf = [], 0
-        todo = [(sample, every, every, max(leaves, 1))]
-        while todo:
-            grown, inside, reaching, size = todo.pop()
-            if size > 1 and len(inside) > 1:
-                known = grown if len(grown) else inside
-                vantage = known[0]
-                # Half of the sample is near; the far side is never empty.
-                radius = min(int(np.median(np.bitwise_count(known ^ vantage))),
-                             int(np.bitwise_count(inside ^ vantage).max()) - 1)
-                split = [np.bitwise_count(x ^ vantage).astype(int) for x in (grown, inside, reaching)]
-                todo.append((grown[split[0] <= radius], inside[split[1] <= radius],
-                             reaching[split[2] <= radius + reach], size // 2))
-                todo.append((grown[split[0] > radius], inside[split[1] > radius],
-                             reaching[split[2] > radius - reach], size - size // 2))
-                continue
-            self.home[inside] = leaf
-            visits.append((reaching, np.full(len(reaching), leaf, dtype=np.int32)))
-            leaf += 1
-        value, shard = (np.concatenate(x) for x in zip(*visits))
-        within = every[np.bitwise_count(every) <= reach]
-        held = np.zeros(len(value), dtype=bool)
-        for flip in within:
-            held |= self.home[value ^ flip] == shard
-        order = np.argsort(value[held], kind="stable")
-        self.shard = shard[held][order]
-        self.first = np.searchsorted(value[held][order], np.arange(VALUES + 1))
-
-    def shards(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``values``, repeated, with the shards that each one visits."""
-        start, many = self.first[values], self.first[values.astype(int) + 1] - self.first[values]
-        row = np.repeat(np.arange(len(values)), many)
-        step = np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many)
-        return row, self.shard[start[row] + step]
-
-
-def _blocks(prints: np.ndarray) -> list[np.ndarray]:
-    return [(prints.view(np.uint64) >> np.uint64(BLOCK_BITS * b) & np.uint64(VALUES - 1)).astype(np.uint16)
-            for b in range(BLOCKS)]
-
-
-def link_shard(prints: np.ndarray, home: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect what lies within ``max_bits`` in one shard.
-
-    Each print that lives in the shard is compared with all that visit it.  Only
-    links that join two groups are kept, so a large group gives as many links as
+
+def link_leaf(prints: np.ndarray, guests: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect what lies within ``max_bits``, from comparing ``prints`` with
+    each other and with ``guests``.
+
+    Only links that join two groups are kept, so a large group gives as many links as
     it has members, not as many as it has pairs.
     """
+    own, prints = len(prints), np.concatenate([prints, guests])
     group = np.arange(len(prints))
-    own = np.flatnonzero(home)
-    for at in range(0, len(own), ROWS):
-        rows = own[at:at + ROWS]
+    for at in range(0, own, ROWS):
+        rows = np.arange(at, min(at + ROWS, own))
         for part in range(0, len(prints), CHUNK):
             near = np.bitwise_count(prints[rows, None] ^ prints[None, part:part + CHUNK]) <= max_bits
             itself = (rows >= part) & (rows < part + CHUNK)
@@ -127,52 +83,138 @@ def link_shard(prints: np.ndarray, home: np.ndarray, max_bits: int) -> tuple[np.
     return prints[linked], prints[group[linked]]
 
 
-def route_prints(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Each ``print`` with every ``shard`` that it visits, and whether it lives there.
+def tree_leaves(prints: np.ndarray, guests: np.ndarray, max_bits: int):
+    """Leaves of a vantage-point tree over ``prints``, each with the guests that may link
+    to it.
 
-    Large families share the values of a block, and a leaf cannot divide one value.
-    So the fingerprints that live in a large leaf are dealt over several shards,
-    and the leaf's visitors go to each of them.
+    A branch holds the fingerprints on one side of a sphere around a vantage point.  By
+    the triangle inequality only those within ``max_bits`` of the sphere can link across
+    it, so only they visit the other side.  A branch that no sphere makes smaller by a
+    tenth is a leaf.
+    """
+    todo = [(prints, guests)]
+    while todo:
+        own, visiting = todo.pop()
+        if len(own) > LEAF_SIZE:
+            away, visitors_away = (np.bitwise_count(x ^ own[0]).astype(int) for x in (own, visiting))
+            far = np.cumsum(np.bincount(away, minlength=65 + max_bits))
+            larger = np.maximum(far[max_bits:], len(own) - far[:len(far) - max_bits])
+            radius = int(larger.argmin())
+            if larger[radius] < 0.9 * len(own):
+                crossing = own[(away > radius) & (away <= radius + max_bits)]
+                todo.append((own[away <= radius],
+                             np.concatenate([crossing, visiting[visitors_away <= radius + max_bits]])))
+                todo.append((own[away > radius], visiting[visitors_away > radius - max_bits]))
+                continue
+        yield own, visiting
+
+
+def link_shards(shard: np.ndarray, prints: np.ndarray, home: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links within each of several whole shards, which lie one after the other."""
+    first = np.flatnonzero(np.append(True, shard[1:] != shard[:-1]))
+    size = np.diff(np.append(first, len(shard)))
+    small = np.repeat(size <= SMALL, size)
+    key, value = shard[small], prints[small]
+    found = []
+    for step in range(1, int(size[size <= SMALL].max(initial=1))):
+        near = (key[step:] == key[:-step]) & (np.bitwise_count(value[step:] ^ value[:-step]) <= max_bits)
+        found.append((value[step:][near], value[:-step][near]))
+    for start, many in zip(first[size > SMALL], size[size > SMALL]):
+        held, own = prints[start:start + many], home[start:start + many]
+        found += [link_leaf(*leaf, max_bits) for leaf in tree_leaves(held[own], held[~own], max_bits)]
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (prints[:0], prints[:0])
+
+
+def whole_shards(batches):
+    """The rows of sorted batches as arrays, cut between shards only."""
+    held = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        cut = int(np.searchsorted(columns[0], columns[0][-1]))
+        if cut or (held and held[-1][0][-1] != columns[0][0]):
+            held.append([c[:cut] for c in columns])
+            yield [np.concatenate(x) for x in zip(*held)]
+            held = []
+        held.append([c[cut:] for c in columns])
+    if held:
+        yield [np.concatenate(x) for x in zip(*held)]
+
+
+def large_shards(rows: DataFrame, max_bits: int) -> DataFrame:
+    """``shard``, estimated ``size``, a ``vantage`` point, and the ``radius`` around it that
+    leaves the smallest larger side, with the size of that side (``left``).
+
+    One print in ``SAMPLE_STEP`` is counted.  The estimate decides how a shard is dealt
+    over tasks, never which fingerprints are compared.
     """
-    n = prints.count()
-    share = min(1.0, SAMPLE / max(n, 1))
-    sample = np.array([r[0] for r in prints.where(
-        F.pmod(F.xxhash64("print"), F.lit(1 << 30)) < int(share * (1 << 30))).collect()], dtype=np.int64)
-    leaves = min(VALUES, -(-n // LEAF_SIZE))
-    trees = [Tree(values, leaves, max_bits // BLOCKS) for values in _blocks(sample)]
-    held = [np.bincount(tree.home[values], minlength=tree.home.max() + 1) * (n / max(len(sample), 1))
-            for tree, values in zip(trees, _blocks(sample))]
-    parts = [np.maximum(np.ceil(x / TASK_SIZE), 1).astype(int) for x in held]
-
-    def route(batches):
-        for batch in batches:
-            found = batch.column(0).to_numpy()
-            # Members of a family differ in few bits, so their parts come from a product of all bits.
-            deal = (found.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(int)
-            for block, (tree, values) in enumerate(zip(trees, _blocks(found))):
-                row, shard = tree.shards(values)
-                many = parts[block][shard]
-                part = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-                row, shard, many = (np.repeat(x, many) for x in (row, shard, many))
-                home = (tree.home[values[row]] == shard) & (deal[row] % many == part)
-                yield pa.record_batch({"shard": pa.array((part * BLOCKS + block) * VALUES + shard, pa.int64()),
-                                       "print": pa.array(found[row], pa.int64()), "home": pa.array(home)})
-
-    return prints.mapInArrow(route, "shard long, print long, home boolean")
+    counted = rows.where(F.pmod(F.xxhash64("print", F.lit("size")), F.lit(SAMPLE_STEP)) == 0)
+    sizes = counted.groupBy("shard").agg((F.count(F.lit(1)) * SAMPLE_STEP).alias("size"),
+                                         F.min_by("print", F.xxhash64("print", "shard")).alias("vantage")) \
+        .where(F.col("size") > SHARD_SIZE)
+    away = F.bit_count(F.col("print").bitwiseXOR(F.col("vantage")))
+    spheres = counted.join(sizes, "shard").groupBy("shard", "size", "vantage", "home", away.alias("away")) \
+        .agg((F.count(F.lit(1)) * SAMPLE_STEP).alias("n")).groupBy("shard", "size", "vantage") \
+        .agg(F.collect_list(F.struct("away", "home", "n")).alias("spheres"))  # at most 65 distances each
 
+    def total(which):
+        return F.aggregate("spheres", F.lit(0).cast("long"), lambda sum_, s: sum_ + F.when(which(s), s["n"]).otherwise(0))
+
+    sides = F.transform("spheres", lambda at: F.struct(
+        F.greatest(total(lambda s: s["away"] <= at["away"] + max_bits),
+                   total(lambda s: s["away"] > at["away"] - F.when(s["home"], 0).otherwise(max_bits))).alias("left"),
+        at["away"].alias("radius")))
+    return spheres.withColumn("best", F.array_min(sides)).select("shard", "size", "vantage", "best.*")
 
-def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect all distinct ``print`` values within ``max_bits``.
 
-    Two fingerprints within ``max_bits`` differ by at most a quarter of them in one
-    of the four blocks.  So each block has a vantage-point tree that is searched
-    with that smaller reach, and whole fingerprints are compared in its shards.
+def route_prints(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Each ``print`` with every ``shard`` that it visits, and whether it lives there.
+
+    A shard holds the fingerprints that agree in two blocks.  A large one is split by
+    distance to a vantage point, again and again, and only fingerprints near the boundary
+    visit the other side.  What no vantage point splits is dealt over several shards
+    that all its fingerprints visit.
     """
-    def link(shard: pa.Table) -> pa.Table:
-        a, b = link_shard(shard["print"].to_numpy(), shard["home"].to_numpy(), max_bits)
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    keys = [F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(mask).cast("long")))
+            for i, mask in enumerate(agreeing_blocks(max_bits))]
+    rows = prints.select(F.explode(F.array(*keys)).alias("shard"), "print", F.lit(True).alias("home"))
+    home, radius = F.col("home"), F.col("radius")
+    away = F.bit_count(F.col("print").bitwiseXOR(F.col("vantage")))
+    while True:
+        large = pinned(large_shards(rows, max_bits))
+        if large.isEmpty():
+            return rows
+        splits = large.where(F.col("left") < 0.9 * F.col("size"))
+        last = splits.isEmpty()
+        if last:
+            parts = F.ceil(F.col("size") / SHARD_SIZE)
+            mine = F.pmod(F.xxhash64("print", F.lit("part")), parts)
+            moves = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda part: F.struct(
+                F.xxhash64("shard", part).alias("shard"), (home & (mine == part)).alias("home")))
+        else:
+            near = F.struct(F.xxhash64("shard", F.lit("near")).alias("shard"), (home & (away <= radius)).alias("home"))
+            far = F.struct(F.xxhash64("shard", F.lit("far")).alias("shard"), home.alias("home"))
+            moves = F.array_compact(F.array(F.when(away <= radius + max_bits, near),
+                                            F.when(away > F.when(home, radius).otherwise(radius - max_bits), far)))
+        stays = F.array(F.struct("shard", "home"))
+        rows = rows.join(large if last else splits, "shard", "left") \
+            .select("print", F.explode(F.when(F.col("size").isNull(), stays).otherwise(moves)).alias("to")) \
+            .select("to.shard", "print", "to.home")
+        if last:
+            return rows
+        rows = pinned(rows)
+
 
-    return route_prints(prints, max_bits).groupBy("shard").applyInArrow(link, "a long, b long").distinct()
+def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect all distinct ``print`` values within ``max_bits``."""
+    def link(batches):
+        for rows in whole_shards(batches):
+            a, b = link_shards(*rows, max_bits)
+            yield pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return route_prints(prints, max_bits).repartition("shard").sortWithinPartitions("shard") \
+        .mapInArrow(link, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id",

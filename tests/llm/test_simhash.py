@@ -4,8 +4,11 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from ledgerlens.llm.simhash import TASK_SIZE, drop_near_duplicates, near_duplicates, near_links, route_prints, simhash
+from ledgerlens.llm import simhash as simhash_module
+from ledgerlens.llm.simhash import (drop_near_duplicates, near_duplicates, near_links, route_prints, simhash,
+                                    tree_leaves)
 from ledgerlens.operators.components import connected_components
 
 from .conftest import ODD
@@ -38,17 +41,23 @@ def test_fingerprint_matches_definition():
             assert simhash((text or "").encode(), 4) % 2**64 == plain_simhash(text)
 
 
-@pytest.mark.parametrize("task_size", [TASK_SIZE, 20])
-def test_search_finds_every_link(spark, monkeypatch, task_size):
-    monkeypatch.setattr("ledgerlens.llm.simhash.TASK_SIZE", task_size)
-    rng = random.Random(3)
-    prints = {rng.getrandbits(64) for _ in range(1500)}
+def family_and_strangers(rng, strangers):
+    prints = {rng.getrandbits(64) for _ in range(strangers)}
     for p in list(prints)[:300]:  # chains of prints up to 4 bits apart, and some 5 bits apart
         for _ in range(3):
             for b in rng.sample(range(64), rng.randint(1, 5)):
                 p ^= 1 << b
             prints.add(p)
-    values = np.array(sorted(prints), dtype=np.uint64).view(np.int64)
+    centre = rng.getrandbits(64)
+    prints |= {centre ^ rng.getrandbits(12) << 50 for _ in range(900)}
+    return np.array(sorted(prints), dtype=np.uint64).view(np.int64)
+
+
+@pytest.mark.parametrize("shard_size", [simhash_module.SHARD_SIZE, 200])
+def test_search_finds_every_link(spark, monkeypatch, shard_size):
+    for name, value in {"SHARD_SIZE": shard_size, "SAMPLE_STEP": 1, "LEAF_SIZE": 20, "SMALL": 8}.items():
+        monkeypatch.setattr(simhash_module, name, value)
+    values = family_and_strangers(random.Random(3), 1500)
     near = np.argwhere(np.bitwise_count(values[:, None] ^ values[None, :]) <= 4)
     want = components(values.tolist(), [(int(values[a]), int(values[b])) for a, b in near if a < b])
     links = near_links(spark.createDataFrame([(v,) for v in values.tolist()], "print long"), 4)
@@ -58,10 +67,37 @@ def test_search_finds_every_link(spark, monkeypatch, task_size):
     assert {v: roots.get(v, v) for v in values.tolist()} == want
 
 
-def test_large_families_are_dealt_over_shards(spark):
-    family = spark.range(30_000).selectExpr("id as print")  # the same value in three of four blocks
+def groups_far_apart(rng, groups, members):
+    """Groups whose members differ in the lowest 10 bits, with the highest 22 bits shared by all."""
+    centres = [rng.getrandbits(42) for _ in range(groups)]
+    return np.array([c ^ v for c in centres for v in rng.sample(range(1024), members)], dtype=np.int64)
+
+
+def test_triangle_bound_keeps_leaves_small():
+    prints = groups_far_apart(random.Random(5), 12, 300)
+    leaves = list(tree_leaves(prints, prints[:0], 4))
+    compared = sum(len(own) * (len(own) + len(guests)) for own, guests in leaves)
+    assert sorted(np.concatenate([own for own, _ in leaves])) == sorted(prints)
+    assert compared < len(prints) ** 2 / 4
+
+
+def test_large_shards_are_split_at_vantage_points(spark, monkeypatch):
+    monkeypatch.setattr(simhash_module, "SHARD_SIZE", 1000)
+    monkeypatch.setattr(simhash_module, "SAMPLE_STEP", 1)
+    prints = groups_far_apart(random.Random(5), 12, 300)
+    rows = route_prints(spark.createDataFrame([(v,) for v in prints.tolist()], "print long"), 4)
+    sizes = rows.groupBy("shard").agg(F.count_if("home").alias("home"), F.count(F.lit(1)).alias("all")).collect()
+    assert sum(r["home"] for r in sizes) == 15 * len(prints)
+    assert max(r["all"] for r in sizes) <= 1000
+    # Without the triangle bound every split would send all fingerprints to both sides.
+    assert sum(r["all"] for r in sizes) < 2 * 15 * len(prints)
+
+
+def test_a_dense_family_is_dealt_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(simhash_module, "SHARD_SIZE", 1000)
+    family = spark.range(4096).selectExpr("id as print")
     homes = [r["count"] for r in route_prints(family, 4).where("home").groupBy("shard").count().collect()]
-    assert sum(homes) == 4 * 30_000 and max(homes) < 1.5 * TASK_SIZE
+    assert sum(homes) == 15 * 4096 and max(homes) < 1500
 
 
 def test_components_of_a_long_path(spark):
