@@ -84,13 +84,14 @@ def test_triangle_bound_keeps_leaves_small():
 def test_large_shards_are_split_at_vantage_points(spark, monkeypatch):
     monkeypatch.setattr(simhash_module, "SHARD_SIZE", 1000)
     monkeypatch.setattr(simhash_module, "SAMPLE_STEP", 1)
-    prints = groups_far_apart(random.Random(5), 12, 300)
-    rows = route_prints(spark.createDataFrame([(v,) for v in prints.tolist()], "print long"), 4)
+    centres = [0, 0x0000FFFF, 0x00FF00FF, 0x0F0F0F0F]  # 16 bits apart
+    prints = [(c << 10 | v,) for c in centres for v in range(900)]
+    rows = route_prints(spark.createDataFrame(prints, "print long"), 4)
     sizes = rows.groupBy("shard").agg(F.count_if("home").alias("home"), F.count(F.lit(1)).alias("all")).collect()
-    assert sum(r["home"] for r in sizes) == 15 * len(prints)
     assert max(r["all"] for r in sizes) <= 1000
+    assert sum(r["home"] for r in sizes) == 15 * len(prints)
     # Without the triangle bound every split would send all fingerprints to both sides.
-    assert sum(r["all"] for r in sizes) < 2 * 15 * len(prints)
+    assert sum(r["all"] for r in sizes) < 1.2 * 15 * len(prints)
 
 
 def test_a_dense_family_is_dealt_over_shards(spark, monkeypatch):
