@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens import schemas
 from ledgerlens.functions.predicates import ip_country
 from ledgerlens.functions.time import event_date, event_hour, epoch_seconds, parse_ts
+from ledgerlens.session import pinned
 from ledgerlens.sources.store import TableStore
 from ledgerlens.sources.tables import read_table
 
@@ -130,6 +131,49 @@ def load_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored
 
 
+def check_transactions(transfers: DataFrame, app_users: DataFrame, recipients: DataFrame) -> DataFrame:
+    """Raw transfers, one row per transaction_id, with ``reasons``: the names of the rules
+    that the row breaks, sorted.
+
+    The rules are those that the audit counts, and that ``created_ts`` names a time.  Being
+    older than the recipient's account is common and breaks none.
+    """
+    from ledgerlens.plans.audit import row_rules
+    rules = {}
+    for (family, check), broken in row_rules("transfers").items():
+        if family == "null_counts":
+            rules[f"null {check.partition('.')[2]}"] = broken
+        elif family != "table_row_counts":
+            rules[check] = broken
+    at = parse_ts("created_ts", strict=False)
+    rules |= {"created_ts unreadable": F.col("created_ts").isNotNull() & at.isNull(),
+              "transfers.user_id not in app_users": F.col("_user").isNull(),
+              "transfers.recipient_id not in recipients": F.col("_recipient").isNull(),
+              "transaction before user signup": at < F.col("_signup")}
+    users = app_users.groupBy(F.col("user_id").alias("_user")).agg(F.max(parse_ts("signup_ts", strict=False)).alias("_signup"))
+    known = recipients.select(F.col("recipient_id").alias("_recipient")).distinct()
+    rows = distinct_transactions(transfers)
+    return (rows.join(users, rows["user_id"] == users["_user"], "left")
+            .join(known, rows["recipient_id"] == known["_recipient"], "left")
+            .withColumn("reasons", F.array_sort(F.array_compact(F.array(*[F.when(broken, name) for name, broken in rules.items()]))))
+            .select(*transfers.columns, "reasons"))
+
+
+def quarantine_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store clean transfers in the typed ``transactions`` table and the others, raw, with
+    their reasons, in ``quarantined_transfers``.
+
+    Returns ``transaction_id``, ``quarantined`` and ``reasons`` of every transaction.  Both
+    tables switch to their new contents together, and no row can fail the load.
+    """
+    tested = pinned(check_transactions(*[read_table(spark, source_dir, t) for t in ("transfers", "app_users", "recipients")]))
+    broken = F.size("reasons") > 0
+    TableStore.default(spark).write_all({
+        "transactions": derive_transaction_columns(tested.where(~broken)),
+        "quarantined_transfers": tested.where(broken)})
+    return tested.select("transaction_id", broken.alias("quarantined"), "reasons")
+
+
 def load_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole load: type and store users, recipients, login_events, transactions.
 
