@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
+import io
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from ledgerlens.functions.time import text_epoch
 from ledgerlens.operators.timeline import DAY, GROUP, sessions
 from ledgerlens.streaming.jobs import stream_home, table_stream
 
 NOTICE = "user_id string, kind string, at long, events long"
+EVENT = ["user_id", "kind", "event_id", "at"]
+# The senders of a day are kept in so many parts.
+PARTS = 64
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def events_within(seconds: np.ndarray, window: int) -> np.ndarray:
-    """For each of the sorted ``seconds``, how many of them lie in the ``window`` up to it."""
-    return np.searchsorted(seconds, seconds, "right") - np.searchsorted(seconds, seconds - window, "left")
+def events_within(seconds: np.ndarray, ends: np.ndarray, window: int) -> np.ndarray:
+    """For each of ``ends``, how many of the sorted ``seconds`` lie in the ``window`` up to it."""
+    return np.searchsorted(seconds, ends, "right") - np.searchsorted(seconds, ends - window, "left")
 
 
 class BurstCounter(StatefulProcessor):
-    """Keeps the seconds of one sender's events of one kind and day, and gives notice of each
-    second that ends a burst, again whenever late events make the burst larger.
+    """Keeps the events of many senders' day together, and gives notice of each second that ends
+    a burst, again whenever late events make the burst larger.
 
     The day's state also has the events of the ``window`` before it.  An event with an id
     counts once.
@@ -34,21 +38,26 @@ class BurstCounter(StatefulProcessor):
         self.least, self.window = least, window
 
     def init(self, handle) -> None:
-        self.seen = handle.getValueState("seen", StructType([
-            StructField("seconds", ArrayType(LongType())), StructField("ids", ArrayType(StringType()))]))
+        self.seen = handle.getValueState("seen", "events binary")
 
     def handleInputRows(self, key, rows, timerValues):
-        user, kind, day = key
-        seconds, ids = self.seen.get() or ([], [])
-        old, ids = np.array(seconds, np.int64), set(ids)
-        new = pd.concat(list(rows))
-        new = new[new["event_id"].isna() | ~(new["event_id"].duplicated() | new["event_id"].isin(ids))]
-        seconds = np.sort(np.concatenate([old, new["at"].to_numpy(np.int64)]))
-        self.seen.update(([int(s) for s in seconds], [*ids, *new["event_id"].dropna()]))
-        before = dict(zip(old.tolist(), events_within(old, self.window).tolist()))
-        told = {at: n for at, n in zip(seconds.tolist(), events_within(seconds, self.window).tolist())
-                if n >= self.least and at // DAY == day and n > before.get(at, 0)}
-        yield pd.DataFrame({"user_id": user, "kind": kind, "at": list(told), "events": list(told.values())})
+        day, _ = key
+        state = self.seen.get()
+        old = pd.read_feather(io.BytesIO(state[0])) if state else None
+        events = pd.concat([old, *(r[EVENT] for r in rows)], ignore_index=True)
+        copies = events["event_id"].notna() & events.duplicated(["user_id", "kind", "event_id"])
+        late = events.index >= (0 if old is None else len(old))
+        late, events = late[~copies], events[~copies].reset_index(drop=True)
+        if late.any():
+            stored = io.BytesIO()
+            events.to_feather(stored)
+            self.seen.update((stored.getvalue(),))
+        # One line of seconds for all senders, each so far from the next that no window reaches both.
+        line = events.groupby(["user_id", "kind"], sort=False).ngroup().to_numpy(np.int64) * (DAY + 2 * self.window) \
+            + events["at"].to_numpy(np.int64) - (day * DAY - self.window)
+        counts, before = (events_within(np.sort(seconds), line, self.window) for seconds in (line, line[~late]))
+        told = events[(counts >= self.least) & (counts > before) & (events["at"] // DAY == day)]
+        yield told[["user_id", "kind", "at"]].assign(events=counts[told.index]).drop_duplicates()
 
     def close(self) -> None:
         pass
@@ -72,14 +81,16 @@ def start_payment_alerts(spark: SparkSession, source_dir: str, notices: str, che
 
     Each micro-batch writes its notices when it ends, exactly once; a restart goes on where
     the last run stopped.  Late rows count in full, whatever their age, so the state of old
-    days is kept (in RocksDB, below ``checkpoint``).  A busy sender's days are spread over
-    the tasks.
+    days is kept (in RocksDB, below ``checkpoint``).  The senders of a day share ``PARTS``
+    states, so few of them are opened however many senders there are, and a busy sender's
+    days are spread over the tasks.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     events = payment_events(table_stream(spark, source_dir, "transfers", max_files_per_trigger),
                             table_stream(spark, source_dir, "login_events", max_files_per_trigger))
     days = F.array_distinct(F.array(F.floor(F.col("at") / DAY), F.floor((F.col("at") + window_seconds) / DAY)))
-    found = events.withColumn("day", F.explode(days)).groupBy("user_id", "kind", "day").transformWithStateInPandas(
+    events = events.select("*", F.explode(days).alias("day"), F.pmod(F.xxhash64("user_id"), F.lit(PARTS)).alias("part"))
+    found = events.groupBy("day", "part").transformWithStateInPandas(
         BurstCounter(least, window_seconds), NOTICE, "Append", "None")
     found.writeStream.format("parquet").option("path", notices).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start().awaitTermination()

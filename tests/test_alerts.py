@@ -2,7 +2,9 @@
 
 import os
 from collections import defaultdict
+from types import SimpleNamespace
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import text_epoch
@@ -65,3 +67,17 @@ def test_alerts_by_hand(spark, scratch_dir):
     assert sorted(map(tuple, alerts.live_payment_alerts(spark, source).collect())) == [
         ("U1", "transfers", day + 2, day + 2, 5), ("U2", "failed_logins", 100, 7300, 6)]
     assert alerts.live_payment_alerts(spark, source).count() == 2
+
+
+def test_senders_of_a_day_share_one_state():
+    """Made-up events: a call counts 1,000 senders apart, and a late one adds to a single sender."""
+    kept = []
+    value = SimpleNamespace(get=lambda: kept[-1] if kept else None, update=kept.append)
+    counter = alerts.BurstCounter(3, 3600)
+    counter.init(SimpleNamespace(getValueState=lambda *_: value))
+    events = pd.DataFrame([(f"U{u}", "transfers", f"T{u}-{i}", i) for u in range(1000) for i in range(2 + u % 2)],
+                          columns=alerts.EVENT)
+    late = pd.DataFrame([("U0", "transfers", "T0-9", 9), ("U1", "transfers", "T1-0", 0)], columns=alerts.EVENT)
+    told = [pd.concat(counter.handleInputRows((0, 5), iter([rows]), None)) for rows in (events, late)]
+    assert sorted(told[0]["user_id"]) == sorted(f"U{u}" for u in range(1, 1000, 2)) and set(told[0]["events"]) == {3}
+    assert told[1].to_numpy().tolist() == [["U0", "transfers", 9, 3]] and len(kept) == 2
