@@ -6,19 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when ``a`` and ``b`` hold the same rows, repeats counted.
+def differences(a: DataFrame, b: DataFrame) -> DataFrame:
+    """``forth`` and ``back``, 128 bits that tell rows apart, and ``n``: how many more times
+    ``a`` holds the row than ``b``.  Only these are shuffled, however wide the rows are."""
+    def counted(df: DataFrame, n: int) -> DataFrame:
+        columns = [F.col(f.name).cast(f.dataType) for f in a.schema.fields]
+        values = [v for c in columns for v in (c, c.isNull())]
+        return df.select(F.xxhash64(*values).alias("forth"), F.xxhash64(*reversed(values)).alias("back"), F.lit(n).alias("n"))
+    return counted(a, 1).union(counted(b, -1)).groupBy("forth", "back").agg(F.sum("n").alias("n")).where("n != 0")
+
 
-    Rows are counted per distinct value on each side (a map-side combining
-    aggregate) and the two count tables are joined null-safely.
-    """
-    cols = a.columns
-    ca = a.groupBy(*cols).agg(F.count(F.lit(1)).alias("_na"))
-    cb = b.select(cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_nb"))
-    cond = None
-    for c in cols:
-        term = ca[c].eqNullSafe(cb[c])
-        cond = term if cond is None else cond & term
-    joined = ca.join(cb, cond, "full_outer")
-    return joined.where(~F.coalesce(F.col("_na"), F.lit(0)).eqNullSafe(
-        F.coalesce(F.col("_nb"), F.lit(0)))).limit(1).count() == 0
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """True when ``a`` and ``b`` hold the same rows, repeats counted."""
+    return differences(a, b).isEmpty()

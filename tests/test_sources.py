@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
-from ledgerlens.operators.compare import same_rows
+from ledgerlens.operators.compare import differences, same_rows
 from ledgerlens.plans import ingest
 from ledgerlens.sources.csv import read_csv, read_messages
 from ledgerlens.sources.store import append_by_name, compact_merged, merge_by_key, read_merged
@@ -135,3 +135,11 @@ def test_load_replaces_and_fails_before_replacing(spark, odd, scratch_dir):
         ingest.load_payments(spark, bad)
     from ledgerlens.sources.store import TableStore
     assert TableStore.default(spark).read("transactions").count() == 15000
+
+
+def test_rows_are_compared_with_their_repeats_and_nulls(spark):
+    a, b, c = [spark.createDataFrame(rows, "x string, y string, z double") for rows in (
+        [("a", None, 0.0), ("a", None, 0.0), ("b", "c", 1.0)], [("a", None, -0.0), ("b", "c", 1.0), ("a", None, 0.0)],
+        [(None, "a", 0.0), ("a", None, 0.0), ("b", "c", 1.0)])]
+    assert same_rows(a, b) and not same_rows(a, c) and not same_rows(a, a.distinct())
+    assert sorted(r["n"] for r in differences(a, c).collect()) == [-1, 1]
