@@ -246,8 +246,8 @@ def write_clustered_events(spark: SparkSession, source_dir: str, buckets: int |
     check_timestamps({"login_events": raw_logins, "transfers": raw_transfers})
     write_clustered(type_login_events(raw_logins), "login_events_by_user",
                     store.path("login_events_by_user"), "user_id", "login_epoch", buckets)
-    txns = type_transactions(raw_transfers)
-    write_clustered(txns, "transactions_by_recipient", store.path("transactions_by_recipient"),
+    by_user = write_clustered(type_transactions(raw_transfers), "transactions_by_user",
+                              store.path("transactions_by_user"), "user_id", "created_epoch", buckets)
+    write_clustered(by_user, "transactions_by_recipient", store.path("transactions_by_recipient"),
                     "recipient_id", "created_epoch", buckets)
-    return write_clustered(txns, "transactions_by_user", store.path("transactions_by_user"),
-                           "user_id", "created_epoch", buckets)
+    return by_user

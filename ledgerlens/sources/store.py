@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerlens.session import hadoop_path, store_root
+from ledgerlens.session import hadoop_path, pinned, store_root
 
 # Rows that a bucket of a clustered table holds on average.
 ROWS_PER_BUCKET = 1_000_000
@@ -163,9 +163,11 @@ def write_clustered(df: DataFrame, table: str, path: str, key: str, time_col: st
     a failed write leaves the earlier contents; drop old versions when no job reads them.
     """
     spark = df.sparkSession
+    sizes = pinned(df.groupBy(F.col(key).alias("_busy")).agg(F.count(F.lit(1)).alias("_rows")))
     if buckets is None:
-        buckets = max(8, -(-df.count() // ROWS_PER_BUCKET))
-    busy = df.groupBy(F.col(key).alias("_busy")).agg(F.ceil(F.count(F.lit(1)) / file_rows).alias("_files")).where("_files > 1")
+        buckets = max(8, -(-(sizes.agg(F.sum("_rows")).first()[0] or 0) // ROWS_PER_BUCKET))
+    # There is at most one such key in file_rows rows, so the rows need no shuffle to meet them.
+    busy = F.broadcast(sizes.select("_busy", F.ceil(F.col("_rows") / file_rows).alias("_files")).where("_files > 1"))
     part = F.pmod(F.xxhash64(time_col), F.coalesce("_files", F.lit(1)))
     version = new_version(path)
     name = f"{table}_{version.rpartition('=')[2]}"

@@ -90,3 +90,19 @@ def test_ring_of_senders_by_hand(spark, scratch_dir):
     found = sorted(tuple(r) for r in mule_ring_candidates(spark, src).collect())
     assert found == [("R1", 10, 1009, "D6", 2), ("R1", 10, 1009, "shared", 3)]
     assert mule_ring_candidates(spark, src, min_senders=11).count() == 0
+
+
+def test_clustering_shuffles_the_rows_once(spark, scratch_dir, monkeypatch):
+    """Without broadcasts of their own accord, the keys with many rows still need no shuffle join."""
+    frame = type(spark.range(1))
+    plans, write = [], frame.write.fget
+    monkeypatch.setattr(frame, "write", property(
+        lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df)))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        write_clustered(spark.range(50).selectExpr("id % 3 AS user_id", "id AS at"), "dealt_once",
+                        os.path.join(scratch_dir, "once"), "user_id", "at", file_rows=10)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in plans[-1] and spark.table("dealt_once").count() == 50
