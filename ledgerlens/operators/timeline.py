@@ -33,6 +33,8 @@ BUCKET = "_tl_bucket"
 PRIMARY = "_tl_primary"
 
 DAY = 86400
+# Rows of one key that a single task takes; only keys with more need buckets.
+BUSY_ROWS = 200_000
 
 
 def default_bucket_seconds(lookback_seconds: int) -> int:
@@ -46,6 +48,16 @@ def group_key(key: Column) -> Column:
                     F.coalesce(key.cast("string"), F.lit("")))
 
 
+def busy_keys(rows: DataFrame, key: str, most: int = BUSY_ROWS) -> list[int]:
+    """Hashes (``xxhash64``) of the keys with more than ``most`` rows.
+
+    A sketch of the 1,000 most frequent keys tells them, so a key near the limit may fall on
+    either side.  Both ways of handling a key must give the same result.
+    """
+    found = rows.agg(F.expr(f"approx_top_k(xxhash64({key}), 1000, 10000)")).first()[0]
+    return [k["item"] for k in found or [] if k["count"] > most]
+
+
 def spread(df: DataFrame, key: str, time: str, bucket_seconds: int,
            lookback_seconds: int = 0, replicate: Column | None = None) -> DataFrame:
     """Assign (group, bucket) and add context copies.

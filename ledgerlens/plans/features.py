@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.timeline import BUSY_ROWS, busy_keys
 from ledgerlens.plans.ingest import (derive_transaction_columns, type_login_events, type_recipients,
                                      type_transactions, type_users)
 from ledgerlens.plans.timelines import (context_flags as add_context_flags, last_login_mismatch,
-                                        new_device_flags, recipient_age, recipient_timeline,
+                                        new_device_flags, recipient_age, recipient_history, recipient_timeline,
                                         residence_mismatch as add_residence_mismatch,
                                         sender_timeline)
 from ledgerlens.sources.store import TableStore
@@ -239,30 +240,42 @@ def recipient_frame(txns: DataFrame, recipient_rows: DataFrame) -> DataFrame:
     return recipient_age(recipient_timeline(txns, window_seconds=D30), recipient_rows)
 
 
-def sender_frame(txns: DataFrame, login_rows: DataFrame, user_rows: DataFrame,
-                 rows: DataFrame | None = None) -> DataFrame:
-    """``txns`` with all features but those of the recipient; needs the whole history of
-    their senders only."""
-    out = new_device_flags(txns, rows if rows is not None else txns)
-    out = sender_timeline(out, login_rows, velocity_windows=(H1, H12),
-                          failed_login_windows=(H1, H12), prior_average=True,
-                          last_login=True, success_login=True, base=txns)
-    return add_context_flags(add_residence_mismatch(last_login_mismatch(out), user_rows))
+def sender_frame(rows: DataFrame, login_rows: DataFrame, user_rows: DataFrame,
+                 busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """Each transaction with all features but those of the recipient; needs the whole history
+    of their senders only.  ``rows`` may hold exact copies.
+
+    A task takes all rows of a sender, so they are shuffled once.  Only senders with more
+    than ``busy_rows`` are spread over tasks by time.
+    """
+    wanted = dict(velocity_windows=(H1, H12), failed_login_windows=(H1, H12), prior_average=True,
+                  last_login=True, success_login=True)
+    login_rows = login_rows.where(F.col("user_id").isNotNull()) \
+        .withColumn("login_ts", F.lit(None).cast("string"))  # no feature needs the text
+    busy = busy_keys(rows.select("user_id").union(login_rows.select("user_id")), "user_id", busy_rows)
+    is_busy = F.xxhash64("user_id").isin(busy)
+    out = sender_timeline(rows.where(~is_busy), login_rows.where(~is_busy), whole=True, **wanted)
+    out = add_residence_mismatch(last_login_mismatch(out), user_rows)
+    if busy:
+        txns = rows.where(is_busy).dropDuplicates(["transaction_id"])
+        theirs = sender_timeline(new_device_flags(txns, rows.where(is_busy)), login_rows.where(is_busy), **wanted)
+        out = out.unionByName(add_residence_mismatch(last_login_mismatch(theirs), user_rows))
+    return add_context_flags(out)
 
 
 def feature_table_frame(txns: DataFrame, login_rows: DataFrame, user_rows: DataFrame,
-                        recipient_rows: DataFrame, rows: DataFrame | None = None) -> DataFrame:
-    """All features, chained: device flags, the sender time line (transactions
-    and logins together), the sender's own columns, then the recipient time line.
-
-    ``txns`` (one row per id) flows through the chain once.  Side branches
-    read only a few columns: the sender carries and the recipient time line read
-    ``txns`` again (its de-duplication then shuffles thin rows), while first device
-    uses read ``rows`` (default ``txns``), which may keep exact copies.
+                        recipient_rows: DataFrame, rows: DataFrame | None = None,
+                        busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """All features: the transactions go once to their senders' and once to their
+    recipients' time lines.
+
+    ``rows`` (default ``txns``) are the same transactions, exact copies allowed.  They need
+    no shuffle to drop copies first, so they are read if given.
     """
-    out = sender_frame(txns, login_rows, user_rows, rows)
-    out = recipient_age(recipient_timeline(out, window_seconds=D30, base=txns), recipient_rows)
-    return out.select(FEATURE_TABLE_COLUMNS)
+    rows = txns if rows is None else rows
+    out = sender_frame(rows, login_rows, user_rows, busy_rows)
+    return recipient_history(out, recipient_rows, window_seconds=D30, base=rows, busy_rows=busy_rows) \
+        .select(FEATURE_TABLE_COLUMNS)
 
 
 def amount_behavior_features(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.predicates import differs
-from ledgerlens.operators.timeline import (BUCKET, DAY, GROUP, PRIMARY, CarrySpec, Frames,
-                                           add_carry, default_bucket_seconds, drop_internal,
+from ledgerlens.operators.timeline import (BUCKET, BUSY_ROWS, DAY, GROUP, PRIMARY, CarrySpec, Frames,
+                                           add_carry, busy_keys, default_bucket_seconds, drop_internal,
                                            group_key, primary_only, spread, totals_before)
 from ledgerlens.session import pinned
 
@@ -39,6 +39,22 @@ def _side_rows(txns: DataFrame, time: str) -> DataFrame:
     return txns.withColumn("_tl_t", F.col(time)).withColumn("_tl_side", F.lit(1))
 
 
+def _whole_timelines(rows: DataFrame) -> DataFrame:
+    """``rows`` of sender time lines, each line in one task and one bucket, without exact
+    copies of transactions and with the ``_first_use`` of each transaction's device.
+
+    Copies are equal in sender, device and time, so they are neighbours there.
+    """
+    uses = Window.partitionBy("user_id", "device_id").orderBy("_tl_o", "transaction_id")
+    is_txn = F.col("_tl_side") == 1
+    return (rows.repartition("user_id")
+            .withColumns({"_before": F.lag("transaction_id").over(uses),
+                          "_first_use": F.min(F.when(is_txn, F.col("_tl_t"))).over(uses)})
+            .where(~is_txn | F.col("_before").isNull() | (F.col("_before") != F.col("transaction_id")))
+            .withColumns({GROUP: F.col("user_id"), BUCKET: F.when(F.col("_tl_t").isNotNull(), F.lit(0)),
+                          PRIMARY: F.lit(True)}).drop("_before"))
+
+
 def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
                     velocity_windows: tuple[int, ...] = (),
                     failed_login_windows: tuple[int, ...] = (),
@@ -46,7 +62,8 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
                     last_login: bool = False,
                     success_login: bool = False,
                     bucket_seconds: int | None = None,
-                    base: DataFrame | None = None) -> DataFrame:
+                    base: DataFrame | None = None,
+                    whole: bool = False) -> DataFrame:
     """Sender features in one pass over the union of transactions and logins.
 
     Adds, as requested:
@@ -70,6 +87,10 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
     columns computed upstream, so that the carry does not recompute them.
     Only its user, time and amount are read, so its de-duplication shuffles
     thin rows.
+
+    With ``whole``, a task takes all rows of a sender, which must not be busy (see
+    ``busy_keys``).  The rows are then shuffled once, without buckets and carries.
+    ``txns`` may hold exact copies, and ``is_new_device`` is added.
     """
     lg = None
     if logins is not None:
@@ -95,7 +116,8 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
         counted = counted | (F.col("_tl_side") == 1)
     if failed_login_windows:
         counted = counted | (F.col("_l_success") == 0)
-    sp = spread(rows, "user_id", "_tl_t", bucket, lookback, replicate=counted)
+    sp = _whole_timelines(rows) if whole else \
+        spread(rows, "user_id", "_tl_t", bucket, lookback, replicate=counted)
     fr = Frames("_tl_o")
     is_txn = F.col("_tl_side") == 1
     is_login = F.col("_tl_side") == 0
@@ -133,7 +155,7 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
         specs.append(CarrySpec("_last_success", "latest", F.when(ok, F.col("_tl_t"))))
 
     out = sp.select("*", *[e.alias(n) for n, e in exprs.items()]).where(F.col(PRIMARY) & is_txn)
-    if specs:
+    if specs and not whole:
         out = add_carry(out, spread(base_rows, "user_id", "_tl_t", bucket), specs)
 
     final: dict[str, Column] = {}
@@ -160,28 +182,17 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
     if success_login:
         final["seconds_since_success_login"] = F.when(
             ~no_time, F.col("created_epoch") - F.col("_last_success"))
+    if whole:
+        final["is_new_device"] = _is_new_device()
     out = out.withColumns(final)
     return drop_internal(out).drop("_tl_t", "_tl_side", "_tl_o", "_l_ts", "_l_country",
-                                   "_l_success", "_pa_sum", "_pa_n", "_last_login", "_last_success")
+                                   "_l_success", "_pa_sum", "_pa_n", "_last_login", "_last_success", "_first_use")
 
 
-def recipient_timeline(txns: DataFrame, *, window_seconds: int | None = 30 * DAY,
-                       distinct_senders: bool = True, bucket_seconds: int = DAY,
-                       base: DataFrame | None = None) -> DataFrame:
-    """Recipient features from the running totals of each recipient's time line.
-
-    * ``recipient_txns_prior_<w>``: other transactions to the same recipient,
-      from any sender, with time in [t-w, t-1].
-    * ``recipient_distinct_senders``: distinct non-null senders among the
-      recipient's transactions at strictly earlier seconds.
-
-    Both depend on the recipient and the second alone, so they are computed on
-    one thin row per recipient and second, stored before it is used.  The trailing count is the running
-    total at t less the one at t-w; a sender counts from its first payment on.
-    A null recipient_id is a group of its own.  ``base`` (default ``txns``) holds
-    the plain transactions that are counted, one row per id.
-    """
-    paid = (base if base is not None else txns).where(F.col("created_epoch").isNotNull()) \
+def _received(txns: DataFrame, window_seconds: int | None, distinct_senders: bool = True,
+              bucket_seconds: int = DAY) -> DataFrame:
+    """``_to``, ``_for`` (a second) and what the recipient had received before it."""
+    paid = txns.where(F.col("created_epoch").isNotNull()) \
         .select(group_key(F.col("recipient_id")).alias(GROUP), F.col("created_epoch").alias("_at"), "user_id")
     none = F.lit(0).cast("long")
     new = F.lit(0)
@@ -199,10 +210,71 @@ def recipient_timeline(txns: DataFrame, *, window_seconds: int | None = 30 * DAY
         values[f"recipient_txns_prior_{window_label(window_seconds)}"] = F.sum(F.col("before__paid") * F.col("_sign"))
     if distinct_senders:
         values["recipient_distinct_senders"] = F.max(F.when(F.col("_sign") == 1, F.col("before__new")))
-    found = totals.groupBy(F.col(GROUP).alias("_to"), "_for").agg(*[v.alias(n) for n, v in values.items()])
+    return totals.groupBy(F.col(GROUP).alias("_to"), "_for").agg(*[v.alias(n) for n, v in values.items()])
+
+
+def recipient_timeline(txns: DataFrame, *, window_seconds: int | None = 30 * DAY,
+                       distinct_senders: bool = True, bucket_seconds: int = DAY,
+                       base: DataFrame | None = None) -> DataFrame:
+    """Recipient features from the running totals of each recipient's time line.
+
+    * ``recipient_txns_prior_<w>``: other transactions to the same recipient,
+      from any sender, with time in [t-w, t-1].
+    * ``recipient_distinct_senders``: distinct non-null senders among the
+      recipient's transactions at strictly earlier seconds.
+
+    Both depend on the recipient and the second alone, so they are computed on
+    one thin row per recipient and second, stored before it is used.  The trailing count is the running
+    total at t less the one at t-w; a sender counts from its first payment on.
+    A null recipient_id is a group of its own.  ``base`` (default ``txns``) holds
+    the plain transactions that are counted, one row per id.
+    """
+    found = _received(base if base is not None else txns, window_seconds, distinct_senders, bucket_seconds)
     out = txns.join(found, (group_key(txns["recipient_id"]) == found["_to"])
                     & (txns["created_epoch"] == found["_for"]), "left").drop("_to", "_for")
-    return out.withColumns({n: F.coalesce(n, none).cast("long") for n in values})
+    return out.withColumns({n: F.coalesce(n, F.lit(0)).cast("long") for n in found.columns[2:]})
+
+
+def recipient_history(txns: DataFrame, recipients: DataFrame, *, window_seconds: int = 30 * DAY,
+                      base: DataFrame | None = None, busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """The columns of ``recipient_timeline`` and ``recipient_age``, with ``txns`` shuffled once.
+
+    A task takes all transactions to a recipient.  Those to a busy one are dealt by their
+    second and get what ``recipient_timeline`` finds for it.  ``base`` (default ``txns``)
+    holds the plain transactions, exact copies allowed.
+    """
+    base = base if base is not None else txns
+    busy = busy_keys(base, "recipient_id", busy_rows)
+    is_busy = F.xxhash64("recipient_id").isin(busy)
+    t, to = F.col("created_epoch"), group_key(F.col("recipient_id"))
+    names = [f"recipient_txns_prior_{window_label(window_seconds)}", "recipient_distinct_senders"]
+
+    rows = txns.withColumns({GROUP: to, BUCKET: F.coalesce(F.when(is_busy, t), F.lit(0))}).repartition(GROUP, BUCKET)
+    turn = F.row_number().over(Window.partitionBy(GROUP, BUCKET, "user_id").orderBy(t.asc_nulls_last()))
+    rows = rows.withColumn("_new", ((turn == 1) & F.col("user_id").isNotNull() & t.isNotNull()).cast("int"))
+    fr = Frames("created_epoch")
+    values = [fr.trailing_count(t.isNotNull(), -window_seconds, -1), fr.prefix(F.sum("_new"), -1)]
+    rows = rows.withColumns(dict(zip(["_paid", "_senders"], values)))
+
+    accounts = recipients.select(to.alias(GROUP), F.lit(0).cast("long").alias(BUCKET), t.alias("_r_created"), is_busy.alias("_busy"))
+    about = accounts.where(~F.col("_busy")).drop("_busy")
+    found = dict.fromkeys(names, F.lit(None))
+    if busy:
+        received = _received(base.where(is_busy).dropDuplicates(["transaction_id"]), window_seconds)
+        few = F.broadcast(accounts.where("_busy").select(F.col(GROUP).alias("_to"), "_r_created"))
+        about = about.unionByName(received.join(few, "_to", "left").withColumnsRenamed({"_to": GROUP, "_for": BUCKET}),
+                                  allowMissingColumns=True)
+        found = {n: F.col(n) for n in names}
+    out = rows.join(about, [GROUP, BUCKET], "left")
+    out = out.withColumns({n: F.when(t.isNull(), F.lit(0)).otherwise(F.coalesce(found[n], F.col(v), F.lit(0))).cast("long")
+                           for n, v in zip(names, ["_paid", "_senders"])})
+    return out.withColumn("recipient_age_seconds", t - F.col("_r_created")) \
+        .drop(GROUP, BUCKET, "_new", "_paid", "_senders", "_r_created")
+
+
+def _is_new_device() -> Column:
+    return F.when(F.col("device_id").isNull(), F.lit(None).cast("boolean")) \
+        .otherwise(~F.coalesce(F.col("_first_use") < F.col("created_epoch"), F.lit(False)))
 
 
 def new_device_flags(txns: DataFrame, base: DataFrame | None = None) -> DataFrame:
@@ -219,9 +291,7 @@ def new_device_flags(txns: DataFrame, base: DataFrame | None = None) -> DataFram
              .withColumnRenamed("user_id", "_fu").withColumnRenamed("device_id", "_fd"))
     joined = txns.join(first, txns["user_id"].eqNullSafe(first["_fu"])
                        & (txns["device_id"] == first["_fd"]), "left")
-    flag = F.when(F.col("device_id").isNull(), F.lit(None).cast("boolean")) \
-        .otherwise(~F.coalesce(F.col("_first_use") < F.col("created_epoch"), F.lit(False)))
-    return joined.withColumn("is_new_device", flag).drop("_fu", "_fd", "_first_use")
+    return joined.withColumn("is_new_device", _is_new_device()).drop("_fu", "_fd", "_first_use")
 
 
 def residence_mismatch(txns: DataFrame, users: DataFrame) -> DataFrame:
@@ -263,6 +333,6 @@ def last_login_mismatch(txns_with_login: DataFrame) -> DataFrame:
     })
 
 
-__all__ = ["sender_timeline", "recipient_timeline", "new_device_flags", "residence_mismatch",
+__all__ = ["sender_timeline", "recipient_timeline", "recipient_history", "new_device_flags", "residence_mismatch",
            "recipient_age", "context_flags", "last_login_mismatch", "window_label",
            "GROUP", "BUCKET"]

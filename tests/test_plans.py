@@ -57,6 +57,15 @@ def test_features_read_transfers_a_few_times(spark, odd):
     assert 0 < scans_of_transfers(table) + 1 <= 6
 
 
+def test_features_shuffle_transactions_twice(spark, odd):
+    """Once to the senders and once to the recipients; users and accounts are shuffled to meet them."""
+    table = features.feature_table_frame(features.transactions(spark, odd), features.logins(spark, odd),
+                                         features.users(spark, odd), features.recipients(spark, odd),
+                                         features.transaction_rows(spark, odd))
+    exchanges = [line for line in plan(table).splitlines() if "Exchange hashpartitioning" in line]
+    assert 0 < len(exchanges) <= 4
+
+
 def test_no_bucket_holds_many_logins(spark):
     """The attacked account has a tenth of all logins; its busiest bucket must stay small."""
     logins = features.logins(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))

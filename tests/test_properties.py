@@ -41,6 +41,10 @@ def collect(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.select(cols).collect())
 
 
+def collect_text(df, cols):
+    return sorted(str(tuple(r)) for r in df.select(cols).collect())
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_bucket_width_does_not_change_results(spark, scratch_dir, seed):
     txns, logins = random_tables(seed)
@@ -80,6 +84,23 @@ def test_later_rows_never_change_earlier_features(spark, scratch_dir):
     assert a == b
 
 
+@pytest.mark.parametrize("busy_rows", [0, 90, 10**6])
+def test_busy_keys_get_the_same_features(spark, scratch_dir, busy_rows):
+    """Whether a key counts as busy changes no feature, nor do exact copies of transfers."""
+    txns, logins = random_tables(4)
+    src = write_source(spark, os.path.join(scratch_dir, "src"), transfers=txns + txns[::3], login_events=logins)
+    tx, lg = features.transactions(spark, src), features.logins(spark, src)
+    out = features.feature_table_frame(tx, lg, features.users(spark, src), features.recipients(spark, src),
+                                       features.transaction_rows(spark, src), busy_rows=busy_rows)
+    groups = [features.amount_behavior_frame(tx).select("transaction_id", *features.AMOUNT_COLUMNS),
+              features.device_login_frame(tx, lg, features.users(spark, src))
+              .select("transaction_id", *features.DEVICE_COLUMNS),
+              features.recipient_frame(tx, features.recipients(spark, src))
+              .select("transaction_id", *features.RECIPIENT_COLUMNS)]
+    for group in groups:
+        assert collect_text(out, group.columns) == collect_text(group, group.columns)
+
+
 def test_repartitioning_does_not_change_results(spark, odd):
     tx = features.transactions(spark, odd)
     cols = ["transaction_id", "txns_prior_12h", "amount_sent_prior_12h"]
