@@ -60,10 +60,18 @@ def labelled(features: DataFrame, labels: DataFrame) -> DataFrame:
 def fit(features: DataFrame, labels: DataFrame, cut_epoch: int = DEFAULT_CUT_EPOCH,
         reg_param: float = 0.01, max_iter: int = 100) -> PipelineModel:
     """Fit on labelled transactions with ``created_epoch < cut_epoch`` only."""
-    train = labelled(model_inputs(features), labels).where(F.col("created_epoch") < cut_epoch)
+    return fit_labelled(labelled(features.where(F.col("created_epoch") < cut_epoch), labels), reg_param, max_iter)
+
+
+def fit_labelled(train: DataFrame, reg_param: float = 0.01, max_iter: int = 100) -> PipelineModel:
+    """Fit on all of ``train``: features with their ``label``.
+
+    The model's inputs, twice as many numbers as there are features, are made here, after
+    the join with the labels, so they are never shuffled.
+    """
     lr = LogisticRegression(featuresCol="_features", labelCol="label", regParam=reg_param,
                             maxIter=max_iter)
-    return Pipeline(stages=[_assembler(), lr]).fit(train)
+    return Pipeline(stages=[_assembler(), lr]).fit(model_inputs(train))
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -81,15 +89,14 @@ def stored_features(spark: SparkSession, source_dir: str) -> DataFrame:
         "fraud_features")
 
 
-def stored_model(spark: SparkSession, features: DataFrame, labels: DataFrame, cut_epoch: int,
-                 name: str) -> PipelineModel:
-    """Fit a model, store it as the next version of ``name`` and return the stored one.
+def stored_model(spark: SparkSession, model: PipelineModel, name: str) -> PipelineModel:
+    """Store a fitted model as the next version of ``name`` and return the stored one.
 
     It carries no training summary (which would drag the session into task closures).  A
     failed save leaves the earlier versions as they were.
     """
     folder = new_version(store_path(spark, name))
-    fit(features, labels, cut_epoch).write().save(folder)
+    model.write().save(folder)
     complete_version(spark, folder)
     return PipelineModel.load(folder)
 
@@ -107,7 +114,7 @@ def train_and_score(spark: SparkSession, source_dir: str,
     """Build features, fit and store the model, store and return the scores of
     every transaction at or after the cut (``fraud_scores``)."""
     feats = stored_features(spark, source_dir)
-    model = stored_model(spark, feats, read_table(spark, source_dir, "fraud_labels"), cut_epoch, "fraud_model")
+    model = stored_model(spark, fit(feats, read_table(spark, source_dir, "fraud_labels"), cut_epoch), "fraud_model")
     later = feats.where(F.col("created_epoch") >= cut_epoch)
     scores = score(model, later).select("transaction_id", "fraud_score", "user_id",
                                         "recipient_id", "send_amount", "created_epoch")
@@ -124,7 +131,13 @@ def evaluate_scores(scores: DataFrame, labels: DataFrame, threshold: float = 0.5
     """Hold-out metrics over labelled scored transactions: n_test, n_fraud,
     exact ROC AUC (ties count half), recall and false-positive rate at ``threshold``.
     The metrics are null if the scores are."""
-    test = labelled(scores, labels)
+    return scores.sparkSession.createDataFrame(
+        [hold_out_metrics(labelled(scores, labels).select("fraud_score", "label"), threshold)],
+        "n_test bigint, n_fraud bigint, auc double, recall double, false_positive_rate double")
+
+
+def hold_out_metrics(test: DataFrame, threshold: float = 0.5) -> tuple:
+    """The metrics of ``evaluate_scores`` over scores with their ``label``."""
     pred = F.col("fraud_score") >= threshold
     fraud = F.col("label") == 1.0
     counts = test.agg(F.count(F.lit(1)).alias("n_test"), F.count_if(fraud).alias("n_fraud"),
@@ -138,10 +151,8 @@ def evaluate_scores(scores: DataFrame, labels: DataFrame, threshold: float = 0.5
                                                   metricName="areaUnderROC", numBins=0)
         auc = float(evaluator.evaluate(test))
     tp, fn, fp, tn = counts["tp"], counts["fn"], counts["fp"], counts["tn"]
-    row = (counts["n_test"], counts["n_fraud"], auc,
-           tp / (tp + fn) if tp + fn else None, fp / (fp + tn) if fp + tn else None)
-    return scores.sparkSession.createDataFrame(
-        [row], "n_test bigint, n_fraud bigint, auc double, recall double, false_positive_rate double")
+    return (counts["n_test"], counts["n_fraud"], auc,
+            tp / (tp + fn) if tp + fn else None, fp / (fp + tn) if fp + tn else None)
 
 
 def fraud_model_evaluate(spark: SparkSession, source_dir: str,
@@ -175,7 +186,7 @@ def fraud_model_backtest(spark: SparkSession, source_dir: str, first_month: str
         if n_train_fraud in (0, n_train):
             scores = month.withColumn("fraud_score", F.lit(None).cast("double"))
         else:
-            model = stored_model(spark, feats, known, begins, f"fraud_model_backtest/{start:%Y-%m}")
+            model = stored_model(spark, fit(feats, known, begins), f"fraud_model_backtest/{start:%Y-%m}")
             scores = score(model, month)
         metrics = evaluate_scores(scores.select("transaction_id", "fraud_score"), labels, threshold).first()
         rows.append((f"{start:%Y-%m}", n_train, n_train_fraud, *metrics))

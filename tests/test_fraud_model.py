@@ -74,3 +74,12 @@ def test_training_ignores_rows_after_cut(spark, sf001):
     a = model_a.stages[-1].coefficients.toArray()
     b = model_b.stages[-1].coefficients.toArray()
     assert max(abs(x - y) for x, y in zip(a, b)) < 1e-9
+
+
+def test_features_meet_labels_before_they_are_widened(spark, sf001, monkeypatch):
+    """The inputs are twice as many numbers as the features, too many to shuffle."""
+    seen, widen = [], fm.model_inputs
+    monkeypatch.setattr(fm, "model_inputs", lambda rows: seen.append(rows.columns) or widen(rows))
+    feats = fm.stored_features(spark, sf001)
+    fm.fit(feats, read_table(spark, sf001, "fraud_labels"))
+    assert [("label" in columns) for columns in seen] == [True]
