@@ -137,7 +137,8 @@ def evaluate_scores(scores: DataFrame, labels: DataFrame, threshold: float = 0.5
 
 
 def hold_out_metrics(test: DataFrame, threshold: float = 0.5) -> tuple:
-    """The metrics of ``evaluate_scores`` over scores with their ``label``."""
+    """The metrics of ``evaluate_scores`` over scores with their ``label``, computed once."""
+    test = pinned(test)
     pred = F.col("fraud_score") >= threshold
     fraud = F.col("label") == 1.0
     counts = test.agg(F.count(F.lit(1)).alias("n_test"), F.count_if(fraud).alias("n_fraud"),

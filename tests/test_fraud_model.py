@@ -83,3 +83,17 @@ def test_features_meet_labels_before_they_are_widened(spark, sf001, monkeypatch)
     feats = fm.stored_features(spark, sf001)
     fm.fit(feats, read_table(spark, sf001, "fraud_labels"))
     assert [("label" in columns) for columns in seen] == [True]
+
+
+def test_hold_out_scores_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def scored(i):
+        computed.add(1)
+        return i / 100
+
+    scores = spark.range(100).select(F.col("id").cast("string").alias("transaction_id"), scored("id").alias("fraud_score"))
+    labels = spark.range(100).select(F.col("id").cast("string").alias("transaction_id"), (F.col("id") % 2).alias("is_fraud"))
+    assert fm.evaluate_scores(scores, labels).first()["n_test"] == 100
+    assert computed.value == 100
