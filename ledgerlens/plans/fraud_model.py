@@ -169,27 +169,28 @@ def fraud_model_backtest(spark: SparkSession, source_dir: str, first_month: str
                          months: int = 5, threshold: float = 0.5) -> DataFrame:
     """For each month, how well a model does that learned only what was known when it began.
 
-    A label counts as known from its ``labelled_ts`` on.  The features are built once,
-    and only labelled transactions are read again for each month.
+    A label counts as known from its ``labelled_ts`` on.  The features are built once and
+    meet their labels once; the months then read the labelled transactions without a shuffle.
     """
-    labels = pinned(read_table(spark, source_dir, "fraud_labels").where(F.col("is_fraud").isNotNull())
-                    .dropDuplicates(["transaction_id"]))
-    feats = pinned(stored_features(spark, source_dir).join(labels.select("transaction_id"), "transaction_id"))
+    labels = read_table(spark, source_dir, "fraud_labels")
+    known_from = labels.where(F.col("is_fraud").isNotNull()).dropDuplicates(["transaction_id"]) \
+        .select("transaction_id", F.col("is_fraud").cast("double").alias("label"),
+                text_epoch("labelled_ts", strict=False).alias("known_from"))
+    feats = pinned(stored_features(spark, source_dir).select("transaction_id", "created_epoch", *MODEL_FEATURES)
+                   .join(known_from, "transaction_id").drop("transaction_id"))
     start = datetime.strptime(first_month, "%Y-%m").replace(tzinfo=timezone.utc)
     rows = []
     for _ in range(months):
         end = (start + timedelta(days=31)).replace(day=1)
         begins, ends = int(start.timestamp()), int(end.timestamp())
-        known = labels.where(text_epoch("labelled_ts", strict=False) < begins)
-        n_train, n_train_fraud = feats.where(F.col("created_epoch") < begins).join(known, "transaction_id") \
-            .agg(F.count(F.lit(1)), F.count_if(F.col("is_fraud") == 1)).first()
+        train = feats.where((F.col("created_epoch") < begins) & (F.col("known_from") < begins))
+        n_train, n_train_fraud = train.agg(F.count(F.lit(1)), F.count_if(F.col("label") == 1)).first()
         month = feats.where((F.col("created_epoch") >= begins) & (F.col("created_epoch") < ends))
         if n_train_fraud in (0, n_train):
             scores = month.withColumn("fraud_score", F.lit(None).cast("double"))
         else:
-            model = stored_model(spark, fit(feats, known, begins), f"fraud_model_backtest/{start:%Y-%m}")
-            scores = score(model, month)
-        metrics = evaluate_scores(scores.select("transaction_id", "fraud_score"), labels, threshold).first()
+            scores = score(stored_model(spark, fit_labelled(train), f"fraud_model_backtest/{start:%Y-%m}"), month)
+        metrics = hold_out_metrics(scores.select("fraud_score", "label"), threshold)
         rows.append((f"{start:%Y-%m}", n_train, n_train_fraud, *metrics))
         start = end
     return spark.createDataFrame(

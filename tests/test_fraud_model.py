@@ -97,3 +97,11 @@ def test_hold_out_scores_are_computed_once(spark):
     labels = spark.range(100).select(F.col("id").cast("string").alias("transaction_id"), (F.col("id") % 2).alias("is_fraud"))
     assert fm.evaluate_scores(scores, labels).first()["n_test"] == 100
     assert computed.value == 100
+
+
+def test_months_read_their_training_rows_without_a_shuffle(spark, sf001, monkeypatch):
+    plans, fit = [], fm.fit_labelled
+    monkeypatch.setattr(fm, "fit_labelled", lambda rows: plans.append(
+        rows._jdf.queryExecution().executedPlan().toString()) or fit(rows))
+    assert fm.fraud_model_backtest(spark, sf001, "2026-05", months=1).count() == 1
+    assert len(plans) == 1 and "Exchange" not in plans[0]
