@@ -241,7 +241,7 @@ def recipient_history(txns: DataFrame, recipients: DataFrame, *, window_seconds:
 
     A task takes all transactions to a recipient.  Those to a busy one are dealt by their
     second and get what ``recipient_timeline`` finds for it.  ``base`` (default ``txns``)
-    holds the plain transactions, exact copies allowed.
+    holds the plain transactions.  Both may hold exact copies, which are dropped.
     """
     base = base if base is not None else txns
     busy = busy_keys(base, "recipient_id", busy_rows)
@@ -249,9 +249,13 @@ def recipient_history(txns: DataFrame, recipients: DataFrame, *, window_seconds:
     t, to = F.col("created_epoch"), group_key(F.col("recipient_id"))
     names = [f"recipient_txns_prior_{window_label(window_seconds)}", "recipient_distinct_senders"]
 
-    rows = txns.withColumns({GROUP: to, BUCKET: F.coalesce(F.when(is_busy, t), F.lit(0))}).repartition(GROUP, BUCKET)
-    turn = F.row_number().over(Window.partitionBy(GROUP, BUCKET, "user_id").orderBy(t.asc_nulls_last()))
-    rows = rows.withColumn("_new", ((turn == 1) & F.col("user_id").isNotNull() & t.isNotNull()).cast("int"))
+    rows = txns.withColumns({GROUP: to, BUCKET: F.coalesce(F.when(is_busy, t), F.lit(0))})
+    # Without busy recipients the bucket is a constant, which windows and joins leave out.
+    rows = rows.repartition(GROUP, BUCKET) if busy else rows.repartition(GROUP)
+    payments = Window.partitionBy(GROUP, BUCKET, "user_id").orderBy(t.asc_nulls_last(), "transaction_id")
+    new = (F.row_number().over(payments) == 1) & F.col("user_id").isNotNull() & t.isNotNull()
+    rows = rows.withColumns({"_new": new.cast("int"), "_before": F.lag("transaction_id").over(payments)}) \
+        .where(F.col("_before").isNull() | (F.col("_before") != F.col("transaction_id")))
     fr = Frames("created_epoch")
     values = [fr.trailing_count(t.isNotNull(), -window_seconds, -1), fr.prefix(F.sum("_new"), -1)]
     rows = rows.withColumns(dict(zip(["_paid", "_senders"], values)))
@@ -269,7 +273,7 @@ def recipient_history(txns: DataFrame, recipients: DataFrame, *, window_seconds:
     out = out.withColumns({n: F.when(t.isNull(), F.lit(0)).otherwise(F.coalesce(found[n], F.col(v), F.lit(0))).cast("long")
                            for n, v in zip(names, ["_paid", "_senders"])})
     return out.withColumn("recipient_age_seconds", t - F.col("_r_created")) \
-        .drop(GROUP, BUCKET, "_new", "_paid", "_senders", "_r_created")
+        .drop(GROUP, BUCKET, "_new", "_before", "_paid", "_senders", "_r_created")
 
 
 def _is_new_device() -> Column:

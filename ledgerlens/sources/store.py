@@ -102,22 +102,30 @@ def _latest(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("_place", F.row_number().over(latest)).where("_place = 1").drop("_place")
 
 
-def merge_by_key(updates: DataFrame, path: str, key: str) -> None:
+def merge_by_key(updates: DataFrame, path: str, key: str, unique: bool = False) -> None:
     """Upsert ``updates`` into the keyed table at ``path``.
 
     The batch is appended under the time of the merge, and ``read_merged`` takes the
     latest row of each key.  A batch thus writes its own rows only, whatever their
     dates.  A failed batch leaves nothing, and applying one again changes nothing.
     When many batches have gathered, ``compact_merged`` makes reading fast again.
+
+    ``unique`` says that no key repeats in the batch, or only in equal rows; it is then
+    stored without a shuffle.
     """
-    updates.dropDuplicates([key]).withColumn(MERGED, F.lit(time.time_ns())) \
+    (updates if unique else updates.dropDuplicates([key])).withColumn(MERGED, F.lit(time.time_ns())) \
         .write.mode("append").parquet(_merge_folder(updates.sparkSession, path))
 
 
-def read_merged(spark: SparkSession, path: str, key: str, schema: StructType | None = None) -> DataFrame:
-    """The latest row of each key of a table that ``merge_by_key`` wrote."""
+def read_merged(spark: SparkSession, path: str, key: str | None, schema: StructType | None = None) -> DataFrame:
+    """The latest row of each key of a table that ``merge_by_key`` wrote.
+
+    Without a key, all rows as they were merged.  That needs no shuffle and will do where
+    a repeated row is always a copy.
+    """
     reader = spark.read.schema(StructType([*schema.fields, StructField(MERGED, LongType())])) if schema else spark.read
-    return _latest(reader.parquet(_merge_folder(spark, path)), key).drop(MERGED)
+    rows = reader.parquet(_merge_folder(spark, path))
+    return (_latest(rows, key) if key else rows).drop(MERGED)
 
 
 def compact_merged(spark: SparkSession, path: str, key: str) -> None:

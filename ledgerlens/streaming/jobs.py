@@ -12,9 +12,10 @@ from ledgerlens import schemas
 from ledgerlens.functions.text import normalize_text
 from ledgerlens.operators import naive_bayes as nb
 from ledgerlens.plans import features as fx
-from ledgerlens.plans.ingest import (derive_transaction_columns, distinct_transactions,
-                                     merge_transactions_batch, read_transactions_table,
+from ledgerlens.plans.ingest import (derive_transaction_columns, merge_transactions_batch,
+                                     read_transactions_table, transactions_schema,
                                      type_login_events, type_recipients, type_users)
+from ledgerlens.plans.timelines import recipient_history
 from ledgerlens.session import hadoop_path, store_root
 from ledgerlens.sources.store import merge_by_key, read_merged
 from ledgerlens.sources.tables import read_table
@@ -151,56 +152,55 @@ class FeatureUpkeep:
         self.users = type_users(read_table(spark, source_dir, "app_users"))
         self.recipients = type_recipients(read_table(spark, source_dir, "recipients"))
 
-    def _history(self, marks: DataFrame) -> tuple[DataFrame, DataFrame] | None:
-        """Stored transactions of the keys of ``marks`` (key, ``_mark``), and the ids of
-        those at or after their key's mark."""
+    def _history(self, batch: DataFrame, key: str, time: str, first: bool = False) -> DataFrame | None:
+        """Stored transactions of the keys in ``batch``, with the key's earliest new time as
+        ``_mark``.  They may hold exact copies.  The first batch is all there is."""
         try:
-            txns = read_transactions_table(self.spark, self.txn_path)
+            txns = read_merged(self.spark, self.txn_path, None, transactions_schema(self.spark))
         except AnalysisException:
             return None
-        key = marks.columns[0]
-        keys = marks.withColumnRenamed(key, "_key")
-        found = txns.join(keys, txns[key].eqNullSafe(keys["_key"])).drop("_key").checkpoint()
-        t = F.col("created_epoch")
-        changed = found.where(t.isNull() | F.col("_mark").isNull() | (t >= F.col("_mark"))).select("transaction_id")
-        return found.drop("_mark"), changed
+        if first:
+            return txns.withColumn("_mark", F.lit(None).cast("long"))
+        marks = batch.groupBy(F.col(key).alias("_key")).agg(F.min(time).alias("_mark"))
+        return txns.join(marks, txns[key].eqNullSafe(marks["_key"])).drop("_key")
 
-    def logins_of(self, users: DataFrame) -> DataFrame:
-        """Stored logins of some senders; parts that hold none of them are not opened."""
-        parts = [r[0] for r in users.select(login_part("user_id")).distinct().collect()]
+    def logins_of(self, users: DataFrame | None) -> DataFrame:
+        """Stored logins of some senders, or of all.  Parts that hold none of them are not opened."""
         try:
             stored = self.spark.read.parquet(self.login_path)
         except AnalysisException:
             return type_login_events(self.spark.createDataFrame([], schemas.LOGIN_EVENTS))
+        if users is None:
+            return stored.select(schemas.LOGIN_COLUMNS)
+        parts = [r[0] for r in users.select(login_part("user_id")).distinct().collect()]
         return stored.where(F.col("part").isin(parts)).select(schemas.LOGIN_COLUMNS) \
             .join(users.select("user_id"), "user_id", "left_semi").select(schemas.LOGIN_COLUMNS)
 
-    def _refresh_senders(self, marks: DataFrame) -> None:
-        if history := self._history(marks):
-            txns, changed = history
-            rows = fx.sender_frame(txns, self.logins_of(marks), self.users).select(SENDER_SIDE)
-            merge_by_key(rows.join(changed, "transaction_id", "left_semi"), self.sender_path, "transaction_id")
+    def _store(self, rows: DataFrame, columns: list[str], path: str) -> None:
+        """Store the rows that the batch may have changed: those from their key's mark on."""
+        t = F.col("created_epoch")
+        changed = rows.where(t.isNull() | F.col("_mark").isNull() | (t >= F.col("_mark")))
+        merge_by_key(changed.select(columns), path, "transaction_id", unique=True)
 
-    def _refresh_recipients(self, marks: DataFrame) -> None:
-        if history := self._history(marks):
-            txns, changed = history
-            rows = fx.recipient_frame(txns, self.recipients).select("transaction_id", *fx.RECIPIENT_COLUMNS)
-            merge_by_key(rows.join(changed, "transaction_id", "left_semi"), self.recipient_path, "transaction_id")
+    def _refresh_senders(self, batch: DataFrame, time: str, first: bool = False) -> None:
+        if txns := self._history(batch, "user_id", time, first):
+            rows = fx.sender_frame(txns, self.logins_of(None if first else batch), self.users)
+            self._store(rows, SENDER_SIDE, self.sender_path)
 
     def on_transfers(self, batch: DataFrame, batch_id: int) -> None:
-        typed = derive_transaction_columns(distinct_transactions(batch)).checkpoint()
-        merge_transactions_batch(self.spark, batch, self.txn_path)
-        self._refresh_senders(typed.groupBy("user_id").agg(F.min("created_epoch").alias("_mark")))
-        self._refresh_recipients(typed.groupBy("recipient_id").agg(F.min("created_epoch").alias("_mark")))
+        typed, first = derive_transaction_columns(batch), batch_id == 0
+        merge_by_key(typed, self.txn_path, "transaction_id", unique=True)
+        self._refresh_senders(typed, "created_epoch", first)
+        rows = recipient_history(self._history(typed, "recipient_id", "created_epoch", first), self.recipients)
+        self._store(rows, ["transaction_id", *fx.RECIPIENT_COLUMNS], self.recipient_path)
 
     def on_logins(self, batch: DataFrame, batch_id: int) -> None:
         # Each micro-batch owns one folder, so a replayed batch replaces its
         # own rows instead of adding them twice (logins carry no key).
-        typed = type_login_events(batch).checkpoint()
+        typed = type_login_events(batch)
         typed.withColumn("part", login_part("user_id")).write.mode("overwrite").partitionBy("part") \
             .parquet(f"{self.login_path}/batch={batch_id}")
-        self._refresh_senders(typed.where(F.col("user_id").isNotNull())
-                              .groupBy("user_id").agg(F.min("login_epoch").alias("_mark")))
+        self._refresh_senders(typed.where(F.col("user_id").isNotNull()), "login_epoch")
 
     def features(self) -> DataFrame:
         sides = [read_merged(self.spark, path, "transaction_id") for path in (self.sender_path, self.recipient_path)]
@@ -209,12 +209,15 @@ class FeatureUpkeep:
 
 def stream_fraud_features(spark: SparkSession, source_dir: str, home: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the transfer and login streams to the end, keeping the stored
-    feature table current after every micro-batch; returns the table."""
+    """Run the login and transfer streams to the end, keeping the stored
+    feature table current after every micro-batch; returns the table.
+
+    Logins go first, so new transfers find them and get their features once.
+    """
     home = home or stream_home(spark, "fraud-features", source_dir)
     upkeep = FeatureUpkeep(spark, source_dir, home)
-    _run(table_stream(spark, source_dir, "transfers", max_files_per_trigger).writeStream
-         .foreachBatch(upkeep.on_transfers).option("checkpointLocation", f"{home}/ck-transfers"))
     _run(table_stream(spark, source_dir, "login_events", max_files_per_trigger).writeStream
          .foreachBatch(upkeep.on_logins).option("checkpointLocation", f"{home}/ck-logins"))
+    _run(table_stream(spark, source_dir, "transfers", max_files_per_trigger).writeStream
+         .foreachBatch(upkeep.on_transfers).option("checkpointLocation", f"{home}/ck-transfers"))
     return upkeep.features()

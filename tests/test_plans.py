@@ -58,12 +58,12 @@ def test_features_read_transfers_a_few_times(spark, odd):
 
 
 def test_features_shuffle_transactions_twice(spark, odd):
-    """Once to the senders and once to the recipients; users and accounts are shuffled to meet them."""
+    """Once to the senders and once to the recipients; the small tables are broadcast here."""
     table = features.feature_table_frame(features.transactions(spark, odd), features.logins(spark, odd),
                                          features.users(spark, odd), features.recipients(spark, odd),
                                          features.transaction_rows(spark, odd))
     exchanges = [line for line in plan(table).splitlines() if "Exchange hashpartitioning" in line]
-    assert 0 < len(exchanges) <= 4
+    assert len(exchanges) == 2
 
 
 def test_no_bucket_holds_many_logins(spark):

@@ -101,3 +101,10 @@ def test_inbox_scores_each_message_once(spark, odd, scratch_dir):
     from ledgerlens.plans.spam import sms_score_inbox
     assert same_rows(scored.select("inbox_id", "known_tokens", "predicted_spam"),
                      sms_score_inbox(spark, odd).select("inbox_id", "known_tokens", "predicted_spam"))
+
+
+def test_a_first_run_makes_each_feature_row_once(spark, odd, scratch_dir):
+    """The logins are stored by the time the transfers come."""
+    home = os.path.join(scratch_dir, "home")
+    rows = jobs.stream_fraud_features(spark, odd, home=home).count()
+    assert 0 < spark.read.parquet(f"{home}/sender_features").count() == rows
