@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.session import pinned
 
+WHOLE = ("boolean", "tinyint", "smallint", "int", "bigint")
+
 
 def drift(df: DataFrame, columns: list[str], later: Column, digits: int = 6) -> DataFrame:
     """``feature``, ``null_share_before``, ``null_share_after`` and ``max_distance`` of each column.
@@ -16,12 +18,14 @@ def drift(df: DataFrame, columns: list[str], later: Column, digits: int = 6) ->
     value (Kolmogorov-Smirnov), from 0 to 1.  False counts as 0, true as 1, and
     values are rounded to ``digits``.
 
-    Equal values are counted first.  The counts are then sorted by range over all
+    Equal values are counted first, under the number of their column.  The counts are then sorted by range over all
     tasks, and each range adds up its own, from the totals of the ranges before it.
     """
-    values = [F.struct(F.lit(c).alias("feature"), F.round(F.col(c).cast("double"), digits).alias("value"))
-              for c in columns]
-    counts = (df.select(later.alias("later"), F.inline(F.array(*values))).where(F.col("later").isNotNull())
+    types = dict(df.dtypes)
+    # Rounding is slow, and whole numbers don't need it.
+    values = [F.col(c).cast("double") if types[c] in WHOLE else F.round(F.col(c).cast("double"), digits) for c in columns]
+    counts = (df.select(later.alias("later"), F.posexplode(F.array(*values)).alias("feature", "value"))
+              .where(F.col("later").isNotNull())
               .groupBy("feature", "value").agg(F.count_if(~F.col("later")).alias("before"),
                                                F.count_if(F.col("later")).alias("after")))
     counts = pinned(counts.repartitionByRange("feature", "value").withColumn("range", F.spark_partition_id()))
@@ -46,6 +50,6 @@ def drift(df: DataFrame, columns: list[str], later: Column, digits: int = 6) ->
         .groupBy("feature").agg(F.max("distance").alias("max_distance"), *[
             (1 - F.first(f"{p}_known") / F.nullif(F.first(f"{p}_all"), F.lit(0))).alias(f"null_share_{p}")
             for p in parts])
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
+    names = df.sparkSession.createDataFrame([*enumerate(columns)], "feature int, name string")
     return names.join(found, "feature", "left").select(
-        "feature", "null_share_before", "null_share_after", "max_distance")
+        F.col("name").alias("feature"), "null_share_before", "null_share_after", "max_distance")

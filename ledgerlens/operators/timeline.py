@@ -91,19 +91,23 @@ class Frames:
 
     ``order`` is a single long column derived from the time; offsets ``lo`` and
     ``hi`` are in its units and relative to the current row.
+
+    Each running total is computed once, however many values are made from it: the
+    methods return expressions over the columns ``totals``, to be added to the rows first.
     """
 
     order: str
 
     def __post_init__(self):
         self.window = Window.partitionBy(GROUP, BUCKET).orderBy(F.col(self.order))
-        self._frames: dict[int, object] = {}
+        self._names: dict[tuple[str, int], str] = {}
+        self.totals: dict[str, Column] = {}
 
     def prefix(self, agg: Column, upto: int) -> Column:
         """``agg`` over the rows with order <= current + ``upto`` (growing frame)."""
-        if upto not in self._frames:
-            self._frames[upto] = self.window.rangeBetween(Window.unboundedPreceding, upto)
-        return agg.over(self._frames[upto])
+        name = self._names.setdefault((str(agg), upto), f"_tl_prefix_{len(self._names)}")
+        self.totals[name] = agg.over(self.window.rangeBetween(Window.unboundedPreceding, upto))
+        return F.col(name)
 
     def trailing_count(self, cond: Column, lo: int, hi: int) -> Column:
         """Rows matching ``cond`` with order in [current + lo, current + hi]."""

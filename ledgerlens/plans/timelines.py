@@ -80,7 +80,8 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
 
     Logins with a null user or time never match.  The ordering key puts logins
     before transactions of the same second, so "at or before" and "prior"
-    frames are both single range frames.
+    frames are both single range frames.  Trailing intervals of transactions and of
+    logins share their frames, as each frame costs a pass over the rows.
 
     ``base`` (default ``txns``) holds the plain transactions (one row per id)
     the to-date carries are taken from; pass it when ``txns`` already carries
@@ -127,18 +128,20 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
     exprs: dict[str, Column] = {}
     for w in velocity_windows:
         lab = window_label(w)
-        exprs[f"txns_prior_{lab}"] = fr.trailing_count(is_txn, -2 * w, -2)
-        exprs[f"amount_sent_prior_{lab}"] = fr.trailing_sum(amount, is_txn, -2 * w, -2)
+        exprs[f"txns_prior_{lab}"] = fr.trailing_count(is_txn, -2 * w - 1, -2)
+        exprs[f"amount_sent_prior_{lab}"] = fr.trailing_sum(amount, is_txn, -2 * w - 1, -2)
     for w in failed_login_windows:
         lab = window_label(w)
         exprs[f"failed_logins_prior_{lab}"] = fr.trailing_count(
-            is_login & (F.col("_l_success") == 0), -2 * w - 1, -3)
+            is_login & (F.col("_l_success") == 0), -2 * w - 1, -2)
     specs: list[CarrySpec] = []
     login_struct = F.struct(F.col("_tl_t").alias("epoch"), F.col("_l_country").alias("country"),
                             F.col("_l_ts").alias("ts"))
     if prior_average:
-        exprs["_pa_sum"] = fr.prefix(F.sum(primary_only(F.when(is_txn, amount))), -2)
-        exprs["_pa_n"] = fr.prefix(F.count(primary_only(F.when(is_txn, amount))), -2)
+        paid = F.when(is_txn, amount)
+        paid = paid if whole else primary_only(paid)  # whole lines have no context rows
+        exprs["_pa_sum"] = fr.prefix(F.sum(paid), -2)
+        exprs["_pa_n"] = fr.prefix(F.count(paid), -2)
         specs += [CarrySpec("_pa_sum", "sum", F.when(is_txn, amount)),
                   CarrySpec("_pa_n", "sum", F.when(is_txn & amount.isNotNull(), F.lit(1)))]
     # An in-bucket value is always later than the carry of earlier buckets.
@@ -154,7 +157,7 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
             F.last(primary_only(F.when(ok, F.col("_tl_t"))), ignorenulls=True), -1)
         specs.append(CarrySpec("_last_success", "latest", F.when(ok, F.col("_tl_t"))))
 
-    out = sp.select("*", *[e.alias(n) for n, e in exprs.items()]).where(F.col(PRIMARY) & is_txn)
+    out = sp.withColumns(fr.totals).withColumns(exprs).where(F.col(PRIMARY) & is_txn).drop(*fr.totals)
     if specs and not whole:
         out = add_carry(out, spread(base_rows, "user_id", "_tl_t", bucket), specs)
 
@@ -258,7 +261,7 @@ def recipient_history(txns: DataFrame, recipients: DataFrame, *, window_seconds:
         .where(F.col("_before").isNull() | (F.col("_before") != F.col("transaction_id")))
     fr = Frames("created_epoch")
     values = [fr.trailing_count(t.isNotNull(), -window_seconds, -1), fr.prefix(F.sum("_new"), -1)]
-    rows = rows.withColumns(dict(zip(["_paid", "_senders"], values)))
+    rows = rows.withColumns(fr.totals).withColumns(dict(zip(["_paid", "_senders"], values))).drop(*fr.totals)
 
     accounts = recipients.select(to.alias(GROUP), F.lit(0).cast("long").alias(BUCKET), t.alias("_r_created"), is_busy.alias("_busy"))
     about = accounts.where(~F.col("_busy")).drop("_busy")

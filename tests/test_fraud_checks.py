@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import support
+from ledgerlens.operators import drift as drifts
 from ledgerlens.operators.drift import drift
 from ledgerlens.plans.fraud_model import fraud_model_backtest
 
@@ -27,6 +28,16 @@ def test_drift_equals_brute_force(spark):
     assert empty["null_share_before"] is None and empty["max_distance"] is None
 
 
+def test_drift_counts_values_without_text(spark, monkeypatch):
+    """There is a row for each value of each column, so these rows must be small."""
+    seen, keep = [], drifts.pinned
+    monkeypatch.setattr(drifts, "pinned", lambda rows: seen.append(dict(rows.dtypes)) or keep(rows))
+    df = spark.createDataFrame([(True, 1.0000004, 2**60), (False, 1.0, 2**60)], "later boolean, x double, n bigint")
+    assert [tuple(r) for r in drift(df, ["x", "n"], F.col("later")).orderBy("feature").collect()] \
+        == [("n", 0.0, 0.0, 0.0), ("x", 0.0, 0.0, 0.0)]
+    assert [types["feature"] for types in seen] == ["int"]
+
+
 def test_backtest_learns_only_what_was_known(spark, sf001):
     rows = fraud_model_backtest(spark, sf001).collect()
     _, want = support.duck_rows(sf001, """

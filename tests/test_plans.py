@@ -2,11 +2,13 @@
 column pruning reach the Parquet scan, bucketed tables skip the window shuffle."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.timeline import BUCKET, GROUP, default_bucket_seconds, spread
 from ledgerlens.plans import adhoc, audit, features, spam
+from ledgerlens.plans.timelines import sender_timeline
 
 
 def plan(df) -> str:
@@ -72,3 +74,13 @@ def test_no_bucket_holds_many_logins(spark):
     bucketed = spread(logins.where("login_epoch is not null"), "user_id", "login_epoch", default_bucket_seconds(43200))
     largest = bucketed.groupBy(GROUP, BUCKET).count().agg(F.max("count")).first()[0]
     assert largest <= 0.001 * logins.count()
+
+
+def test_each_running_total_of_senders_is_computed_once(spark, odd):
+    """Every frame costs a pass over the rows, and every total in it an addition a row."""
+    out = sender_timeline(features.transaction_rows(spark, odd), features.logins(spark, odd), whole=True,
+                          velocity_windows=(3600, 43200), failed_login_windows=(3600, 43200), prior_average=True)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    totals = re.findall(r"(sum|count)\((\S+)\) windowspecdefinition\(.*?RangeFrame, unboundedpreceding\$\(\), (-\d+)", plan)
+    assert len(totals) == len(set(totals))
+    assert {upto for _, _, upto in totals} == {"-2", "-7202", "-86402"}
