@@ -35,6 +35,8 @@ PRIMARY = "_tl_primary"
 DAY = 86400
 # Rows of one key that a single task takes; only keys with more need buckets.
 BUSY_ROWS = 200_000
+# Rows of all its keys that a task can sort in memory.
+TASK_ROWS = 500_000
 
 
 def default_bucket_seconds(lookback_seconds: int) -> int:
@@ -48,14 +50,26 @@ def group_key(key: Column) -> Column:
                     F.coalesce(key.cast("string"), F.lit("")))
 
 
-def busy_keys(rows: DataFrame, key: str, most: int = BUSY_ROWS) -> list[int]:
-    """Hashes (``xxhash64``) of the keys with more than ``most`` rows.
+def busy_keys(rows: DataFrame, key: str, most: int = BUSY_ROWS) -> tuple[list[int], int]:
+    """Hashes (``xxhash64``) of the keys with more than ``most`` rows, and the number of all rows.
 
     A sketch of the 1,000 most frequent keys tells them, so a key near the limit may fall on
     either side.  Both ways of handling a key must give the same result.
     """
-    found = rows.agg(F.expr(f"approx_top_k(xxhash64({key}), 1000, 10000)")).first()[0]
-    return [k["item"] for k in found or [] if k["count"] > most]
+    found, n = rows.agg(F.expr(f"approx_top_k(xxhash64({key}), 1000, 10000)"), F.count(F.lit(1))).first()
+    return [k["item"] for k in found or [] if k["count"] > most], n
+
+
+def gather(rows: DataFrame, n: int, *keys: str) -> DataFrame:
+    """``rows``, about ``n``, with those of equal ``keys`` in one task.
+
+    Adaptive execution merges partitions by their compressed size, and a task that sorts
+    millions of narrow rows spills them.  So many rows get a fixed number of partitions.
+    """
+    spark = rows.sparkSession
+    if n <= TASK_ROWS * spark.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n // TASK_ROWS)), *keys)
 
 
 def spread(df: DataFrame, key: str, time: str, bucket_seconds: int,

@@ -252,9 +252,9 @@ def sender_frame(rows: DataFrame, login_rows: DataFrame, user_rows: DataFrame,
                   last_login=True, success_login=True)
     login_rows = login_rows.where(F.col("user_id").isNotNull()) \
         .withColumn("login_ts", F.lit(None).cast("string"))  # no feature needs the text
-    busy = busy_keys(rows.select("user_id").union(login_rows.select("user_id")), "user_id", busy_rows)
+    busy, n = busy_keys(rows.select("user_id").union(login_rows.select("user_id")), "user_id", busy_rows)
     is_busy = F.xxhash64("user_id").isin(busy)
-    out = sender_timeline(rows.where(~is_busy), login_rows.where(~is_busy), whole=True, **wanted)
+    out = sender_timeline(rows.where(~is_busy), login_rows.where(~is_busy), whole=n, **wanted)
     out = add_residence_mismatch(last_login_mismatch(out), user_rows)
     if busy:
         txns = rows.where(is_busy).dropDuplicates(["transaction_id"])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.predicates import differs
 from ledgerlens.operators.timeline import (BUCKET, BUSY_ROWS, DAY, GROUP, PRIMARY, CarrySpec, Frames,
                                            add_carry, busy_keys, default_bucket_seconds, drop_internal,
-                                           group_key, primary_only, spread, totals_before)
+                                           gather, group_key, primary_only, spread, totals_before)
 from ledgerlens.session import pinned
 
 # Exact type for money sums, so differences of prefix sums are exact.
@@ -39,15 +39,15 @@ def _side_rows(txns: DataFrame, time: str) -> DataFrame:
     return txns.withColumn("_tl_t", F.col(time)).withColumn("_tl_side", F.lit(1))
 
 
-def _whole_timelines(rows: DataFrame) -> DataFrame:
-    """``rows`` of sender time lines, each line in one task and one bucket, without exact
+def _whole_timelines(rows: DataFrame, n: int) -> DataFrame:
+    """``n`` ``rows`` of sender time lines, each line in one task and one bucket, without exact
     copies of transactions and with the ``_first_use`` of each transaction's device.
 
     Copies are equal in sender, device and time, so they are neighbours there.
     """
     uses = Window.partitionBy("user_id", "device_id").orderBy("_tl_o", "transaction_id")
     is_txn = F.col("_tl_side") == 1
-    return (rows.repartition("user_id")
+    return (gather(rows, n, "user_id")
             .withColumns({"_before": F.lag("transaction_id").over(uses),
                           "_first_use": F.min(F.when(is_txn, F.col("_tl_t"))).over(uses)})
             .where(~is_txn | F.col("_before").isNull() | (F.col("_before") != F.col("transaction_id")))
@@ -63,7 +63,7 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
                     success_login: bool = False,
                     bucket_seconds: int | None = None,
                     base: DataFrame | None = None,
-                    whole: bool = False) -> DataFrame:
+                    whole: int | None = None) -> DataFrame:
     """Sender features in one pass over the union of transactions and logins.
 
     Adds, as requested:
@@ -89,8 +89,8 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
     Only its user, time and amount are read, so its de-duplication shuffles
     thin rows.
 
-    With ``whole``, a task takes all rows of a sender, which must not be busy (see
-    ``busy_keys``).  The rows are then shuffled once, without buckets and carries.
+    With ``whole``, the number of rows, a task takes all rows of a sender, which must not be
+    busy (see ``busy_keys``).  The rows are then shuffled once, without buckets and carries.
     ``txns`` may hold exact copies, and ``is_new_device`` is added.
     """
     lg = None
@@ -117,7 +117,7 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
         counted = counted | (F.col("_tl_side") == 1)
     if failed_login_windows:
         counted = counted | (F.col("_l_success") == 0)
-    sp = _whole_timelines(rows) if whole else \
+    sp = _whole_timelines(rows, whole) if whole is not None else \
         spread(rows, "user_id", "_tl_t", bucket, lookback, replicate=counted)
     fr = Frames("_tl_o")
     is_txn = F.col("_tl_side") == 1
@@ -139,7 +139,7 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
                             F.col("_l_ts").alias("ts"))
     if prior_average:
         paid = F.when(is_txn, amount)
-        paid = paid if whole else primary_only(paid)  # whole lines have no context rows
+        paid = paid if whole is not None else primary_only(paid)  # whole lines have no context rows
         exprs["_pa_sum"] = fr.prefix(F.sum(paid), -2)
         exprs["_pa_n"] = fr.prefix(F.count(paid), -2)
         specs += [CarrySpec("_pa_sum", "sum", F.when(is_txn, amount)),
@@ -158,7 +158,7 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
         specs.append(CarrySpec("_last_success", "latest", F.when(ok, F.col("_tl_t"))))
 
     out = sp.withColumns(fr.totals).withColumns(exprs).where(F.col(PRIMARY) & is_txn).drop(*fr.totals)
-    if specs and not whole:
+    if specs and whole is None:
         out = add_carry(out, spread(base_rows, "user_id", "_tl_t", bucket), specs)
 
     final: dict[str, Column] = {}
@@ -185,7 +185,7 @@ def sender_timeline(txns: DataFrame, logins: DataFrame | None = None, *,
     if success_login:
         final["seconds_since_success_login"] = F.when(
             ~no_time, F.col("created_epoch") - F.col("_last_success"))
-    if whole:
+    if whole is not None:
         final["is_new_device"] = _is_new_device()
     out = out.withColumns(final)
     return drop_internal(out).drop("_tl_t", "_tl_side", "_tl_o", "_l_ts", "_l_country",
@@ -247,14 +247,14 @@ def recipient_history(txns: DataFrame, recipients: DataFrame, *, window_seconds:
     holds the plain transactions.  Both may hold exact copies, which are dropped.
     """
     base = base if base is not None else txns
-    busy = busy_keys(base, "recipient_id", busy_rows)
+    busy, n = busy_keys(base, "recipient_id", busy_rows)
     is_busy = F.xxhash64("recipient_id").isin(busy)
     t, to = F.col("created_epoch"), group_key(F.col("recipient_id"))
     names = [f"recipient_txns_prior_{window_label(window_seconds)}", "recipient_distinct_senders"]
 
     rows = txns.withColumns({GROUP: to, BUCKET: F.coalesce(F.when(is_busy, t), F.lit(0))})
     # Without busy recipients the bucket is a constant, which windows and joins leave out.
-    rows = rows.repartition(GROUP, BUCKET) if busy else rows.repartition(GROUP)
+    rows = gather(rows, n, *[GROUP, BUCKET][:2 if busy else 1])
     payments = Window.partitionBy(GROUP, BUCKET, "user_id").orderBy(t.asc_nulls_last(), "transaction_id")
     new = (F.row_number().over(payments) == 1) & F.col("user_id").isNotNull() & t.isNotNull()
     rows = rows.withColumns({"_new": new.cast("int"), "_before": F.lag("transaction_id").over(payments)}) \

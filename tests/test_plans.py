@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import timeline
 from ledgerlens.operators.timeline import BUCKET, GROUP, default_bucket_seconds, spread
 from ledgerlens.plans import adhoc, audit, features, spam
 from ledgerlens.plans.timelines import sender_timeline
@@ -78,9 +79,19 @@ def test_no_bucket_holds_many_logins(spark):
 
 def test_each_running_total_of_senders_is_computed_once(spark, odd):
     """Every frame costs a pass over the rows, and every total in it an addition a row."""
-    out = sender_timeline(features.transaction_rows(spark, odd), features.logins(spark, odd), whole=True,
+    out = sender_timeline(features.transaction_rows(spark, odd), features.logins(spark, odd), whole=1,
                           velocity_windows=(3600, 43200), failed_login_windows=(3600, 43200), prior_average=True)
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     totals = re.findall(r"(sum|count)\((\S+)\) windowspecdefinition\(.*?RangeFrame, unboundedpreceding\$\(\), (-\d+)", plan)
     assert len(totals) == len(set(totals))
     assert {upto for _, _, upto in totals} == {"-2", "-7202", "-86402"}
+
+
+def test_many_rows_are_not_gathered_into_few_tasks(spark, monkeypatch):
+    """Adaptive execution would merge these small partitions into one."""
+    rows = spark.range(4000).withColumn("key", F.col("id") % 500)
+    monkeypatch.setattr(timeline, "TASK_ROWS", 100)
+    tasks = timeline.gather(rows, 4000, "key").groupBy(F.spark_partition_id()).agg(
+        F.count("id").alias("rows"), F.collect_set("key").alias("keys")).collect()
+    assert len(tasks) == 40 and max(t["rows"] for t in tasks) < 400
+    assert sum(len(t["keys"]) for t in tasks) == 500
